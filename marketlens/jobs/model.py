@@ -87,3 +87,50 @@ class Model:
     @cached_property
     def click_fact(self) -> DataFrame:
         return C.click_fact(self.x.click_log, self.x.ip_ranges)
+
+
+class SummaryModel(Model):
+    """Adds the daily summaries the dashboards read."""
+
+    @cached_property
+    def deal_summary(self) -> DataFrame:
+        from marketlens.plans import summaries as S
+
+        return S.deal_summary(self.order_fact, self.shipment_fact)
+
+    @cached_property
+    def sku_summary(self) -> DataFrame:
+        from marketlens.plans import summaries as S
+
+        return S.sku_summary(self.order_fact, self.shipment_fact)
+
+    @cached_property
+    def refund_summary(self) -> DataFrame:
+        from marketlens.plans import summaries as S
+
+        return S.refund_summary(self.refund_fact)
+
+    @cached_property
+    def freight_summary(self) -> DataFrame:
+        from marketlens.plans import summaries as S
+
+        return S.freight_summary(self.order_fact)
+
+    @cached_property
+    def visit_summary(self) -> DataFrame:
+        from marketlens.plans import summaries as S
+
+        return S.visit_summary(self.click_fact)
+
+    @cached_property
+    def trajectory(self) -> DataFrame:
+        from marketlens.plans import summaries as S
+
+        return S.buyer_trajectory(self.orders)
+
+    @cached_property
+    def item_history(self) -> DataFrame:
+        from marketlens.operators.history import build_history
+        from marketlens.plans.history import SPECS
+
+        return build_history(self.x.goods_items, SPECS["goods_items"])

@@ -68,3 +68,25 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
     root = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (the programmatic ``--py-files``).
+
+    Needed only by operators that run Python in tasks (pandas state and
+    grouped pandas functions).  The package is zipped once per application
+    into a fresh temporary folder.
+    """
+    import shutil
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="marketlens-pyfiles-")
+    archive = shutil.make_archive(os.path.join(out_dir, "marketlens"), "zip", os.path.dirname(pkg_dir), "marketlens")
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)

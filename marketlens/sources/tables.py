@@ -133,7 +133,17 @@ class Extracts:
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.parquet(self.path(name))
+        return reader.parquet(self.stream_path(name))
+
+    def stream_path(self, name: str) -> str:
+        """A path the streaming file source accepts: the folder, or a glob naming the single file."""
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        p = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        fs = p.getFileSystem(conf)
+        if fs.exists(p) and fs.getFileStatus(p).isDirectory():
+            return self.path(name)
+        return f"{self.root}/{name}.parque[t]"
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:

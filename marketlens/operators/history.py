@@ -15,7 +15,7 @@ nothing.  The stored table keeps the winning change time and extract day
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,7 +32,7 @@ class HistorySpec:
     columns: Sequence[str]
     modified: str | None = "modify_time"
     created: str = "create_time"
-    row_filter: Column | None = field(default=None, compare=False)
+    row_filter: str | None = None
 
     def change_time(self) -> Column:
         if self.modified:

@@ -13,7 +13,7 @@ ORDER_COLUMNS = [f.name for f in SCHEMAS["trade_orders"].fields if f.name != "dt
 
 SPECS: dict[str, HistorySpec] = {
     "trade_orders": HistorySpec(
-        key="order_id", columns=ORDER_COLUMNS, row_filter=F.col("parent_order_id") != 0
+        key="order_id", columns=ORDER_COLUMNS, row_filter="parent_order_id <> 0"
     ),
     "trade_order_lines": HistorySpec(key="id", columns=["order_id", "sku_id", "num", "payment_price"]),
     "refund_requests": HistorySpec(

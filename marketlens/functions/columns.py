@@ -74,9 +74,12 @@ def safe_ratio(num: Column, den: Column) -> Column:
 def ratio_rounded(num: Column, den: Column, places: int) -> Column:
     """Ratio rounded half up to ``places`` decimals, 0 on a zero divisor.
 
-    The division runs in decimal so that halves round exactly.
+    The division runs in decimal so that halves round exactly.  Operands are
+    narrowed to ``decimal(20,2)`` (cents, and counts below 10**18) so that
+    Spark keeps 18 digits of the quotient; wider operands would leave only
+    6, and rounding those again to ``places`` could round a half twice.
     """
-    q = F.try_divide(num.cast("decimal(38,8)"), den.cast("decimal(38,8)"))
+    q = F.try_divide(num.cast("decimal(20,2)"), den.cast("decimal(20,2)"))
     return F.coalesce(F.round(q, places).cast("double"), F.lit(0.0))
 
 

@@ -6,7 +6,9 @@ import datetime as _dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marketlens.operators.versions import current_version
 from marketlens.plans import clicks as C
 from marketlens.plans import facts as FX
 from marketlens.session import use_business_clock
@@ -23,10 +25,17 @@ LIVE_RANGE = (_dt.date(2026, 3, 1), _dt.date(2026, 3, 30))
 class Model:
     """The detail layer over one set of extracts, each layer planned once per run."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, lines_created: tuple | None = None):
+        """``lines_created=(start, end)`` limits order lines to those created in those days.
+
+        Every version of a line keeps its creation time, so the limit can be
+        applied at the scan (a pushed timestamp range) before current versions
+        are taken; reports whose rows are order lines of a window use it.
+        """
         use_business_clock(spark)
         self.spark = spark
         self.x = Extracts(spark, root)
+        self.lines_created = lines_created
 
     @cached_property
     def orders(self) -> DataFrame:
@@ -38,7 +47,13 @@ class Model:
 
     @cached_property
     def lines(self) -> DataFrame:
-        return FX.current_lines(self.x)
+        if self.lines_created is None:
+            return FX.current_lines(self.x)
+        start, end = self.lines_created
+        lo = F.lit(f"{start} 00:00:00").cast("timestamp")
+        hi = F.lit(f"{end + _dt.timedelta(days=1)} 00:00:00").cast("timestamp")
+        rows = self.x.trade_order_lines.where((F.col("create_time") >= lo) & (F.col("create_time") < hi))
+        return current_version(rows, "id")
 
     @cached_property
     def refunds(self) -> DataFrame:

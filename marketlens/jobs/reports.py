@@ -11,7 +11,7 @@ from marketlens.plans import reports as R
 def deal_report(spark: SparkSession, root: str, day=REPORT_DAY, period: str = "week") -> DataFrame:
     """Settled and ordered sales for retail, wholesale and all, for the period ending on ``day``."""
     start, end, _ = R.period_window(day, period)
-    m = Model(spark, root)
+    m = Model(spark, root, lines_created=(start, end))
     return R.deal_report(m.lines_v1, m.ship_v1, start, end)
 
 
@@ -33,28 +33,28 @@ def customer_report(spark: SparkSession, root: str, window=REPORT_WINDOW) -> Dat
 
 def top_customers(spark: SparkSession, root: str, window=REPORT_WINDOW, n: int = 10) -> DataFrame:
     """Each shop's biggest buyers by settled amount, per channel and overall."""
-    return R.top_customers(Model(spark, root).lines_v1, *window, n=n)
+    return R.top_customers(Model(spark, root, lines_created=window).lines_v1, *window, n=n)
 
 
 def product_overview(spark: SparkSession, root: str, window=REPORT_WINDOW) -> DataFrame:
     """Per shop: listed items, SKUs sold, buyers, orders and quantities."""
-    m = Model(spark, root)
+    m = Model(spark, root, lines_created=window)
     return R.product_overview(m.items, m.lines_v1, *window)
 
 
 def top_products_by_sales(spark: SparkSession, root: str, window=REPORT_WINDOW, n: int = 10) -> DataFrame:
     """Each shop's best-selling product names with share of the shop's settled amount."""
-    return R.top_products_by_sales(Model(spark, root).lines_v1, *window, n=n)
+    return R.top_products_by_sales(Model(spark, root, lines_created=window).lines_v1, *window, n=n)
 
 
 def top_products_by_profit(spark: SparkSession, root: str, window=REPORT_WINDOW, n: int = 10) -> DataFrame:
     """Each shop's most profitable product names with share of the shop's profit."""
-    return R.top_products_by_profit(Model(spark, root).lines_v1, *window, n=n)
+    return R.top_products_by_profit(Model(spark, root, lines_created=window).lines_v1, *window, n=n)
 
 
 def purchase_report(spark: SparkSession, root: str, window=REPORT_WINDOW) -> DataFrame:
     """Purchases per buying shop by SKU, supplier and leaf category."""
-    return R.purchase_report(Model(spark, root).lines_v1, *window)
+    return R.purchase_report(Model(spark, root, lines_created=window).lines_v1, *window)
 
 
 def sku_units(spark: SparkSession, root: str) -> DataFrame:
@@ -74,13 +74,13 @@ def sku_traffic(spark: SparkSession, root: str, window=REPORT_WINDOW) -> DataFra
 
 def sku_report(spark: SparkSession, root: str, window=REPORT_WINDOW) -> DataFrame:
     """Per shop and SKU, by order source and overall: paid sales beside traffic."""
-    m = Model(spark, root)
+    m = Model(spark, root, lines_created=window)
     return R.sku_report(m.lines_v1, R.sku_traffic(m.click_fact, *window), *window)
 
 
 def traffic_report(spark: SparkSession, root: str, window=REPORT_WINDOW) -> DataFrame:
     """Per shop, by source and overall: views, visitors, bounce, dwell and buyer conversion."""
-    m = Model(spark, root)
+    m = Model(spark, root, lines_created=window)
     return R.traffic_report(m.click_fact, m.lines_v1, *window)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.columns import channel_v1, channel_v2, money, po_flag
 from marketlens.operators.versions import current_version, distinct_by
+
 from marketlens.sources.tables import Extracts
 
 # ---------------------------------------------------------------- current rows

@@ -2,5 +2,5 @@
 
 ``root`` is the folder holding the input tables (``<table>.parquet``).
 Report parameters (days, windows, top-n) are keyword arguments with the
-defaults the nightly schedule uses for its reference day.
+defaults the nightly schedule uses for its report day.
 """

@@ -14,7 +14,7 @@ from marketlens.plans import facts as FX
 from marketlens.session import use_business_clock
 from marketlens.sources.tables import Extracts
 
-# Reference day of the nightly reports and the windows the jobs default to.
+# Report day of the nightly reports and the windows the jobs default to.
 REPORT_DAY = _dt.date(2026, 3, 20)
 REPORT_WINDOW = (_dt.date(2026, 3, 13), _dt.date(2026, 3, 20))
 DASHBOARD_RANGE = (_dt.date(2026, 3, 5), _dt.date(2026, 3, 25))

@@ -87,3 +87,15 @@ def traffic_report(spark: SparkSession, root: str, window=REPORT_WINDOW) -> Data
 def visitor_last_event(spark: SparkSession, root: str) -> DataFrame:
     """The latest click of each visitor on each SKU of each shop."""
     return R.visitor_last_event(Model(spark, root).click_fact)
+
+
+def refund_report(spark: SparkSession, root: str, window=REPORT_WINDOW) -> DataFrame:
+    """Refund handling minutes, refunded amount, successes and refund rate per shop and channel."""
+    m = Model(spark, root)
+    return R.refund_report(m.refund_fact, m.refunds, m.lines_v1, m.ship_v1, *window)
+
+
+def stock_flow_report(spark: SparkSession, root: str, window=REPORT_WINDOW) -> DataFrame:
+    """Quantity shipped out and returned in per shop, by SKU and by warehouse."""
+    m = Model(spark, root)
+    return R.stock_flow_report(m.ship_v1, m.bills, *window)

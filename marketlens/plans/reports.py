@@ -394,3 +394,78 @@ def visitor_last_event(click_fact: DataFrame) -> DataFrame:
         F.col("_last.page_type").alias("last_page_type"),
         "clicks",
     )
+
+
+# ---------------------------------------------------------------- refund handling and stock flow
+
+
+def refund_report(
+    refund_fact: DataFrame, refunds: DataFrame, lines_v1: DataFrame, ship_v1: DataFrame, start, end
+) -> DataFrame:
+    """Per shop and view: mean handling minutes, refunded amount, successes and refund rate.
+
+    Handling time of a successful request runs from its creation to its
+    current version's change time; unsuccessful requests count as 0 in the
+    mean, which is floored to whole minutes.  Wholesale (TB) refunds count
+    only when the order has a return shipment, and their rate divides by the
+    paid sales lines that were shipped.
+    """
+    times = refunds.select(
+        F.col("id").alias("refund_id"),
+        seconds_between(F.coalesce(F.col("modify_time"), F.col("create_time")), F.col("create_time")).alias("_secs"),
+    )
+    returned = ship_v1.where(F.col("is_return")).select("order_id").distinct().withColumn("_returned", F.lit(True))
+    rows = (
+        refund_fact.where(in_window("refund_day", start, end))
+        .select("refund_id", "order_id", "shop_id", "refund_status", "refund_amount", "channel")
+    )
+    rows = rows.join(times, "refund_id", "left").join(returned, "order_id", "left")
+    tag = F.when(F.col("channel") == "TC", F.lit("TC")).otherwise(F.lit("TB"))
+    rows = rows.withColumn("_tag", tag).where((F.col("_tag") == "TC") | F.col("_returned").isNotNull())
+    per_request = rows.groupBy("shop_id", "_tag", "refund_id").agg(
+        F.max(F.col("refund_status") == 6).alias("_ok"),
+        F.max("_secs").alias("_secs"),
+        to_money_sum(F.col("refund_amount")).alias("_amount"),
+    )
+    tagged = with_tags(per_request, F.col("_tag"))
+    ok = F.col("_ok")
+    agg = tagged.groupBy("shop_id", "tag").agg(
+        F.floor(F.avg(F.when(ok, F.col("_secs") / 60.0).otherwise(0.0))).cast("bigint").alias("mean_minutes"),
+        to_money_sum(F.when(ok, F.col("_amount"))).alias("refunded_amount"),
+        F.count_distinct(F.when(ok, F.col("refund_id"))).alias("successes"),
+    )
+    shipped = ship_v1.where(~F.col("is_return")).select(F.col("order_detail_id").alias("line_id")).distinct()
+    sales = lines_v1.where(F.col("po_type").isNull() & (F.col("paid") == 2) & in_window("order_day", start, end))
+    sales = sales.join(shipped.withColumn("_shipped", F.lit(True)), "line_id", "left").where(
+        (F.col("channel") == "TC") | F.col("_shipped").isNotNull()
+    )
+    paid = with_tags(sales, F.col("channel")).groupBy("shop_id", "tag").agg(F.count(F.lit(1)).alias("paid_lines"))
+    j = agg.join(paid, ["shop_id", "tag"], "left")
+    pl = F.coalesce(F.col("paid_lines"), F.lit(0)).cast("bigint")
+    return j.select(
+        "shop_id", "tag", "mean_minutes", "refunded_amount", "successes", pl.alias("paid_lines"),
+        ratio_rounded(F.col("successes"), pl, 4).alias("refund_rate"),
+    )
+
+
+def stock_flow_report(ship_v1: DataFrame, bills: DataFrame, start, end) -> DataFrame:
+    """Quantity out (shipments) and back in (return bills) per shop, by SKU (1) and warehouse (2).
+
+    Bills that are cancelled (status 3) are not valid stock movements.  The
+    warehouse is the current bill's warehouse code.
+    """
+    wh = bills.select(F.col("id").alias("bill_id"), "warehouse_code")
+    rows = (
+        ship_v1.where(in_window("ship_day", start, end) & (F.col("bill_status") != 3))
+        .join(wh, "bill_id", "left")
+    )
+    kinds = F.array(
+        F.struct(F.lit(1).alias("kind"), F.col("sku_id").cast("string").alias("dim_id")),
+        F.struct(F.lit(2).alias("kind"), F.col("warehouse_code").alias("dim_id")),
+    )
+    qty = F.coalesce(F.col("real_outbound_num"), F.lit(0))
+    t = rows.withColumn("_k", F.explode(kinds))
+    return t.groupBy("shop_id", F.col("_k.kind").alias("kind"), F.col("_k.dim_id").alias("dim_id")).agg(
+        to_qty_sum(F.when(F.col("is_return"), qty)).alias("in_qty"),
+        to_qty_sum(F.when(~F.col("is_return"), qty)).alias("out_qty"),
+    )

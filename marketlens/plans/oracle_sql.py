@@ -163,6 +163,184 @@ SELECT order_id, status, paid, refund, total_money,
 FROM o
 """
 
+
+CHILD_ORDERS = current('trade_orders', 'order_id', where='parent_order_id <> 0')
+CURRENT_LINES = current('trade_order_lines', 'id')
+CURRENT_ITEMS = current('goods_items', 'item_id', modified='update_time')
+
+ORDER_FACT_SQL = f"""
+WITH o AS ({CHILD_ORDERS}),
+     l AS ({CURRENT_LINES}),
+     r AS (SELECT DISTINCT order_id FROM ({current('refund_requests', 'id')}) WHERE refund_status = 6)
+SELECT o.order_id, l.id AS line_id, o.shop_id, coalesce(o.buyer_id, o.buyer_shop_id) AS buyer_id,
+       CASE WHEN o.order_type IS NULL THEN NULL WHEN o.order_type = 1 THEN 'TC' WHEN o.order_type = 11 THEN 'TG'
+            ELSE 'TB' END AS channel,
+       CASE WHEN o.order_type IN (6, 8) THEN 'PO' END AS po_flag, o.paid,
+       CASE WHEN r.order_id IS NOT NULL THEN 6 ELSE 0 END AS refund_flag, o.order_source,
+       l.sku_id, l.item_id, l.item_name, l.num, l.payment_price,
+       CAST(round(l.num * l.payment_price, 2) AS DECIMAL(18,2)) AS amount,
+       CAST(round((l.item_original_price - l.cost_price) * l.num, 2) AS DECIMAL(18,2)) AS income,
+       {utc_date('o.create_time')} AS order_day
+FROM o LEFT JOIN l ON l.order_id = o.order_id LEFT JOIN r ON r.order_id = o.order_id
+"""
+
+SHIPMENT_FACT_SQL = f"""
+WITH b AS ({current('outbound_bills', 'id')}),
+     o AS ({CHILD_ORDERS}),
+     l AS ({CURRENT_LINES}),
+     sl AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY dt DESC) AS rn
+                                       FROM outbound_bill_lines) WHERE rn = 1)
+SELECT sl.id AS line_id, sl.outbound_bill_id AS bill_id, sl.order_id, sl.order_detail_id, b.shop_id, b.buyer_shop_id,
+       b.type AS bill_type, sl.sku_id, sl.real_outbound_num AS qty, sl.price, l.cost_price,
+       CAST(round(sl.real_outbound_num * sl.price, 2) AS DECIMAL(18,2)) AS amount,
+       {utc_date('b.create_time')} AS ship_day
+FROM sl JOIN b ON sl.outbound_bill_id = b.id
+LEFT JOIN l ON l.id = sl.order_detail_id
+WHERE b.order_id IN (SELECT order_id FROM o WHERE order_type IS NOT NULL AND order_type <> 1)
+"""
+
+ITEM_DIM_SQL = f"""
+WITH i AS ({CURRENT_ITEMS})
+SELECT i.item_id, i.shop_id, i.item_name, i.cid, c.name AS category_name, i.status,
+       coalesce(i.status = 4, false) AS listed,
+       CASE WHEN i.status = 4 THEN timezone('UTC', i.shelve_time) END AS listing_time,
+       timezone('UTC', i.create_time) AS create_time
+FROM i LEFT JOIN goods_categories c ON c.cid = i.cid
+"""
+
+ORDER_HISTORY_SQL = f"""
+WITH rows AS (
+  SELECT DISTINCT * FROM trade_orders WHERE parent_order_id <> 0),
+day_win AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, {utc_date('coalesce(modify_time, create_time)')} AS valid_from,
+           row_number() OVER (PARTITION BY order_id, {utc_date('coalesce(modify_time, create_time)')}
+                              ORDER BY coalesce(modify_time, create_time) DESC, dt DESC) AS rn
+    FROM rows) WHERE rn = 1)
+SELECT order_id, parent_order_id, order_type, status, order_source, paid, refund, shop_id, shop_name, buyer_id,
+       buyer_shop_id, buyer_shop_name, seller_id, total_money, freight_money, discount_money, group_leader_shop_id,
+       group_leader_user_id, group_purchase_commission, buyer_memo, timezone('UTC', payment_time) AS payment_time,
+       timezone('UTC', create_time) AS create_time, timezone('UTC', modify_time) AS modify_time, valid_from,
+       coalesce(CAST(lead(valid_from) OVER (PARTITION BY order_id ORDER BY valid_from) - INTERVAL 1 DAY AS DATE),
+                DATE '9999-12-31') AS valid_to
+FROM day_win
+"""
+
+SCAN_PERIOD_SQL = """
+SELECT 'day' AS period, DATE '2026-03-20' AS period_label, id, dt FROM trade_order_lines WHERE dt = DATE '2026-03-20'
+UNION ALL
+SELECT 'week', DATE '2026-03-20', id, dt FROM trade_order_lines WHERE dt BETWEEN DATE '2026-03-13' AND DATE '2026-03-20'
+UNION ALL
+SELECT 'month', DATE '2026-03-01', id, dt FROM trade_order_lines WHERE dt BETWEEN DATE '2026-03-01' AND DATE '2026-03-20'
+"""
+
+PLATFORM_TOTALS_SQL = f"""
+WITH v1 AS ({ORDER_LINES_V1_SQL.replace('FROM l LEFT JOIN o', 'FROM l JOIN o')})
+SELECT count(DISTINCT order_id) AS orders, CAST(coalesce(sum(list_amount), 0) AS DECIMAL(38,2)) AS amount,
+       count(DISTINCT order_id) FILTER (WHERE paid = 2) AS paid_orders,
+       coalesce(CAST(sum(list_amount) FILTER (WHERE paid = 2) AS DOUBLE)
+                / nullif(count(DISTINCT buyer_id) FILTER (WHERE paid = 2), 0), 0.0) AS spend_per_buyer
+FROM v1
+"""
+
+TOP_SHOPS_SQL = f"""
+WITH v1 AS ({ORDER_LINES_V1_SQL}),
+per AS (SELECT shop_id, sum(list_amount) AS revenue FROM v1 WHERE settled GROUP BY shop_id)
+SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY revenue DESC, shop_id) AS INTEGER) AS rank, shop_id,
+                      CAST(revenue AS DECIMAL(38,2)) AS revenue FROM per) WHERE rank <= 10
+"""
+
+SHOP_REFUND_EXPOSURE_SQL = f"""
+WITH r AS ({current('refund_requests', 'id')}),
+     v1 AS ({ORDER_LINES_V1_SQL}),
+     rs AS (SELECT shop_id,
+                   CAST(coalesce(sum(refund_total_money) FILTER (WHERE refund_status BETWEEN 1 AND 4), 0) AS DECIMAL(38,2)) AS pending_amount,
+                   CAST(coalesce(sum(refund_total_money) FILTER (WHERE refund_status = 6), 0) AS DECIMAL(38,2)) AS refunded_amount,
+                   count(DISTINCT id) FILTER (WHERE refund_status = 6) AS successes
+            FROM r GROUP BY shop_id),
+     s AS (SELECT shop_id, sum(list_amount) FILTER (WHERE settled) AS settled_revenue,
+                  count(DISTINCT order_id) FILTER (WHERE paid = 2) AS paid_orders FROM v1 GROUP BY shop_id)
+SELECT rs.shop_id, CAST(coalesce(s.settled_revenue, 0) AS DECIMAL(38,2)) AS settled_revenue, pending_amount,
+       refunded_amount, successes,
+       CASE WHEN coalesce(s.paid_orders, 0) = 0 THEN 0.0
+            ELSE CAST((CAST(successes AS HUGEINT) * 20000 + s.paid_orders) // (2 * s.paid_orders) AS DOUBLE) / 10000 END
+         AS success_per_paid_order
+FROM rs LEFT JOIN s ON rs.shop_id = s.shop_id
+"""
+
+ITEMS_BY_CATEGORY_LEVEL_SQL = f"""
+WITH i AS ({CURRENT_ITEMS}), p AS ({CATEGORY_PATHS_SQL}),
+j AS (SELECT i.item_id, p.leaf_cid, p.mid_cid, p.top_cid FROM i LEFT JOIN p ON i.cid = p.leaf_cid)
+SELECT 3 AS level, leaf_cid AS cid, count(DISTINCT item_id) AS items FROM j WHERE leaf_cid IS NOT NULL GROUP BY leaf_cid
+UNION ALL
+SELECT 2, mid_cid, count(DISTINCT item_id) FROM j WHERE mid_cid IS NOT NULL GROUP BY mid_cid
+UNION ALL
+SELECT 1, top_cid, count(DISTINCT item_id) FROM j WHERE top_cid IS NOT NULL GROUP BY top_cid
+"""
+
+SHOP_ASSORTMENT_SQL = f"""
+WITH i AS ({CURRENT_ITEMS}), v1 AS ({ORDER_LINES_V1_SQL}),
+a AS (SELECT shop_id, count(DISTINCT item_id) AS items, count(DISTINCT item_id) FILTER (WHERE status = 4) AS listed_items
+      FROM i GROUP BY shop_id),
+b AS (SELECT shop_id, count(DISTINCT sku_id) AS paid_skus FROM v1 WHERE paid = 2 GROUP BY shop_id)
+SELECT coalesce(a.shop_id, b.shop_id) AS shop_id, coalesce(items, 0) AS items, coalesce(listed_items, 0) AS listed_items,
+       coalesce(paid_skus, 0) AS paid_skus
+FROM a FULL JOIN b ON a.shop_id = b.shop_id
+"""
+
+SHOPS_BY_CATEGORY_SQL = f"""
+WITH i AS ({CURRENT_ITEMS}), p AS ({CATEGORY_PATHS_SQL})
+SELECT p.top_cid, max(p.top_name) AS top_name, count(*) AS shop_item_rows, count(DISTINCT i.shop_id) AS shops
+FROM i LEFT JOIN p ON i.cid = p.leaf_cid
+WHERE i.shop_id IN (SELECT shop_id FROM shop_profiles)
+GROUP BY p.top_cid
+"""
+
+SHOP_CATEGORY_CENSUS_SQL = f"""
+WITH i AS ({CURRENT_ITEMS}), p AS ({CATEGORY_PATHS_SQL})
+SELECT i.shop_id, count(DISTINCT p.top_cid) AS top_categories, count(DISTINCT p.mid_cid) AS mid_categories,
+       count(p.leaf_cid) AS leaf_rows
+FROM i LEFT JOIN p ON i.cid = p.leaf_cid GROUP BY i.shop_id
+"""
+
+CATEGORY_CENSUS_SQL = """
+SELECT count(DISTINCT cid) FILTER (WHERE level = 1) AS level_1, count(DISTINCT cid) FILTER (WHERE level = 2) AS level_2,
+       count(DISTINCT cid) FILTER (WHERE level = 3) AS level_3
+FROM goods_categories
+"""
+
+ORDERS_BY_INDUSTRY_SQL = f"""
+WITH o AS ({CHILD_ORDERS})
+SELECT o.shop_id, s.shop_name, s.industry_name, count(DISTINCT o.order_id) AS paid_orders
+FROM o LEFT JOIN shop_profiles s ON s.shop_id = o.shop_id WHERE o.paid = 2
+GROUP BY o.shop_id, s.shop_name, s.industry_name
+"""
+
+PAYMENTS_BY_SOURCE_SQL = f"""
+WITH o AS ({CHILD_ORDERS}),
+per AS (SELECT order_source, count(DISTINCT order_id) AS paid_orders FROM o WHERE paid = 2 GROUP BY order_source)
+SELECT order_source, paid_orders,
+       CAST((CAST(paid_orders AS HUGEINT) * 20000 + sum(paid_orders) OVER ()) // (2 * sum(paid_orders) OVER ()) AS DOUBLE)
+         / 10000 AS share
+FROM per
+"""
+
+PRODUCT_CATALOG_SALES_SQL = f"""
+WITH i AS ({CURRENT_ITEMS}), p AS ({CATEGORY_PATHS_SQL}),
+     l AS ({CURRENT_LINES}), o AS ({current('trade_orders', 'order_id')}),
+     s AS (SELECT l.item_id, count(*) AS settled_lines, sum(l.num) AS settled_qty,
+                  sum(CAST(round(coalesce(l.num, 0) * coalesce(l.item_original_price, 0), 2) AS DECIMAL(18,2))) AS settled_amount,
+                  count(DISTINCT o.buyer_id) AS buyers
+           FROM l JOIN o ON l.order_id = o.order_id WHERE o.paid = 2 AND o.refund = 0 GROUP BY l.item_id)
+SELECT i.item_id, i.shop_id, i.item_name, i.status, p.path AS category_path,
+       coalesce(s.settled_lines, 0) AS settled_lines, CAST(coalesce(s.settled_qty, 0) AS DECIMAL(38,8)) AS settled_qty,
+       CAST(coalesce(s.settled_amount, 0) AS DECIMAL(38,2)) AS settled_amount,
+       CASE WHEN coalesce(s.buyers, 0) = 0 THEN 0.0
+            ELSE CAST((CAST(s.settled_amount * 100 AS HUGEINT) * 2 + s.buyers) // (2 * s.buyers) AS DOUBLE) / 100 END
+         AS spend_per_buyer
+FROM i LEFT JOIN p ON i.cid = p.leaf_cid LEFT JOIN s ON s.item_id = i.item_id
+"""
+
 ORACLE_SQL = {
     "order_lines_v1": ORDER_LINES_V1_SQL,
     "shipment_lines_v1": SHIPMENT_LINES_V1_SQL,
@@ -178,4 +356,20 @@ ORACLE_SQL = {
     "listed_items": LISTED_ITEMS_SQL,
     "sku_payment_funnel": SKU_PAYMENT_FUNNEL_SQL,
     "history_as_of": HISTORY_AS_OF_SQL,
+    "order_fact": ORDER_FACT_SQL,
+    "shipment_fact": SHIPMENT_FACT_SQL,
+    "item_dim": ITEM_DIM_SQL,
+    "order_history": ORDER_HISTORY_SQL,
+    "scan_period": SCAN_PERIOD_SQL,
+    "platform_totals": PLATFORM_TOTALS_SQL,
+    "top_shops": TOP_SHOPS_SQL,
+    "shop_refund_exposure": SHOP_REFUND_EXPOSURE_SQL,
+    "items_by_category_level": ITEMS_BY_CATEGORY_LEVEL_SQL,
+    "shop_assortment": SHOP_ASSORTMENT_SQL,
+    "shops_by_category": SHOPS_BY_CATEGORY_SQL,
+    "shop_category_census": SHOP_CATEGORY_CENSUS_SQL,
+    "category_census": CATEGORY_CENSUS_SQL,
+    "orders_by_industry": ORDERS_BY_INDUSTRY_SQL,
+    "payments_by_source": PAYMENTS_BY_SOURCE_SQL,
+    "product_catalog_sales": PRODUCT_CATALOG_SALES_SQL,
 }

@@ -341,6 +341,196 @@ SELECT i.item_id, i.shop_id, i.item_name, i.status, p.path AS category_path,
 FROM i LEFT JOIN p ON i.cid = p.leaf_cid LEFT JOIN s ON s.item_id = i.item_id
 """
 
+
+PAYLOADS_SQL = """
+SELECT p AS payload,
+       json_extract_string(p, '$.timeIn') AS timeIn, json_extract_string(p, '$.shopId') AS shopId,
+       json_extract_string(p, '$.ip') AS ip, json_extract_string(p, '$.loginToken') AS loginToken,
+       json_extract_string(p, '$.skuId') AS skuId, json_extract_string(p, '$.itemId') AS itemId,
+       json_extract_string(p, '$.event') AS event, json_extract_string(p, '$.userId') AS userId,
+       json_extract_string(p, '$.title') AS title
+FROM (SELECT trim(split_part(line, 'track:', 2)) AS p FROM (SELECT DISTINCT line FROM click_log WHERE contains(line, 'track:')))
+WHERE json_valid(p) AND json_type(p) = 'OBJECT'
+"""
+
+IP_NUMBER_SQL = """CASE WHEN regexp_full_match({ip}, '(\\d{{1,3}})\\.(\\d{{1,3}})\\.(\\d{{1,3}})\\.(\\d{{1,3}})')
+  AND CAST(split_part({ip}, '.', 1) AS BIGINT) <= 255 AND CAST(split_part({ip}, '.', 2) AS BIGINT) <= 255
+  AND CAST(split_part({ip}, '.', 3) AS BIGINT) <= 255 AND CAST(split_part({ip}, '.', 4) AS BIGINT) <= 255
+  THEN CAST(split_part({ip}, '.', 1) AS BIGINT) * 16777216 + CAST(split_part({ip}, '.', 2) AS BIGINT) * 65536
+     + CAST(split_part({ip}, '.', 3) AS BIGINT) * 256 + CAST(split_part({ip}, '.', 4) AS BIGINT) END"""
+
+
+def region_sql(loc: str) -> tuple[str, str]:
+    """Province and city SQL for a location text."""
+    ps, pc = f"strpos({loc}, '省')", f"strpos({loc}, '市')"
+    by_s, by_c = f"({ps} > 0 AND {ps} < length({loc}))", f"({pc} > 0 AND {pc} < length({loc}))"
+    prov = (f"CASE WHEN {by_s} THEN substr({loc}, 1, {ps}) WHEN {by_c} THEN substr({loc}, 1, {pc}) "
+            f"ELSE split_part({loc}, '市', 1) END")
+    city = f"CASE WHEN {by_s} THEN substr({loc}, {ps} + 1) WHEN {by_c} THEN substr({loc}, {pc} + 1) ELSE '' END"
+    return prov, city
+
+
+_PROV, _CITY = region_sql("coalesce(r.location, 'unknown')")
+
+CLICK_FACT_SQL = f"""
+WITH p AS ({PAYLOADS_SQL}),
+k AS (
+  SELECT *, {IP_NUMBER_SQL.format(ip='ip')} AS ipn FROM p
+  WHERE NOT (event IS NULL OR trim(event) = '' OR event = 'null')
+    AND regexp_full_match(coalesce(trim(shopId), ''), '[0-9]+')
+    AND NOT ((loginToken IS NULL OR trim(loginToken) = '') AND (ip IS NULL OR trim(ip) = '')))
+SELECT CAST(trim(shopId) AS BIGINT) AS shop_id,
+       CASE WHEN trim(coalesce(loginToken, '')) <> '' THEN coalesce(loginToken, '') ELSE ip END AS visitor,
+       coalesce(loginToken, '') AS login_token, ip, userId AS user_id,
+       TRY_CAST(trim(skuId) AS BIGINT) AS sku_id, TRY_CAST(trim(itemId) AS BIGINT) AS item_id, event,
+       CASE WHEN len(string_split(event, '_')) >= 2 THEN string_split(event, '_')[2] END AS source,
+       CASE WHEN len(string_split(event, '_')) >= 3 THEN string_split(event, '_')[3] END AS page_type,
+       epoch_ms(TRY_CAST(timeIn AS BIGINT)) AS time_in, CAST(epoch_ms(TRY_CAST(timeIn AS BIGINT)) AS DATE) AS day,
+       {_PROV} AS province, {_CITY} AS city
+FROM k LEFT JOIN ip_ranges r ON k.ipn BETWEEN r.ip_start AND r.ip_end
+"""
+
+GEOLOCATE_IPS_SQL = f"""
+WITH ips AS (SELECT DISTINCT ip, {IP_NUMBER_SQL.format(ip='ip')} AS ip_number FROM ({PAYLOADS_SQL}) WHERE ip IS NOT NULL)
+SELECT ip, ip_number, coalesce(r.location, 'unknown') AS location, {_PROV} AS province, {_CITY} AS city
+FROM ips LEFT JOIN ip_ranges r ON ips.ip_number BETWEEN r.ip_start AND r.ip_end
+"""
+
+VISITOR_LAST_EVENT_SQL = f"""
+WITH c AS ({CLICK_FACT_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY shop_id, visitor, sku_id ORDER BY time_in DESC NULLS LAST, event) AS rn,
+             count(*) OVER (PARTITION BY shop_id, visitor, sku_id) AS clicks
+      FROM c WHERE sku_id IS NOT NULL)
+SELECT shop_id, visitor, sku_id, time_in AS last_time, event AS last_event, page_type AS last_page_type, clicks
+FROM r WHERE rn = 1
+"""
+
+VISIT_SUMMARY_SQL = f"""
+WITH c AS ({CLICK_FACT_SQL}),
+v AS (SELECT day, shop_id, login_token, ip, user_id, sku_id, source, count(*) AS pv,
+             coalesce(CAST(epoch_us(max(time_in)) - epoch_us(min(time_in)) AS DOUBLE) / 1e6, 0.0) AS dwell_seconds
+      FROM c GROUP BY ALL),
+g AS (SELECT day, shop_id, sku_id, count(DISTINCT login_token) AS n FROM c
+      WHERE page_type = 'goods' AND trim(login_token) <> '' GROUP BY ALL)
+SELECT v.day, v.shop_id, v.login_token, v.ip, v.user_id, v.sku_id, v.source, v.pv, v.dwell_seconds,
+       CASE WHEN v.pv = 1 THEN 1 ELSE 0 END AS one_view, coalesce(g.n, 0) AS sku_login_visitors
+FROM v LEFT JOIN g ON g.day = v.day AND g.shop_id = v.shop_id AND g.sku_id = v.sku_id
+"""
+
+OF_WIDE_SQL = f"""
+WITH o AS ({CHILD_ORDERS}),
+     l AS ({CURRENT_LINES}),
+     r AS (SELECT DISTINCT order_id FROM ({current('refund_requests', 'id')}) WHERE refund_status = 6)
+SELECT o.order_id, l.id AS line_id, o.shop_id, coalesce(o.buyer_id, o.buyer_shop_id) AS buyer_id,
+       CASE WHEN o.order_type IS NULL THEN NULL WHEN o.order_type = 1 THEN 'TC' WHEN o.order_type = 11 THEN 'TG'
+            ELSE 'TB' END AS channel,
+       CASE WHEN o.order_type IN (6, 8) THEN 'PO' END AS po_flag, o.paid,
+       CASE WHEN r.order_id IS NOT NULL THEN 6 ELSE 0 END AS refund_flag,
+       l.sku_id, l.num, l.payment_price,
+       CAST(round(l.num * l.payment_price, 2) AS DECIMAL(18,2)) AS amount,
+       CAST(round((l.item_original_price - l.cost_price) * l.num, 2) AS DECIMAL(18,2)) AS income,
+       {utc_date('o.create_time')} AS order_day, o.group_leader_shop_id, o.group_purchase_commission,
+       o.freight_money,
+       l.id = min(l.id) OVER (PARTITION BY o.order_id) AS first_line
+FROM o LEFT JOIN l ON l.order_id = o.order_id LEFT JOIN r ON r.order_id = o.order_id
+"""
+
+
+def sales_rows_sql(tg_under_leader: bool, commission_needs_payment: bool) -> str:
+    tg_shop = "group_leader_shop_id" if tg_under_leader else "shop_id"
+    paid_cond = "paid = 2 AND " if commission_needs_payment else ""
+    return f"""
+WITH f AS ({OF_WIDE_SQL}),
+sf AS ({SHIPMENT_FACT_SQL}),
+base AS (SELECT * FROM f WHERE line_id IS NOT NULL)
+SELECT order_day AS day, 'ALL' AS tag, shop_id, buyer_id, sku_id, order_id, paid,
+       coalesce(paid = 2 AND refund_flag = 0, false) AS is_settled, po_flag, CAST(num AS DECIMAL(24,8)) AS qty, amount,
+       income, payment_price AS price FROM base
+UNION ALL
+SELECT order_day, 'TC', shop_id, buyer_id, sku_id, order_id, paid, coalesce(paid = 2 AND refund_flag = 0, false), po_flag,
+       CAST(num AS DECIMAL(24,8)), amount, income, payment_price FROM base WHERE channel = 'TC'
+UNION ALL
+SELECT order_day, 'TG', {tg_shop}, buyer_id, sku_id, order_id, paid, coalesce(paid = 2 AND refund_flag = 0, false),
+       po_flag, CAST(num AS DECIMAL(24,8)), amount,
+       CASE WHEN {paid_cond}first_line THEN group_purchase_commission END, payment_price FROM base WHERE channel = 'TG'
+UNION ALL
+SELECT ship_day, 'TB', shop_id, buyer_shop_id, sku_id, order_id, 2, coalesce(bill_type NOT IN (9, 10), true), NULL,
+       CAST(qty AS DECIMAL(24,8)), amount, CAST(round((price - cost_price) * qty, 2) AS DECIMAL(18,2)), price FROM sf
+"""
+
+
+_SALES_MEASURES = """count(*) AS lines, CAST(coalesce(sum(qty), 0) AS DECIMAL(38,8)) AS qty,
+       CAST(coalesce(sum(qty) FILTER (WHERE is_settled), 0) AS DECIMAL(38,8)) AS settled_qty,
+       CAST(coalesce(sum(amount) FILTER (WHERE paid = 2), 0) AS DECIMAL(38,2)) AS paid_amount,
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(38,2)) AS amount,
+       CAST(coalesce(sum(income), 0) AS DECIMAL(38,2)) AS income"""
+
+DEAL_SUMMARY_SQL = f"""
+WITH s AS ({sales_rows_sql(True, True)})
+SELECT day, tag, shop_id, buyer_id, sku_id, order_id, paid, is_settled, po_flag, {_SALES_MEASURES}
+FROM s GROUP BY day, tag, shop_id, buyer_id, sku_id, order_id, paid, is_settled, po_flag
+"""
+
+SKU_SUMMARY_SQL = f"""
+WITH s AS ({sales_rows_sql(False, False)})
+SELECT day, tag, shop_id, sku_id, {_SALES_MEASURES}, CAST(max(price) AS DECIMAL(12,2)) AS max_payment_price
+FROM s GROUP BY day, tag, shop_id, sku_id
+"""
+
+ORDER_SUMMARY_SQL = f"""
+WITH f AS ({OF_WIDE_SQL})
+SELECT order_id, any_value(shop_id) AS shop_id, any_value(buyer_id) AS buyer_id, any_value(paid) AS paid,
+       any_value(refund_flag) AS refund_flag, any_value(order_day) AS order_day, count(line_id) AS lines,
+       CAST(coalesce(sum(num), 0) AS DECIMAL(38,8)) AS qty, CAST(coalesce(sum(amount), 0) AS DECIMAL(38,2)) AS amount,
+       CAST(coalesce(sum(income), 0) AS DECIMAL(38,2)) AS income,
+       CAST(coalesce(sum(num) FILTER (WHERE paid = 2 AND refund_flag = 0), 0) AS DECIMAL(38,8)) AS settled_qty,
+       CAST(coalesce(sum(amount) FILTER (WHERE paid = 2 AND refund_flag = 0), 0) AS DECIMAL(38,2)) AS settled_amount,
+       count(line_id) FILTER (WHERE paid = 2 AND refund_flag = 0) AS settled_lines
+FROM f WHERE channel = 'TC' GROUP BY order_id
+"""
+
+FREIGHT_SUMMARY_SQL = f"""
+WITH f AS (SELECT *, CASE WHEN first_line THEN coalesce(freight_money, 0) ELSE 0 END AS fr,
+                  coalesce(paid = 2 AND refund_flag = 0, false) AS st
+           FROM ({OF_WIDE_SQL}) WHERE line_id IS NOT NULL),
+t AS (SELECT order_day, 'ALL' AS tag, shop_id, sku_id, fr, st FROM f
+      UNION ALL SELECT order_day, channel, shop_id, sku_id, fr, st FROM f WHERE channel IS NOT NULL)
+SELECT order_day, tag, shop_id, sku_id, CAST(sum(fr) AS DECIMAL(38,2)) AS freight,
+       CAST(coalesce(sum(fr) FILTER (WHERE st), 0) AS DECIMAL(38,2)) AS settled_freight
+FROM t GROUP BY ALL
+"""
+
+REFUND_SUMMARY_SQL = f"""
+WITH r AS ({REFUND_FACT_SQL}),
+t AS (SELECT refund_day, 'ALL' AS tag, shop_id, refund_reason, sku_id, refund_id, refund_status, refund_amount FROM r
+      UNION ALL SELECT refund_day, channel, shop_id, refund_reason, sku_id, refund_id, refund_status, refund_amount
+                FROM r WHERE channel IN ('TC', 'TB')
+      UNION ALL SELECT refund_day, 'TG', group_leader_shop_id, refund_reason, sku_id, refund_id, refund_status, refund_amount
+                FROM r WHERE channel = 'TG')
+SELECT refund_day, tag, shop_id, refund_reason, sku_id, count(DISTINCT refund_id) AS requests,
+       count(DISTINCT refund_id) FILTER (WHERE refund_status = 6) AS successes,
+       CAST(coalesce(sum(refund_amount), 0) AS DECIMAL(38,2)) AS requested_amount,
+       CAST(coalesce(sum(refund_amount) FILTER (WHERE refund_status = 6), 0) AS DECIMAL(38,2)) AS refunded_amount
+FROM t GROUP BY ALL
+"""
+
+BUYER_TRAJECTORY_SQL = f"""
+WITH o AS (SELECT shop_id, buyer_id, {utc_date('create_time')} AS day, order_id, paid,
+                  CASE WHEN order_type IS NULL THEN NULL WHEN order_type = 1 THEN 'TC' WHEN order_type = 11 THEN 'TG'
+                       ELSE 'TB' END AS channel
+           FROM ({CHILD_ORDERS}) WHERE buyer_id IS NOT NULL),
+d AS (SELECT DISTINCT shop_id, buyer_id, day FROM o),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY shop_id, buyer_id ORDER BY day DESC) AS rk FROM d),
+firsts AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY shop_id, buyer_id
+                                                       ORDER BY day, CASE WHEN paid = 2 THEN 0 ELSE 1 END, order_id) AS rn
+                          FROM o) WHERE rn = 1)
+SELECT f.shop_id, f.buyer_id, f.day AS first_day, r2.day AS last_day, r1.day AS final_day,
+       f.channel AS first_channel, f.paid AS first_paid
+FROM firsts f
+JOIN ranked r1 ON r1.shop_id = f.shop_id AND r1.buyer_id = f.buyer_id AND r1.rk = 1
+LEFT JOIN ranked r2 ON r2.shop_id = f.shop_id AND r2.buyer_id = f.buyer_id AND r2.rk = 2
+"""
+
 ORACLE_SQL = {
     "order_lines_v1": ORDER_LINES_V1_SQL,
     "shipment_lines_v1": SHIPMENT_LINES_V1_SQL,
@@ -372,4 +562,14 @@ ORACLE_SQL = {
     "orders_by_industry": ORDERS_BY_INDUSTRY_SQL,
     "payments_by_source": PAYMENTS_BY_SOURCE_SQL,
     "product_catalog_sales": PRODUCT_CATALOG_SALES_SQL,
+    "click_fact": CLICK_FACT_SQL,
+    "geolocate_ips": GEOLOCATE_IPS_SQL,
+    "visitor_last_event": VISITOR_LAST_EVENT_SQL,
+    "visit_summary": VISIT_SUMMARY_SQL,
+    "deal_summary": DEAL_SUMMARY_SQL,
+    "sku_summary": SKU_SUMMARY_SQL,
+    "order_summary": ORDER_SUMMARY_SQL,
+    "freight_summary": FREIGHT_SUMMARY_SQL,
+    "refund_summary": REFUND_SUMMARY_SQL,
+    "buyer_trajectory": BUYER_TRAJECTORY_SQL,
 }

@@ -531,6 +531,145 @@ JOIN ranked r1 ON r1.shop_id = f.shop_id AND r1.buyer_id = f.buyer_id AND r1.rk
 LEFT JOIN ranked r2 ON r2.shop_id = f.shop_id AND r2.buyer_id = f.buyer_id AND r2.rk = 2
 """
 
+
+V1_WIDE_SQL = f"""
+WITH o AS ({current('trade_orders', 'order_id')}),
+     l AS ({CURRENT_LINES})
+SELECT l.id AS line_id, l.order_id, l.shop_id, o.buyer_id, o.buyer_shop_id, l.sku_id, l.cid, l.item_name, l.num,
+       o.order_source, l.cost_price,
+       CAST(round(coalesce(l.num, 0) * coalesce(l.item_original_price, 0), 2) AS DECIMAL(18,2)) AS list_amount,
+       CAST(round(round(coalesce(l.num, 0) * coalesce(l.item_original_price, 0), 2)
+                  - coalesce(l.cost_price, 0) * coalesce(l.num, 0), 2) AS DECIMAL(18,2)) AS profit,
+       CASE WHEN o.order_type = 1 THEN 'TC' ELSE 'TB' END AS channel,
+       CASE WHEN o.order_type IN (6, 8) THEN 'PO' END AS po_type,
+       o.paid, o.refund, coalesce(o.paid = 2 AND o.refund = 0, false) AS settled,
+       {utc_date('l.create_time')} AS order_day
+FROM l LEFT JOIN o ON l.order_id = o.order_id
+"""
+
+WINDOW = "BETWEEN DATE '2026-03-13' AND DATE '2026-03-20'"
+
+TOP_CUSTOMERS_SQL = f"""
+WITH v AS (SELECT * FROM ({V1_WIDE_SQL}) WHERE settled AND po_type IS NULL AND order_day {WINDOW} AND buyer_id IS NOT NULL),
+t AS (SELECT shop_id, channel AS tag, buyer_id, list_amount, profit FROM v
+      UNION ALL SELECT shop_id, 'all', buyer_id, list_amount, profit FROM v),
+a AS (SELECT shop_id, tag, buyer_id, CAST(sum(list_amount) AS DECIMAL(38,2)) AS amount,
+             CAST(sum(profit) AS DECIMAL(38,2)) AS profit FROM t GROUP BY ALL)
+SELECT shop_id, tag, rank, buyer_id, amount, profit FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY shop_id, tag ORDER BY amount DESC, buyer_id) AS INTEGER) AS rank FROM a)
+WHERE rank <= 10
+"""
+
+PRODUCT_OVERVIEW_SQL = f"""
+WITH i AS ({CURRENT_ITEMS}),
+inv AS (SELECT shop_id, count(DISTINCT item_id) FILTER (WHERE status = 4) AS listed_items FROM i GROUP BY shop_id),
+v AS (SELECT * FROM ({V1_WIDE_SQL}) WHERE po_type IS NULL AND order_day {WINDOW}),
+s AS (SELECT shop_id, count(DISTINCT sku_id) FILTER (WHERE paid = 2) AS paid_skus,
+             count(DISTINCT buyer_id) FILTER (WHERE paid = 2) AS buyers,
+             count(DISTINCT order_id) FILTER (WHERE paid = 2) AS orders,
+             sum(num) FILTER (WHERE paid = 2) AS qty, sum(num) FILTER (WHERE settled) AS settled_qty,
+             sum(list_amount) FILTER (WHERE settled) AS settled_amount
+      FROM v GROUP BY shop_id)
+SELECT inv.shop_id, inv.listed_items, coalesce(paid_skus, 0) AS paid_skus, coalesce(buyers, 0) AS buyers,
+       coalesce(orders, 0) AS orders, CAST(coalesce(qty, 0) AS DECIMAL(38,8)) AS qty,
+       CAST(coalesce(settled_qty, 0) AS DECIMAL(38,8)) AS settled_qty,
+       CAST(coalesce(settled_amount, 0) AS DECIMAL(38,2)) AS settled_amount
+FROM inv LEFT JOIN s ON inv.shop_id = s.shop_id
+"""
+
+PURCHASE_REPORT_SQL = f"""
+WITH v AS (SELECT * FROM ({V1_WIDE_SQL}) WHERE po_type = 'PO' AND order_day {WINDOW} AND buyer_shop_id IS NOT NULL),
+k AS (SELECT buyer_shop_id, 1 AS kind, sku_id AS dim_id, num, list_amount FROM v
+      UNION ALL SELECT buyer_shop_id, 2, shop_id, num, list_amount FROM v WHERE sku_id IS NOT NULL
+      UNION ALL SELECT buyer_shop_id, 3, cid, num, list_amount FROM v)
+SELECT buyer_shop_id, kind, dim_id, CAST(sum(num) AS DECIMAL(38,8)) AS qty, CAST(sum(list_amount) AS DECIMAL(38,2)) AS amount
+FROM k GROUP BY ALL
+"""
+
+CUSTOMER_REPORT_SQL = f"""
+WITH v AS ({V1_WIDE_SQL}),
+first AS (SELECT shop_id, buyer_id, min(order_day) AS fd FROM v
+          WHERE buyer_id IS NOT NULL AND order_day <= DATE '2026-03-20' GROUP BY ALL),
+r AS (SELECT v.*, coalesce(f.fd {WINDOW}, false) AS is_new FROM v JOIN first f USING (shop_id, buyer_id)
+      WHERE po_type IS NULL AND paid = 2 AND order_day {WINDOW}),
+t AS (SELECT *, channel AS tag FROM r UNION ALL SELECT *, 'all' FROM r),
+a AS (SELECT shop_id, tag, count(DISTINCT buyer_id) AS buyers,
+             count(DISTINCT buyer_id) FILTER (WHERE is_new) AS new_buyers,
+             count(DISTINCT buyer_id) FILTER (WHERE NOT is_new) AS returning_buyers,
+             CAST(coalesce(sum(list_amount) FILTER (WHERE settled AND is_new), 0) AS DECIMAL(38,2)) AS new_settled_amount,
+             CAST(coalesce(sum(list_amount) FILTER (WHERE settled AND NOT is_new), 0) AS DECIMAL(38,2)) AS other_settled_amount,
+             coalesce(sum(list_amount) FILTER (WHERE settled), 0) AS sa,
+             count(DISTINCT buyer_id) FILTER (WHERE settled) AS sb
+      FROM t GROUP BY ALL)
+SELECT shop_id, tag, buyers, new_buyers, returning_buyers,
+       CASE WHEN buyers = 0 THEN 0.0 ELSE CAST((CAST(new_buyers AS HUGEINT) * 20000 + buyers) // (2 * buyers) AS DOUBLE) / 10000 END AS new_share,
+       CASE WHEN buyers = 0 THEN 0.0 ELSE CAST((CAST(returning_buyers AS HUGEINT) * 20000 + buyers) // (2 * buyers) AS DOUBLE) / 10000 END AS returning_share,
+       new_settled_amount, other_settled_amount,
+       CASE WHEN sb = 0 THEN 0.0 ELSE CAST((CAST(sa * 100 AS HUGEINT) * 200 + sb) // (2 * sb) AS DOUBLE) / 10000 END AS spend_per_buyer
+FROM a
+"""
+
+REFUND_REASONS_SQL = f"""
+WITH r AS (SELECT * FROM ({REFUND_FACT_SQL}) WHERE refund_day {WINDOW}),
+t AS (SELECT *, CASE WHEN channel = 'TC' THEN 'TC' ELSE 'TB' END AS tag FROM r UNION ALL SELECT *, 'all' FROM r),
+a AS (SELECT shop_id, tag, refund_reason, count(DISTINCT refund_id) AS requests,
+             count(DISTINCT refund_id) FILTER (WHERE refund_status = 6) AS successes,
+             CAST(coalesce(sum(refund_amount) FILTER (WHERE refund_status = 6), 0) AS DECIMAL(38,2)) AS refunded_amount,
+             coalesce(sum(refund_amount), 0) AS requested
+      FROM t GROUP BY ALL),
+w AS (SELECT *, sum(requests) OVER (PARTITION BY shop_id, tag) AS tr, sum(requested) OVER (PARTITION BY shop_id, tag) AS ta FROM a)
+SELECT shop_id, tag, refund_reason, requests, successes, refunded_amount,
+       CASE WHEN tr = 0 THEN 0.0 ELSE CAST((CAST(successes AS HUGEINT) * 200 + tr) // (2 * tr) AS DOUBLE) / 100 END AS success_share,
+       {half_up_share('refunded_amount', 'ta', 2)} AS amount_share
+FROM w
+"""
+
+SKU_TRAFFIC_SQL = f"""
+WITH c AS (SELECT * FROM ({CLICK_FACT_SQL}) WHERE sku_id IS NOT NULL AND day {WINDOW}),
+t AS (SELECT *, source AS src FROM c UNION ALL SELECT *, 'all' FROM c),
+v AS (SELECT shop_id, sku_id, src, visitor, count(*) AS views,
+             coalesce(CAST(epoch_us(max(time_in) FILTER (WHERE page_type = 'goods'))
+                           - epoch_us(min(time_in) FILTER (WHERE page_type = 'goods')) AS DOUBLE) / 1e6, 0.0) AS gd,
+             coalesce(max(time_in) FILTER (WHERE page_type = 'goods') = max(time_in), false) AS ex
+      FROM t GROUP BY ALL)
+SELECT shop_id, sku_id, src AS source, sum(views) AS pv, count(*) AS uv,
+       sum(gd) / count(*) AS dwell_per_uv, CAST(sum(CASE WHEN ex THEN 1 ELSE 0 END) AS DOUBLE) / count(*) AS exit_rate
+FROM v GROUP BY ALL
+"""
+
+TRAFFIC_REPORT_SQL = f"""
+WITH c AS (SELECT * FROM ({CLICK_FACT_SQL}) WHERE day {WINDOW}),
+t AS (SELECT *, source AS st FROM c UNION ALL SELECT *, 'all' FROM c),
+v AS (SELECT shop_id, st, visitor, count(*) AS views,
+             coalesce(CAST(epoch_us(max(time_in)) - epoch_us(min(time_in)) AS DOUBLE) / 1e6, 0.0) AS dwell
+      FROM t GROUP BY ALL),
+a AS (SELECT shop_id, st, sum(views) AS pv, count(*) AS uv, sum(CASE WHEN views = 1 THEN 1 ELSE 0 END) AS one,
+             sum(dwell) AS dw FROM v GROUP BY ALL),
+u AS (SELECT shop_id, st, count(DISTINCT user_id) AS nu FROM t WHERE NOT (user_id IS NULL OR trim(user_id) = '') GROUP BY ALL),
+s AS (SELECT * FROM ({V1_WIDE_SQL}) WHERE settled AND po_type IS NULL AND order_day {WINDOW}),
+b AS (SELECT shop_id, st, count(DISTINCT buyer_id) AS nb FROM
+        (SELECT shop_id, order_source AS st, buyer_id FROM s UNION ALL SELECT shop_id, 'all', buyer_id FROM s) GROUP BY ALL)
+SELECT a.shop_id, a.st AS source, a.pv, a.uv, coalesce(u.nu, 0) AS new_user,
+       CAST(a.one AS DOUBLE) / a.uv AS bounce_rate, a.dw / a.uv AS dwell_per_uv, CAST(a.pv AS DOUBLE) / a.uv AS pv_per_uv,
+       CAST(coalesce(b.nb, 0) AS DOUBLE) / a.uv AS buyer_conversion
+FROM a LEFT JOIN u ON u.shop_id = a.shop_id AND u.st = a.st LEFT JOIN b ON b.shop_id = a.shop_id AND b.st = a.st
+"""
+
+SKU_REPORT_SQL = f"""
+WITH v AS (SELECT * FROM ({V1_WIDE_SQL}) WHERE po_type IS NULL AND order_day {WINDOW}),
+t AS (SELECT *, order_source AS src FROM v UNION ALL SELECT *, 'all' FROM v),
+a AS (SELECT shop_id, sku_id, src, CAST(coalesce(sum(num) FILTER (WHERE paid = 2), 0) AS DECIMAL(38,8)) AS paid_qty,
+             CAST(coalesce(sum(list_amount) FILTER (WHERE paid = 2), 0) AS DECIMAL(38,2)) AS paid_amount,
+             count(DISTINCT buyer_id) FILTER (WHERE paid = 2) AS paid_buyers, count(DISTINCT buyer_id) AS ordering_buyers
+      FROM t GROUP BY ALL),
+tr AS ({SKU_TRAFFIC_SQL})
+SELECT a.shop_id, a.sku_id, a.src AS source, paid_qty, paid_amount, paid_buyers, ordering_buyers,
+       coalesce(tr.pv, 0) AS pv, coalesce(tr.uv, 0) AS uv,
+       CASE WHEN coalesce(tr.uv, 0) = 0 THEN 0.0 ELSE CAST(paid_amount AS DOUBLE) / tr.uv END AS amount_per_uv,
+       CASE WHEN coalesce(tr.uv, 0) = 0 THEN 0.0 ELSE CAST(paid_buyers AS DOUBLE) / tr.uv END AS paying_buyers_per_uv
+FROM a LEFT JOIN tr ON tr.shop_id = a.shop_id AND tr.sku_id = a.sku_id AND tr.source = a.src
+"""
+
 ORACLE_SQL = {
     "order_lines_v1": ORDER_LINES_V1_SQL,
     "shipment_lines_v1": SHIPMENT_LINES_V1_SQL,
@@ -572,4 +711,12 @@ ORACLE_SQL = {
     "freight_summary": FREIGHT_SUMMARY_SQL,
     "refund_summary": REFUND_SUMMARY_SQL,
     "buyer_trajectory": BUYER_TRAJECTORY_SQL,
+    "top_customers": TOP_CUSTOMERS_SQL,
+    "product_overview": PRODUCT_OVERVIEW_SQL,
+    "purchase_report": PURCHASE_REPORT_SQL,
+    "customer_report": CUSTOMER_REPORT_SQL,
+    "refund_reasons": REFUND_REASONS_SQL,
+    "sku_traffic": SKU_TRAFFIC_SQL,
+    "traffic_report": TRAFFIC_REPORT_SQL,
+    "sku_report": SKU_REPORT_SQL,
 }

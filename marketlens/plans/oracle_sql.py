@@ -670,6 +670,157 @@ SELECT a.shop_id, a.sku_id, a.src AS source, paid_qty, paid_amount, paid_buyers,
 FROM a LEFT JOIN tr ON tr.shop_id = a.shop_id AND tr.sku_id = a.sku_id AND tr.source = a.src
 """
 
+
+RANGE = "BETWEEN DATE '2026-03-05' AND DATE '2026-03-25'"
+VISITOR = "CASE WHEN trim(coalesce(login_token, '')) <> '' THEN login_token ELSE ip END"
+
+
+def _with_summaries(body: str) -> str:
+    return (
+        f"WITH ds AS ({DEAL_SUMMARY_SQL}), rs AS ({REFUND_SUMMARY_SQL}), vs AS ({VISIT_SUMMARY_SQL}),\n"
+        f"ss AS ({SKU_SUMMARY_SQL}), fs AS ({FREIGHT_SUMMARY_SQL}), bt AS ({BUYER_TRAJECTORY_SQL})\n{body}"
+    )
+
+
+OVERVIEW_SQL = _with_summaries(f"""
+, d AS (SELECT * FROM ds WHERE tag = 'ALL' AND day {RANGE}),
+s AS (SELECT shop_id, CAST(sum(amount) AS DECIMAL(38,2)) AS amount, sum(lines) AS lines,
+             count(DISTINCT buyer_id) FILTER (WHERE paid = 2) AS buyers, CAST(sum(income) AS DECIMAL(38,2)) AS income
+      FROM d GROUP BY shop_id),
+n AS (SELECT p.shop_id, count(*) AS new_buyers FROM (SELECT DISTINCT shop_id, buyer_id FROM d WHERE paid = 2 AND buyer_id IS NOT NULL) p
+      JOIN bt ON bt.shop_id = p.shop_id AND bt.buyer_id = p.buyer_id WHERE bt.first_day {RANGE} GROUP BY p.shop_id),
+v AS (SELECT shop_id, count(DISTINCT {VISITOR}) AS uv, sum(pv) AS pv FROM vs WHERE day {RANGE} GROUP BY shop_id),
+r AS (SELECT shop_id, CAST(sum(refunded_amount) AS DECIMAL(38,2)) AS refunded_amount FROM rs
+      WHERE tag = 'ALL' AND refund_day {RANGE} GROUP BY shop_id),
+k AS (SELECT shop_id FROM s UNION SELECT shop_id FROM v UNION SELECT shop_id FROM n UNION SELECT shop_id FROM r)
+SELECT k.shop_id, CAST(coalesce(s.amount, 0) AS DECIMAL(38,2)) AS amount, coalesce(s.lines, 0) AS lines,
+       coalesce(s.buyers, 0) AS buyers, CAST(coalesce(s.income, 0) AS DECIMAL(38,2)) AS income, coalesce(v.uv, 0) AS uv,
+       coalesce(v.pv, 0) AS pv, coalesce(n.new_buyers, 0) AS new_buyers,
+       CAST(coalesce(r.refunded_amount, 0) AS DECIMAL(38,2)) AS refunded_amount
+FROM k LEFT JOIN s USING (shop_id) LEFT JOIN v USING (shop_id) LEFT JOIN n USING (shop_id) LEFT JOIN r USING (shop_id)
+""")
+
+TRADE_SUMMARY_SQL = _with_summaries(f"""
+, d AS (SELECT shop_id, day, CAST(sum(amount) AS DECIMAL(38,2)) AS amount, CAST(sum(income) AS DECIMAL(38,2)) AS income,
+               sum(lines) AS lines,
+               coalesce(CAST(sum(paid_amount) AS DOUBLE) / nullif(count(DISTINCT buyer_id), 0), 0.0) AS paid_per_buyer
+        FROM ds WHERE tag = 'ALL' AND day {RANGE} GROUP BY ALL),
+r AS (SELECT shop_id, refund_day AS day, sum(refunded_amount) AS refunded_amount FROM rs
+      WHERE tag = 'ALL' AND refund_day {RANGE} GROUP BY ALL),
+f AS (SELECT shop_id, order_day AS day, sum(freight) AS freight FROM fs WHERE tag = 'ALL' AND order_day {RANGE} GROUP BY ALL),
+k AS (SELECT shop_id, day FROM d UNION SELECT shop_id, day FROM r UNION SELECT shop_id, day FROM f)
+SELECT k.shop_id, k.day, CAST(coalesce(amount, 0) AS DECIMAL(38,2)) AS amount, CAST(coalesce(income, 0) AS DECIMAL(38,2)) AS income,
+       coalesce(lines, 0) AS lines, coalesce(paid_per_buyer, 0.0) AS paid_per_buyer,
+       CAST(coalesce(refunded_amount, 0) AS DECIMAL(38,2)) AS refunded_amount, CAST(coalesce(freight, 0) AS DECIMAL(38,2)) AS freight
+FROM k LEFT JOIN d USING (shop_id, day) LEFT JOIN r USING (shop_id, day) LEFT JOIN f USING (shop_id, day)
+""")
+
+REFUND_SHARE_SQL = _with_summaries(f"""
+SELECT shop_id, CAST(sum(refunded_amount) AS DECIMAL(38,2)) AS refunded_amount,
+       CAST(sum(requested_amount) AS DECIMAL(38,2)) AS requested_amount,
+       coalesce(CAST(sum(refunded_amount) AS DOUBLE) / nullif(CAST(sum(requested_amount) AS DOUBLE), 0), 0.0) AS share
+FROM rs WHERE tag = 'ALL' AND refund_day {RANGE} GROUP BY shop_id
+""")
+
+INCOME_MIX_SQL = _with_summaries(f"""
+, a AS (SELECT shop_id, coalesce(sum(income) FILTER (WHERE tag = 'ALL'), 0) AS al,
+               coalesce(sum(income) FILTER (WHERE tag = 'TB'), 0) AS tb, coalesce(sum(income) FILTER (WHERE tag = 'TC'), 0) AS tc
+        FROM ds WHERE day {RANGE} GROUP BY shop_id)
+SELECT shop_id, 'TB' AS channel, CAST(tb AS DECIMAL(38,2)) AS income,
+       coalesce(CAST(tb AS DOUBLE) / nullif(CAST(al AS DOUBLE), 0), 0.0) AS share FROM a
+UNION ALL
+SELECT shop_id, 'TC', CAST(tc AS DECIMAL(38,2)), coalesce(CAST(tc AS DOUBLE) / nullif(CAST(al AS DOUBLE), 0), 0.0) FROM a
+""")
+
+NEW_VS_RETURNING_SQL = _with_summaries(f"""
+, e AS (SELECT DISTINCT d.shop_id, d.buyer_id, coalesce(d.day = bt.first_day, false) AS is_new
+        FROM ds d LEFT JOIN bt ON bt.shop_id = d.shop_id AND bt.buyer_id = d.buyer_id
+        WHERE d.tag = 'ALL' AND d.paid = 2 AND d.buyer_id IS NOT NULL AND d.day {RANGE})
+SELECT shop_id, 'new' AS kind, count(DISTINCT buyer_id) FILTER (WHERE is_new) AS buyers FROM e GROUP BY shop_id
+UNION ALL
+SELECT shop_id, 'returning', count(DISTINCT buyer_id) FILTER (WHERE NOT is_new) FROM e GROUP BY shop_id
+""")
+
+TOP_BUYERS_SQL = _with_summaries(f"""
+, a AS (SELECT shop_id, tag, buyer_id, CAST(sum(amount) AS DECIMAL(38,2)) AS amount, CAST(sum(income) AS DECIMAL(38,2)) AS income
+        FROM ds WHERE buyer_id IS NOT NULL AND day {RANGE} AND (tag <> 'ALL' OR po_flag = 'PO') GROUP BY ALL)
+SELECT shop_id, tag, rank, buyer_id, amount, income FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY shop_id, tag ORDER BY amount DESC, buyer_id) AS INTEGER) AS rank FROM a)
+WHERE rank <= 10
+""")
+
+TRADE_BOARD_SQL = _with_summaries(f"""
+SELECT shop_id, tag, day, count(DISTINCT buyer_id) AS buyers, count(DISTINCT order_id) AS orders,
+       CAST(sum(amount) AS DECIMAL(38,2)) AS amount, count(DISTINCT buyer_id) FILTER (WHERE is_settled) AS settled_buyers,
+       coalesce(sum(lines) FILTER (WHERE is_settled), 0) AS settled_lines, CAST(sum(paid_amount) AS DECIMAL(38,2)) AS paid_amount,
+       coalesce(CAST(sum(paid_amount) AS DOUBLE) / nullif(count(DISTINCT buyer_id) FILTER (WHERE is_settled), 0), 0.0)
+         AS paid_per_settled_buyer
+FROM ds WHERE day {RANGE} GROUP BY ALL
+""")
+
+WHOLESALE_SUMMARY_SQL = _with_summaries(f"""
+, d AS (SELECT shop_id, sum(amount) AS amount, sum(income) AS income, sum(lines) AS lines, count(DISTINCT buyer_id) AS buyers
+        FROM ds WHERE tag = 'TB' AND day {RANGE} GROUP BY shop_id),
+r AS (SELECT shop_id, sum(refunded_amount) AS refunded_amount, sum(successes) AS refunds FROM rs
+      WHERE tag = 'TB' AND refund_day {RANGE} GROUP BY shop_id)
+SELECT coalesce(d.shop_id, r.shop_id) AS shop_id, CAST(coalesce(amount, 0) AS DECIMAL(38,2)) AS amount,
+       CAST(coalesce(income, 0) AS DECIMAL(38,2)) AS income, coalesce(lines, 0) AS lines, coalesce(buyers, 0) AS buyers,
+       CAST(coalesce(refunded_amount, 0) AS DECIMAL(38,2)) AS refunded_amount, coalesce(refunds, 0) AS refunds
+FROM d FULL JOIN r ON d.shop_id = r.shop_id
+""")
+
+GROUP_BUY_BOARD_SQL = _with_summaries(f"""
+, d AS (SELECT shop_id, day, sum(amount) AS amount, sum(income) AS commission, sum(lines) AS lines,
+               count(DISTINCT buyer_id) AS buyers FROM ds WHERE tag = 'TG' AND day {RANGE} GROUP BY ALL),
+r AS (SELECT shop_id, refund_day AS day, sum(refunded_amount) AS refunded_amount FROM rs
+      WHERE tag = 'TG' AND refund_day {RANGE} GROUP BY ALL)
+SELECT coalesce(d.shop_id, r.shop_id) AS shop_id, coalesce(d.day, r.day) AS day,
+       CAST(coalesce(amount, 0) AS DECIMAL(38,2)) AS amount, CAST(coalesce(commission, 0) AS DECIMAL(38,2)) AS commission,
+       coalesce(lines, 0) AS lines, coalesce(buyers, 0) AS buyers,
+       CAST(coalesce(refunded_amount, 0) AS DECIMAL(38,2)) AS refunded_amount
+FROM d FULL JOIN r ON d.shop_id IS NOT DISTINCT FROM r.shop_id AND d.day = r.day
+""")
+
+PURCHASES_BY_SQL = _with_summaries(f"""
+, d AS (SELECT * FROM ds WHERE tag = 'TB' AND is_settled AND buyer_id IS NOT NULL AND day {RANGE})
+SELECT buyer_id AS buyer_shop_id, day, 'sku' AS kind, sku_id AS dim_id, CAST(sum(qty) AS DECIMAL(38,8)) AS settled_qty,
+       CAST(sum(amount) AS DECIMAL(38,2)) AS settled_amount FROM d GROUP BY ALL
+UNION ALL
+SELECT buyer_id, day, 'supplier', shop_id, CAST(sum(qty) AS DECIMAL(38,8)), CAST(sum(amount) AS DECIMAL(38,2)) FROM d GROUP BY ALL
+""")
+
+TOP_PRODUCTS_SQL = _with_summaries(f"""
+, d AS (SELECT * FROM ds WHERE tag = 'ALL' AND day {RANGE}),
+tot AS (SELECT shop_id, day, sum(amount) AS t FROM d GROUP BY ALL),
+p AS (SELECT shop_id, day, sku_id, CAST(coalesce(sum(amount) FILTER (WHERE paid = 2), 0) AS DECIMAL(38,2)) AS amount,
+             count(DISTINCT buyer_id) FILTER (WHERE paid = 2) AS buyers FROM d WHERE sku_id IS NOT NULL GROUP BY ALL),
+j AS (SELECT p.*, coalesce(CAST(p.amount AS DOUBLE) / nullif(CAST(tot.t AS DOUBLE), 0), 0.0) AS share
+      FROM p JOIN tot USING (shop_id, day) WHERE p.amount > 0)
+SELECT shop_id, rank, day, sku_id, amount, buyers, share FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY shop_id ORDER BY amount DESC, day, sku_id) AS INTEGER) AS rank FROM j)
+WHERE rank <= 10
+""")
+
+REFUND_REASON_BOARD_SQL = _with_summaries(f"""
+, a AS (SELECT shop_id, tag, refund_day, refund_reason, sum(requests) AS requests, sum(successes) AS successes,
+               CAST(sum(refunded_amount) AS DECIMAL(38,2)) AS refunded_amount FROM rs WHERE refund_day {RANGE} GROUP BY ALL)
+SELECT shop_id, tag, refund_day, refund_reason, requests, successes, refunded_amount,
+       coalesce(CAST(requests AS DOUBLE) / nullif(sum(requests) OVER w, 0), 0.0) AS request_share,
+       coalesce(CAST(refunded_amount AS DOUBLE) / nullif(CAST(sum(refunded_amount) OVER w AS DOUBLE), 0), 0.0) AS amount_share
+FROM a WINDOW w AS (PARTITION BY shop_id, tag, refund_day)
+""")
+
+ACTIVE_BUYERS_SQL = f"""
+WITH o AS (SELECT shop_id, buyer_id, {utc_date('create_time')} AS day
+           FROM ({CHILD_ORDERS}) WHERE buyer_id IS NOT NULL AND {utc_date('create_time')} <= DATE '2026-03-20'),
+d AS (SELECT DISTINCT shop_id, buyer_id, day FROM o),
+r AS (SELECT *, row_number() OVER (PARTITION BY shop_id, buyer_id ORDER BY day DESC) AS rk,
+             min(day) OVER (PARTITION BY shop_id, buyer_id) AS first_day FROM d)
+SELECT a.shop_id, a.buyer_id, a.first_day, b.day AS last_day, a.day AS final_day
+FROM r a LEFT JOIN r b ON b.shop_id = a.shop_id AND b.buyer_id = a.buyer_id AND b.rk = 2
+WHERE a.rk = 1 AND a.day = DATE '2026-03-20'
+"""
+
 ORACLE_SQL = {
     "order_lines_v1": ORDER_LINES_V1_SQL,
     "shipment_lines_v1": SHIPMENT_LINES_V1_SQL,
@@ -719,4 +870,17 @@ ORACLE_SQL = {
     "sku_traffic": SKU_TRAFFIC_SQL,
     "traffic_report": TRAFFIC_REPORT_SQL,
     "sku_report": SKU_REPORT_SQL,
+    "overview": OVERVIEW_SQL,
+    "trade_summary": TRADE_SUMMARY_SQL,
+    "refund_share": REFUND_SHARE_SQL,
+    "income_mix": INCOME_MIX_SQL,
+    "new_vs_returning": NEW_VS_RETURNING_SQL,
+    "top_buyers": TOP_BUYERS_SQL,
+    "trade_board": TRADE_BOARD_SQL,
+    "wholesale_summary": WHOLESALE_SUMMARY_SQL,
+    "group_buy_board": GROUP_BUY_BOARD_SQL,
+    "purchases_by": PURCHASES_BY_SQL,
+    "top_products": TOP_PRODUCTS_SQL,
+    "refund_reason_board": REFUND_REASON_BOARD_SQL,
+    "active_buyers": ACTIVE_BUYERS_SQL,
 }

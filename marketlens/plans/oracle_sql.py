@@ -821,6 +821,172 @@ FROM r a LEFT JOIN r b ON b.shop_id = a.shop_id AND b.buyer_id = a.buyer_id AND
 WHERE a.rk = 1 AND a.day = DATE '2026-03-20'
 """
 
+
+def signed_half_up(num: str, den: str, places: int) -> str:
+    """Half-up (away from zero) rounding of a money ratio of any sign, 0 on a zero divisor."""
+    scale = 10**places
+    a, t = f"CAST(({num}) * 100 AS HUGEINT)", f"CAST(({den}) * 100 AS HUGEINT)"
+    return (
+        f"CASE WHEN coalesce({den}, 0) = 0 THEN 0.0 ELSE sign({a}) * sign({t}) * "
+        f"CAST((abs({a}) * {2 * scale} + abs({t})) // (2 * abs({t})) AS DOUBLE) / {scale} END"
+    )
+
+
+TOP_PRODUCTS_BY_PROFIT_SQL = f"""
+WITH v1 AS ({V1_WIDE_SQL}),
+agg AS (
+  SELECT shop_id, item_name, sum(profit) AS profit, count(DISTINCT buyer_id) AS buyers
+  FROM v1 WHERE settled AND po_type IS NULL AND order_day {WINDOW} GROUP BY shop_id, item_name),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY shop_id ORDER BY profit DESC, item_name ASC NULLS LAST) AS rnk,
+         sum(profit) OVER (PARTITION BY shop_id) AS total
+  FROM agg)
+SELECT shop_id, CAST(rnk AS INTEGER) AS rank, item_name, CAST(profit AS DECIMAL(38,2)) AS profit, buyers,
+       {signed_half_up('profit', 'total', 4)} AS share
+FROM ranked WHERE rnk <= 10
+"""
+
+DEAL_REPORT_SQL = f"""
+WITH v AS (SELECT * FROM ({V1_WIDE_SQL}) WHERE po_type IS NULL AND order_day {WINDOW}),
+sl AS ({SHIPMENT_LINES_V1_SQL}),
+tc AS (SELECT shop_id, 'TC' AS channel, buyer_id, settled, CAST(num AS DECIMAL(38,8)) AS qty, list_amount AS amount,
+              profit AS income FROM v WHERE channel = 'TC'),
+tb AS (SELECT sl.shop_id, 'TB' AS channel, v.buyer_id, v.settled, CAST(sl.real_outbound_num AS DECIMAL(38,8)) AS qty,
+              CAST(round(sl.real_outbound_num * sl.price, 2) AS DECIMAL(18,2)) AS amount,
+              CAST(round(v.cost_price * sl.real_outbound_num, 2) AS DECIMAL(18,2)) AS income
+       FROM sl JOIN v ON sl.order_detail_id = v.line_id WHERE NOT sl.is_return AND sl.ship_day {WINDOW}),
+u AS (SELECT * FROM tc UNION ALL SELECT * FROM tb),
+t AS (SELECT *, channel AS tag FROM u UNION ALL SELECT *, 'all' FROM u),
+a AS (SELECT shop_id, tag, CAST(coalesce(sum(amount) FILTER (WHERE settled), 0) AS DECIMAL(38,2)) AS settled_amount,
+             count(*) FILTER (WHERE settled) AS settled_lines,
+             CAST(coalesce(sum(qty) FILTER (WHERE settled), 0) AS DECIMAL(38,8)) AS settled_qty,
+             count(DISTINCT buyer_id) FILTER (WHERE settled) AS settled_buyers,
+             CAST(coalesce(sum(amount), 0) AS DECIMAL(38,2)) AS ordered_amount, count(*) AS ordered_lines,
+             count(DISTINCT buyer_id) AS ordered_buyers, CAST(coalesce(sum(income), 0) AS DECIMAL(38,2)) AS income
+      FROM t GROUP BY ALL),
+k AS (SELECT DISTINCT shop_id, unnest(['TC', 'TB', 'all']) AS tag FROM u)
+SELECT k.shop_id, k.tag AS channel, CAST(coalesce(settled_amount, 0) AS DECIMAL(38,2)) AS settled_amount,
+       coalesce(settled_lines, 0) AS settled_lines, CAST(coalesce(settled_qty, 0) AS DECIMAL(38,8)) AS settled_qty,
+       coalesce(settled_buyers, 0) AS settled_buyers, CAST(coalesce(ordered_amount, 0) AS DECIMAL(38,2)) AS ordered_amount,
+       coalesce(ordered_lines, 0) AS ordered_lines, coalesce(ordered_buyers, 0) AS ordered_buyers,
+       CAST(coalesce(income, 0) AS DECIMAL(38,2)) AS income
+FROM k LEFT JOIN a ON a.shop_id IS NOT DISTINCT FROM k.shop_id AND a.tag = k.tag
+"""
+
+REFUND_SKUS_SQL = f"""
+WITH r AS (SELECT * FROM ({REFUND_FACT_SQL}) WHERE refund_day {WINDOW}),
+rt AS (SELECT *, CASE WHEN channel = 'TC' THEN 'TC' ELSE 'TB' END AS tag FROM r UNION ALL SELECT *, 'all' FROM r),
+ra AS (SELECT shop_id, tag, sku_id, count(DISTINCT refund_id) AS requests,
+              count(DISTINCT refund_id) FILTER (WHERE refund_status = 6) AS successes,
+              CAST(coalesce(sum(refund_amount) FILTER (WHERE refund_status = 6), 0) AS DECIMAL(38,2)) AS refunded_amount,
+              count(DISTINCT refund_reason) AS reasons FROM rt GROUP BY ALL),
+v AS (SELECT * FROM ({V1_WIDE_SQL}) WHERE po_type IS NULL AND paid = 2 AND order_day {WINDOW}),
+vt AS (SELECT shop_id, channel AS tag, sku_id, list_amount FROM v UNION ALL SELECT shop_id, 'all', sku_id, list_amount FROM v),
+pa AS (SELECT shop_id, tag, sku_id, sum(list_amount) AS paid_amount, count(*) AS paid_lines FROM vt GROUP BY ALL)
+SELECT ra.shop_id, ra.tag, ra.sku_id, requests, successes, refunded_amount,
+       CAST(coalesce(paid_amount, 0) AS DECIMAL(38,2)) AS paid_amount, coalesce(paid_lines, 0) AS paid_lines,
+       CASE WHEN coalesce(paid_lines, 0) = 0 THEN 0.0
+            ELSE CAST((CAST(successes AS HUGEINT) * 20000 + paid_lines) // (2 * paid_lines) AS DOUBLE) / 10000 END AS refund_rate,
+       CASE WHEN requests = 0 THEN 0.0
+            ELSE CAST((CAST(reasons AS HUGEINT) * 20000 + requests) // (2 * requests) AS DOUBLE) / 10000 END AS reason_spread
+FROM ra LEFT JOIN pa ON pa.shop_id = ra.shop_id AND pa.tag = ra.tag AND pa.sku_id IS NOT DISTINCT FROM ra.sku_id
+"""
+
+TRADE_FUNNEL_SQL = _with_summaries(f"""
+, d AS (SELECT shop_id, day, count(DISTINCT buyer_id) AS ordering_buyers, sum(lines) AS order_rows,
+               sum(amount) AS amount, count(DISTINCT buyer_id) FILTER (WHERE is_settled) AS settled_buyers,
+               coalesce(sum(lines) FILTER (WHERE is_settled), 0) AS settled_lines, sum(paid_amount) AS paid_amount
+        FROM ds WHERE tag = 'ALL' AND day {RANGE} GROUP BY ALL),
+v AS (SELECT shop_id, day, count(DISTINCT {VISITOR}) AS visitors FROM vs WHERE day {RANGE} GROUP BY ALL)
+SELECT coalesce(d.shop_id, v.shop_id) AS shop_id, coalesce(d.day, v.day) AS day, coalesce(visitors, 0) AS visitors,
+       coalesce(ordering_buyers, 0) AS ordering_buyers, coalesce(order_rows, 0) AS order_rows,
+       CAST(coalesce(amount, 0) AS DECIMAL(38,2)) AS amount, coalesce(settled_buyers, 0) AS settled_buyers,
+       coalesce(settled_lines, 0) AS settled_lines, CAST(coalesce(paid_amount, 0) AS DECIMAL(38,2)) AS paid_amount,
+       coalesce(CAST(paid_amount AS DOUBLE) / nullif(ordering_buyers, 0), 0.0) AS paid_per_buyer
+FROM d FULL JOIN v ON d.shop_id = v.shop_id AND d.day = v.day
+""")
+
+RETAIL_SUMMARY_SQL = _with_summaries(f"""
+, d AS (SELECT shop_id, sum(amount) AS amount, sum(income) AS income, sum(lines) AS lines, count(DISTINCT buyer_id) AS buyers,
+               count(DISTINCT buyer_id) FILTER (WHERE is_settled) AS settled_buyers
+        FROM ds WHERE tag = 'TC' AND day {RANGE} GROUP BY shop_id),
+r AS (SELECT shop_id, sum(refunded_amount) AS refunded_amount, sum(successes) AS refunds FROM rs
+      WHERE tag = 'TC' AND refund_day {RANGE} GROUP BY shop_id),
+v AS (SELECT shop_id, sum(pv) AS h5_pv, count(DISTINCT {VISITOR}) AS h5_uv FROM vs WHERE source = 'H5' AND day {RANGE} GROUP BY shop_id),
+k AS (SELECT shop_id FROM d UNION SELECT shop_id FROM r UNION SELECT shop_id FROM v)
+SELECT k.shop_id, CAST(coalesce(amount, 0) AS DECIMAL(38,2)) AS amount, CAST(coalesce(income, 0) AS DECIMAL(38,2)) AS income,
+       coalesce(lines, 0) AS lines, coalesce(buyers, 0) AS buyers, coalesce(settled_buyers, 0) AS settled_buyers,
+       CAST(coalesce(refunded_amount, 0) AS DECIMAL(38,2)) AS refunded_amount, coalesce(refunds, 0) AS refunds,
+       coalesce(h5_pv, 0) AS h5_pv, coalesce(h5_uv, 0) AS h5_uv,
+       coalesce(CAST(settled_buyers AS DOUBLE) / nullif(h5_uv, 0), 0.0) AS settled_per_uv
+FROM k LEFT JOIN d USING (shop_id) LEFT JOIN r USING (shop_id) LEFT JOIN v USING (shop_id)
+""")
+
+SKU_DETAIL_SQL = _with_summaries(f"""
+, s AS (SELECT shop_id, sku_id, sum(settled_qty) AS settled_qty, sum(paid_amount) AS paid_amount, sum(lines) AS lines
+        FROM ss WHERE tag = 'ALL' AND sku_id IS NOT NULL AND day {RANGE} GROUP BY ALL),
+b AS (SELECT shop_id, sku_id, count(DISTINCT buyer_id) AS settled_buyers FROM ds
+      WHERE tag = 'ALL' AND is_settled AND day {RANGE} GROUP BY ALL),
+v AS (SELECT shop_id, sku_id, sum(pv) AS pv, count(DISTINCT {VISITOR}) AS uv FROM vs
+      WHERE sku_id IS NOT NULL AND day {RANGE} GROUP BY ALL)
+SELECT s.shop_id, s.sku_id, coalesce(v.pv, 0) AS pv, coalesce(v.uv, 0) AS uv, CAST(s.settled_qty AS DECIMAL(38,8)) AS settled_qty,
+       coalesce(b.settled_buyers, 0) AS settled_buyers, CAST(s.paid_amount AS DECIMAL(38,2)) AS paid_amount, s.lines,
+       coalesce(CAST(coalesce(b.settled_buyers, 0) AS DOUBLE) / nullif(coalesce(v.uv, 0), 0), 0.0) AS buyers_per_uv
+FROM s LEFT JOIN b USING (shop_id, sku_id) LEFT JOIN v USING (shop_id, sku_id)
+""")
+
+SKU_SALES_TREND_SQL = _with_summaries(f"""
+, s AS (SELECT shop_id, sku_id, day, sum(paid_amount) AS paid_amount FROM ss
+        WHERE tag = 'ALL' AND sku_id IS NOT NULL AND day {RANGE} GROUP BY ALL),
+v AS (SELECT shop_id, sku_id, day, count(DISTINCT {VISITOR}) AS uv FROM vs WHERE sku_id IS NOT NULL AND day {RANGE} GROUP BY ALL),
+b AS (SELECT shop_id, sku_id, day, count(DISTINCT buyer_id) AS settled_buyers FROM ds
+      WHERE tag = 'ALL' AND is_settled AND sku_id IS NOT NULL AND day {RANGE} GROUP BY ALL),
+k AS (SELECT shop_id, sku_id, day FROM s UNION SELECT shop_id, sku_id, day FROM v)
+SELECT k.shop_id, k.sku_id, k.day, CAST(coalesce(paid_amount, 0) AS DECIMAL(38,2)) AS paid_amount, coalesce(uv, 0) AS uv,
+       coalesce(settled_buyers, 0) AS settled_buyers,
+       coalesce(CAST(coalesce(settled_buyers, 0) AS DOUBLE) / nullif(coalesce(uv, 0), 0), 0.0) AS buyers_per_uv
+FROM k LEFT JOIN s USING (shop_id, sku_id, day) LEFT JOIN v USING (shop_id, sku_id, day) LEFT JOIN b USING (shop_id, sku_id, day)
+""")
+
+PRODUCT_SALES_REFUNDS_SQL = _with_summaries(f"""
+, s AS (SELECT shop_id, sku_id, sum(settled_qty) AS settled_qty, sum(paid_amount) AS paid_amount FROM ss
+        WHERE tag = 'ALL' AND day {RANGE} GROUP BY ALL),
+r AS (SELECT shop_id, sku_id, sum(refunded_amount) AS refunded_amount FROM rs WHERE tag = 'ALL' AND refund_day {RANGE} GROUP BY ALL)
+SELECT coalesce(s.shop_id, r.shop_id) AS shop_id, coalesce(s.sku_id, r.sku_id) AS sku_id,
+       CAST(coalesce(settled_qty, 0) AS DECIMAL(38,8)) AS settled_qty, CAST(coalesce(paid_amount, 0) AS DECIMAL(38,2)) AS paid_amount,
+       CAST(coalesce(refunded_amount, 0) AS DECIMAL(38,2)) AS refunded_amount
+FROM s FULL JOIN r ON s.shop_id = r.shop_id AND s.sku_id IS NOT DISTINCT FROM r.sku_id
+""")
+
+REFUND_SKU_BOARD_SQL = _with_summaries(f"""
+, r AS (SELECT shop_id, tag, refund_day, sku_id, sum(requests) AS requests, sum(successes) AS successes,
+               sum(refunded_amount) AS refunded_amount, count(DISTINCT refund_reason) FILTER (WHERE successes > 0) AS reasons
+        FROM rs WHERE refund_day {RANGE} GROUP BY ALL),
+s AS (SELECT shop_id, tag, day, sku_id, sum(amount) AS ordered_amount FROM ss WHERE day {RANGE} GROUP BY ALL)
+SELECT r.shop_id, r.tag, r.refund_day, r.sku_id, requests, successes, CAST(refunded_amount AS DECIMAL(38,2)) AS refunded_amount,
+       CAST(coalesce(ordered_amount, 0) AS DECIMAL(38,2)) AS ordered_amount,
+       coalesce(CAST(refunded_amount AS DOUBLE) / nullif(CAST(coalesce(ordered_amount, 0) AS DOUBLE), 0), 0.0) AS refund_rate,
+       coalesce(CAST(reasons AS DOUBLE) / nullif(successes, 0), 0.0) AS reasons_per_success
+FROM r LEFT JOIN s ON s.shop_id IS NOT DISTINCT FROM r.shop_id AND s.tag = r.tag AND s.day = r.refund_day
+                   AND s.sku_id IS NOT DISTINCT FROM r.sku_id
+""")
+
+TRAFFIC_TREND_SQL = _with_summaries(f"""
+, c AS (SELECT * FROM ({CLICK_FACT_SQL}) WHERE day {RANGE}),
+pv AS (SELECT shop_id, day, visitor, count(*) AS views,
+              coalesce(CAST(epoch_us(max(time_in)) - epoch_us(min(time_in)) AS DOUBLE) / 1e6, 0.0) AS dwell,
+              coalesce(max(time_in) FILTER (WHERE page_type = 'goods') = max(time_in), false) AS ex
+       FROM c GROUP BY ALL),
+a AS (SELECT shop_id, day, sum(views) AS pv, count(*) AS uv, sum(dwell) AS dw, sum(CASE WHEN ex THEN 1 ELSE 0 END) AS exits
+      FROM pv GROUP BY ALL),
+u AS (SELECT shop_id, day, count(DISTINCT user_id) AS users FROM c WHERE NOT (user_id IS NULL OR trim(user_id) = '') GROUP BY ALL),
+b AS (SELECT shop_id, day, count(DISTINCT buyer_id) AS sb FROM ds WHERE tag = 'ALL' AND is_settled AND day {RANGE} GROUP BY ALL)
+SELECT a.shop_id, a.day, a.pv, a.uv, coalesce(u.users, 0) AS users, a.dw / a.uv AS dwell_per_uv,
+       CAST(a.pv AS DOUBLE) / a.uv AS pv_per_uv, CAST(a.exits AS DOUBLE) / a.uv AS exits_per_uv,
+       coalesce(b.sb, 0) AS settled_buyers, CAST(coalesce(b.sb, 0) AS DOUBLE) / a.uv AS conversion
+FROM a LEFT JOIN u USING (shop_id, day) LEFT JOIN b USING (shop_id, day)
+""")
+
 ORACLE_SQL = {
     "order_lines_v1": ORDER_LINES_V1_SQL,
     "shipment_lines_v1": SHIPMENT_LINES_V1_SQL,
@@ -883,4 +1049,14 @@ ORACLE_SQL = {
     "top_products": TOP_PRODUCTS_SQL,
     "refund_reason_board": REFUND_REASON_BOARD_SQL,
     "active_buyers": ACTIVE_BUYERS_SQL,
+    "top_products_by_profit": TOP_PRODUCTS_BY_PROFIT_SQL,
+    "deal_report": DEAL_REPORT_SQL,
+    "refund_skus": REFUND_SKUS_SQL,
+    "trade_funnel": TRADE_FUNNEL_SQL,
+    "retail_summary": RETAIL_SUMMARY_SQL,
+    "sku_detail": SKU_DETAIL_SQL,
+    "sku_sales_trend": SKU_SALES_TREND_SQL,
+    "product_sales_refunds": PRODUCT_SALES_REFUNDS_SQL,
+    "refund_sku_board": REFUND_SKU_BOARD_SQL,
+    "traffic_trend": TRAFFIC_TREND_SQL,
 }

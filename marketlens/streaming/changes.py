@@ -34,10 +34,13 @@ def normalize_changes(entries: DataFrame, dedup_delay: str | None = None) -> Dat
     rows = entries.where(F.col("entry_type") == "ROWDATA").withColumn(
         "execute_time", F.timestamp_millis(F.col("execute_time"))
     )
+    # A replay repeats the whole entry, table name included; keying on it too
+    # lets a feed's table filter reach the scan below the deduplication.
+    keys = ["log_file", "log_offset", "table_name"]
     if dedup_delay:
-        rows = rows.withWatermark("execute_time", dedup_delay).dropDuplicatesWithinWatermark(["log_file", "log_offset"])
+        rows = rows.withWatermark("execute_time", dedup_delay).dropDuplicatesWithinWatermark(keys)
     else:
-        rows = rows.dropDuplicates(["log_file", "log_offset"])
+        rows = rows.dropDuplicates(keys)
     exploded = rows.select(
         "log_file", "log_offset", "execute_time", "schema_name", "table_name",
         F.lower(F.col("event_type")).alias("event_type"),

@@ -987,6 +987,187 @@ SELECT a.shop_id, a.day, a.pv, a.uv, coalesce(u.users, 0) AS users, a.dw / a.uv
 FROM a LEFT JOIN u USING (shop_id, day) LEFT JOIN b USING (shop_id, day)
 """)
 
+
+NORMALIZE_CHANGES_SQL = """
+WITH e AS (SELECT DISTINCT ON (log_file, log_offset, table_name) * FROM binlog_entries WHERE entry_type = 'ROWDATA'),
+x AS (SELECT *, unnest(range(len(rows))) AS i FROM e)
+SELECT log_file, log_offset, CAST(i AS INTEGER) AS row_index, epoch_ms(execute_time) AS execute_time, schema_name,
+       table_name, lower(event_type) AS event_type,
+       CASE WHEN lower(event_type) = 'delete' THEN rows[i + 1].before ELSE rows[i + 1].after END AS columns
+FROM x
+"""
+
+
+def _num0(k: str, typ: str) -> str:
+    v = f"columns['{k}']"
+    return f"coalesce(TRY_CAST(CASE WHEN {v} IS NULL OR trim({v}) = '' THEN '0' ELSE trim({v}) END AS {typ}), 0) AS {k}"
+
+
+def _ts(k: str) -> str:
+    v = f"columns['{k}']"
+    return f"CASE WHEN {v} IS NULL OR trim({v}) = '' THEN NULL ELSE try_strptime(trim({v}), '%Y-%m-%d %H:%M:%S') END AS {k}"
+
+
+_M = "DECIMAL(18,2)"
+
+ORDER_EVENTS_SQL = f"""
+SELECT log_file, log_offset, row_index, event_type, execute_time,
+       {_num0('order_id', 'BIGINT')}, {_num0('parent_order_id', 'BIGINT')}, {_num0('order_type', 'INTEGER')},
+       {_num0('status', 'INTEGER')}, {_num0('paid', 'INTEGER')}, {_num0('refund', 'INTEGER')}, {_num0('shop_id', 'BIGINT')},
+       {_num0('buyer_id', 'BIGINT')}, {_num0('group_leader_shop_id', 'BIGINT')}, {_num0('total_money', _M)},
+       {_num0('freight_money', _M)}, {_num0('discount_money', _M)}, {_num0('group_purchase_commission', _M)},
+       {_ts('payment_time')}, {_ts('create_time')}, {_ts('modify_time')}
+FROM ({NORMALIZE_CHANGES_SQL})
+WHERE table_name = 'orders' AND TRY_CAST(trim(columns['parent_order_id']) AS BIGINT) <> 0
+  AND NOT (columns['create_time'] IS NULL OR trim(columns['create_time']) = '')
+"""
+
+ORDER_CHANGE_STREAM_SQL = f"""
+SELECT log_file, log_offset, row_index, event_type, order_id, parent_order_id, order_type, status, paid, refund, shop_id,
+       buyer_id, group_leader_shop_id, total_money, freight_money, discount_money, group_purchase_commission, payment_time,
+       create_time, modify_time, CAST(create_time AS DATE) AS day, CAST(hour(create_time) AS INTEGER) AS hour
+FROM ({ORDER_EVENTS_SQL})
+"""
+
+REFUND_EVENTS_SQL = f"""
+SELECT log_file, log_offset, row_index, event_type, {_num0('id', 'BIGINT')}, {_num0('order_id', 'BIGINT')},
+       {_num0('shop_id', 'BIGINT')}, {_num0('buyer_id', 'BIGINT')}, {_num0('type', 'INTEGER')},
+       {_num0('refund_status', 'INTEGER')}, columns['refund_reason'] AS refund_reason, {_num0('refund_total_money', _M)},
+       {_ts('create_time')}, {_ts('modify_time')}
+FROM ({NORMALIZE_CHANGES_SQL})
+WHERE table_name = 'refund_apply' AND NOT (columns['create_time'] IS NULL OR trim(columns['create_time']) = '')
+"""
+
+REFUND_CHANGE_STREAM_SQL = f"""
+SELECT *, CAST(create_time AS DATE) AS day, CAST(hour(create_time) AS INTEGER) AS hour FROM ({REFUND_EVENTS_SQL})
+"""
+
+REFUND_LINE_EVENTS_SQL = f"""
+SELECT log_file, log_offset, row_index, event_type, {_num0('id', 'BIGINT')}, {_num0('refund_id', 'BIGINT')},
+       {_num0('order_id', 'BIGINT')}, {_num0('item_id', 'BIGINT')}, {_num0('sku_id', 'BIGINT')},
+       {_num0('refund_num', _M)}, {_num0('refund_price', _M)}, {_ts('create_time')}
+FROM ({NORMALIZE_CHANGES_SQL})
+WHERE table_name = 'refund_detail' AND NOT (columns['create_time'] IS NULL OR trim(columns['create_time']) = '')
+"""
+
+REFUND_LINE_CHANGE_STREAM_SQL = f"""
+SELECT *, CAST(create_time AS DATE) AS day, CAST(hour(create_time) AS INTEGER) AS hour FROM ({REFUND_LINE_EVENTS_SQL})
+"""
+
+ORDER_LINE_EVENTS_SQL = f"""
+WITH l AS (
+  SELECT log_file, log_offset, row_index, event_type, {_num0('id', 'BIGINT')}, {_num0('order_id', 'BIGINT')},
+         {_num0('item_id', 'BIGINT')}, {_num0('sku_id', 'BIGINT')}, {_num0('num', _M)}, {_num0('payment_price', _M)},
+         {_num0('cost_price', _M)}, {_ts('create_time')}
+  FROM ({NORMALIZE_CHANGES_SQL}) WHERE table_name = 'order_detail'),
+i AS ({CURRENT_ITEMS})
+SELECT l.log_file, l.log_offset, l.row_index, l.event_type, l.id, l.order_id, l.item_id, l.sku_id, l.num, l.payment_price,
+       l.cost_price, coalesce(i.shop_id, 0) AS shop_id, l.create_time, CAST(l.create_time AS DATE) AS day,
+       CAST(hour(l.create_time) AS INTEGER) AS hour
+FROM l LEFT JOIN i ON i.item_id = l.item_id
+"""
+
+SHIPMENT_CHANGE_JOIN_SQL = f"""
+WITH n AS ({NORMALIZE_CHANGES_SQL}),
+h AS (SELECT execute_time AS ht, {_num0('id', 'BIGINT')}, {_num0('order_id', 'BIGINT')}, {_num0('shop_id', 'BIGINT')},
+             {_num0('buyer_shop_id', 'BIGINT')}
+      FROM n WHERE table_name = 'outbound_bill' AND event_type = 'insert'),
+l AS (SELECT execute_time AS lt, {_num0('id', 'BIGINT')}, {_num0('outbound_bill_id', 'BIGINT')}, {_num0('order_detail_id', 'BIGINT')},
+             {_num0('sku_id', 'BIGINT')}, {_num0('order_num', _M)}, {_num0('price', _M)}, {_num0('real_outbound_num', _M)},
+             {_ts('create_time')}
+      FROM n WHERE table_name = 'outbound_bill_detail' AND event_type = 'insert')
+SELECT h.id AS bill_id, l.id AS line_id, h.order_id, l.order_detail_id, h.shop_id, h.buyer_shop_id, l.sku_id, l.order_num,
+       l.price, l.real_outbound_num, l.create_time, CAST(l.create_time AS DATE) AS day, CAST(hour(l.create_time) AS INTEGER) AS hour
+FROM h JOIN l ON l.outbound_bill_id = h.id AND l.lt BETWEEN h.ht - INTERVAL 10 SECOND AND h.ht + INTERVAL 10 SECOND
+"""
+
+
+def latest_live(events_sql: str, key: str) -> str:
+    return f"""SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY {key}
+               ORDER BY log_file DESC, log_offset DESC, row_index DESC) AS rn FROM ({events_sql}))
+               WHERE rn = 1 AND event_type <> 'delete'"""
+
+
+LIVE_ORDERS_SQL = latest_live(ORDER_CHANGE_STREAM_SQL, "order_id")
+
+LIVE_ORDERS_CURRENT_SQL = f"""
+SELECT order_id, shop_id, buyer_id, order_type, status, paid, total_money, discount_money, freight_money,
+       group_leader_shop_id, create_time, day, hour
+FROM ({LIVE_ORDERS_SQL})
+"""
+
+LIVE_DAY = "DATE '2026-03-14'"
+
+LIVE_SALES_SQL = f"""
+WITH o AS (SELECT * FROM ({LIVE_ORDERS_SQL}) WHERE day = {LIVE_DAY} AND paid = 2),
+t AS (SELECT *, 'all' AS order_group FROM o
+      UNION ALL SELECT *, CASE WHEN order_type = 1 THEN 'retail' WHEN order_type = 11 THEN 'group_buy' ELSE 'other' END FROM o)
+SELECT shop_id, order_group, count(DISTINCT buyer_id) FILTER (WHERE buyer_id <> 0) AS paying_buyers,
+       count(DISTINCT order_id) AS paid_orders, CAST(sum(total_money - discount_money) AS DECIMAL(38,2)) AS net_amount
+FROM t GROUP BY ALL
+"""
+
+LIVE_LINES_SQL = latest_live(ORDER_LINE_EVENTS_SQL, "id")
+LIVE_REFUNDS_SQL = latest_live(REFUND_CHANGE_STREAM_SQL, "id")
+LIVE_REFUND_LINES_SQL = latest_live(REFUND_LINE_CHANGE_STREAM_SQL, "id")
+
+LIVE_ORDER_TOTALS_SQL = f"""
+WITH l AS (SELECT * FROM ({LIVE_LINES_SQL}) WHERE day = {LIVE_DAY}),
+o AS ({LIVE_ORDERS_SQL}),
+po AS (SELECT o.shop_id, o.order_id, any_value(o.buyer_id) AS buyer_id, any_value(o.freight_money) AS freight,
+              sum(l.num) AS qty, sum(l.num * l.payment_price) AS amount, sum((l.payment_price - l.cost_price) * l.num) AS income
+       FROM l JOIN o ON o.order_id = l.order_id GROUP BY o.shop_id, o.order_id)
+SELECT shop_id, CAST(sum(qty) AS DECIMAL(38,2)) AS qty, CAST(sum(amount + coalesce(freight, 0)) AS DECIMAL(38,2)) AS amount,
+       CAST(sum(income) AS DECIMAL(38,2)) AS income, count(DISTINCT buyer_id) FILTER (WHERE buyer_id <> 0) AS buyers
+FROM po GROUP BY shop_id
+"""
+
+LIVE_UNREFUNDED_SALES_SQL = f"""
+WITH o AS (SELECT * FROM ({LIVE_ORDERS_SQL}) WHERE day = {LIVE_DAY} AND paid = 2
+           AND order_id NOT IN (SELECT order_id FROM ({LIVE_REFUNDS_SQL}) WHERE refund_status = 6)),
+t AS (SELECT 'seller' AS role, shop_id AS sid, * FROM o
+      UNION ALL SELECT 'leader', group_leader_shop_id, * FROM o WHERE order_type = 11 AND group_leader_shop_id <> 0)
+SELECT role, sid AS shop_id, count(DISTINCT buyer_id) FILTER (WHERE buyer_id <> 0) AS buyers, count(DISTINCT order_id) AS orders,
+       CAST(sum(total_money - discount_money + freight_money) AS DECIMAL(38,2)) AS amount
+FROM t GROUP BY ALL
+"""
+
+LIVE_NET_REVENUE_SQL = f"""
+WITH o AS (SELECT * FROM ({LIVE_ORDERS_SQL}) WHERE day = {LIVE_DAY} AND paid = 2),
+rl AS (SELECT l.order_id, sum(l.refund_num * l.refund_price) AS refunded
+       FROM ({LIVE_REFUND_LINES_SQL}) l JOIN ({LIVE_REFUNDS_SQL}) r ON r.id = l.refund_id
+       WHERE r.refund_status = 6 GROUP BY l.order_id)
+SELECT o.shop_id, CAST(sum(total_money - discount_money + freight_money - coalesce(refunded, 0)) AS DECIMAL(38,2)) AS revenue,
+       count(DISTINCT o.order_id) FILTER (WHERE refunded IS NULL) AS orders,
+       count(DISTINCT buyer_id) FILTER (WHERE refunded IS NULL AND buyer_id <> 0) AS buyers
+FROM o LEFT JOIN rl ON rl.order_id = o.order_id GROUP BY o.shop_id
+"""
+
+LIVE_TOP_PAID_SQL = f"""
+WITH o AS (SELECT order_id, shop_id FROM ({LIVE_ORDERS_SQL}) WHERE day = {LIVE_DAY} AND paid = 2),
+a AS (SELECT o.shop_id, l.item_id, CAST(sum(l.num * l.payment_price) AS DECIMAL(38,2)) AS amount,
+             CAST(sum(l.num) AS DECIMAL(38,2)) AS qty
+      FROM ({LIVE_LINES_SQL}) l JOIN o ON o.order_id = l.order_id GROUP BY ALL)
+SELECT shop_id, rank, item_id, amount, qty FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY shop_id ORDER BY amount DESC, item_id) AS INTEGER) AS rank FROM a)
+WHERE rank <= 5
+"""
+
+LIVE_INCOME_MIX_SQL = f"""
+WITH o AS (SELECT order_id, shop_id, order_type, paid FROM ({LIVE_ORDERS_SQL}) WHERE day = {LIVE_DAY}),
+sh AS (SELECT DISTINCT order_id FROM ({SHIPMENT_CHANGE_JOIN_SQL})),
+j AS (SELECT o.shop_id, l.*, o.order_type, o.paid, sh.order_id IS NOT NULL AS shipped
+      FROM ({LIVE_LINES_SQL}) l JOIN o ON o.order_id = l.order_id LEFT JOIN sh ON sh.order_id = l.order_id),
+r AS (SELECT shop_id, paid = 2 AND order_type = 1 AS retail, order_type <> 1 AND shipped AS wholesale, * EXCLUDE (shop_id) FROM j),
+a AS (SELECT shop_id, CAST(coalesce(sum((payment_price - cost_price) * num) FILTER (WHERE retail), 0) AS DECIMAL(38,2)) AS ri,
+             CAST(coalesce(sum(cost_price * num) FILTER (WHERE wholesale), 0) AS DECIMAL(38,2)) AS wi
+      FROM r WHERE retail OR wholesale GROUP BY shop_id)
+SELECT shop_id, ri AS retail_income, wi AS wholesale_income,
+       coalesce(CAST(ri AS DOUBLE) / nullif(CAST(ri + wi AS DOUBLE), 0), 0.0) AS retail_share,
+       coalesce(CAST(wi AS DOUBLE) / nullif(CAST(ri + wi AS DOUBLE), 0), 0.0) AS wholesale_share
+FROM a
+"""
+
 ORACLE_SQL = {
     "order_lines_v1": ORDER_LINES_V1_SQL,
     "shipment_lines_v1": SHIPMENT_LINES_V1_SQL,
@@ -1059,4 +1240,17 @@ ORACLE_SQL = {
     "product_sales_refunds": PRODUCT_SALES_REFUNDS_SQL,
     "refund_sku_board": REFUND_SKU_BOARD_SQL,
     "traffic_trend": TRAFFIC_TREND_SQL,
+    "normalize_changes": NORMALIZE_CHANGES_SQL,
+    "order_change_stream": ORDER_CHANGE_STREAM_SQL,
+    "refund_change_stream": REFUND_CHANGE_STREAM_SQL,
+    "refund_line_change_stream": REFUND_LINE_CHANGE_STREAM_SQL,
+    "order_line_change_stream": ORDER_LINE_EVENTS_SQL,
+    "shipment_change_join": SHIPMENT_CHANGE_JOIN_SQL,
+    "live_orders_current": LIVE_ORDERS_CURRENT_SQL,
+    "live_sales": LIVE_SALES_SQL,
+    "live_order_totals": LIVE_ORDER_TOTALS_SQL,
+    "live_unrefunded_sales": LIVE_UNREFUNDED_SALES_SQL,
+    "live_net_revenue": LIVE_NET_REVENUE_SQL,
+    "live_top_paid": LIVE_TOP_PAID_SQL,
+    "live_income_mix": LIVE_INCOME_MIX_SQL,
 }

@@ -1168,6 +1168,147 @@ SELECT shop_id, ri AS retail_income, wi AS wholesale_income,
 FROM a
 """
 
+
+def history_sql(table: str, key: str, cols: list[str], modified: str | None = "modify_time") -> str:
+    """Versions per key and change day with inclusive validity dates."""
+    ct = f"coalesce({modified}, create_time)" if modified else "create_time"
+    day = utc_date(ct)
+    out = ", ".join(cols)
+    return f"""
+WITH w AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT *, {day} AS valid_from,
+         row_number() OVER (PARTITION BY {key}, {day} ORDER BY {ct} DESC, dt DESC) AS rn FROM {table}) WHERE rn = 1)
+SELECT {key}, {out}, valid_from,
+       coalesce(CAST(lead(valid_from) OVER (PARTITION BY {key} ORDER BY valid_from) - INTERVAL 1 DAY AS DATE),
+                DATE '9999-12-31') AS valid_to
+FROM w
+"""
+
+
+ORDER_LINE_HISTORY_SQL = history_sql("trade_order_lines", "id", ["order_id", "sku_id", "num", "payment_price"])
+REFUND_HISTORY_SQL = history_sql(
+    "refund_requests", "id", ["order_id", "shop_id", "refund_status", "refund_reason", "refund_total_money"]
+)
+REFUND_LINE_HISTORY_SQL = history_sql(
+    "refund_request_lines", "id", ["refund_id", "sku_id", "refund_num", "refund_price", "refund_money"]
+)
+SHIPMENT_HISTORY_SQL = history_sql(
+    "outbound_bills", "id", ["order_id", "shop_id", "type", "status", "buyer_shop_id", "warehouse_code"]
+)
+SHIPMENT_LINE_HISTORY_SQL = history_sql(
+    "outbound_bill_lines", "id",
+    ["outbound_bill_id", "order_detail_id", "sku_id", "order_num", "price", "real_outbound_num"], modified=None,
+)
+ITEM_HISTORY_SQL = history_sql("goods_items", "item_id", ["shop_id", "cid", "item_name", "status"], modified="update_time")
+
+CLICK_STREAM_SQL = f"""
+WITH p AS (
+  SELECT trim(pl) AS payload FROM (SELECT split_part(line, 'track:', 2) AS pl
+                                   FROM (SELECT DISTINCT line FROM click_log WHERE contains(line, 'track:')))
+  WHERE contains(pl, 'event') AND contains(pl, 'userId')),
+j AS (SELECT json_extract_string(payload, '$.timeIn') AS timeIn, json_extract_string(payload, '$.shopId') AS shopId,
+             json_extract_string(payload, '$.ip') AS ip, json_extract_string(payload, '$.loginToken') AS loginToken,
+             json_extract_string(payload, '$.skuId') AS skuId, json_extract_string(payload, '$.itemId') AS itemId,
+             json_extract_string(payload, '$.event') AS event, json_extract_string(payload, '$.userId') AS userId
+      FROM p WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'),
+i AS ({CURRENT_ITEMS}),
+k AS (SELECT j.*, {IP_NUMBER_SQL.format(ip='j.ip')} AS ipn,
+             epoch_ms(CAST(floor(TRY_CAST(timeIn AS BIGINT) / 1000) AS BIGINT) * 1000) AS time_in, i.item_name AS iname
+      FROM j LEFT JOIN i ON CAST(i.item_id AS VARCHAR) = j.itemId AND NOT contains(j.event, '_home'))
+SELECT time_in, CAST(time_in AS DATE) AS day, CAST(hour(time_in) AS INTEGER) AS hour, shopId AS shop_id,
+       coalesce(loginToken, '') AS login_token, k.ip, userId AS user_id, event,
+       CASE WHEN contains(event, '_home') THEN '' ELSE skuId END AS sku_id,
+       CASE WHEN contains(event, '_home') THEN '' ELSE itemId END AS item_id, iname AS item_name,
+       {_PROV} AS province, {_CITY} AS city
+FROM k LEFT JOIN ip_ranges r ON k.ipn BETWEEN r.ip_start AND r.ip_end
+"""
+
+CLICK_LOG_LANDING_SQL = f"""
+SELECT {utc_date('received_at')} AS arrival_day, split_part(line, 'track:', 2) AS payload
+FROM click_log WHERE contains(line, 'track:')
+"""
+
+EVENT_FIELD_CATALOG_SQL = f"""
+WITH l AS (SELECT line, min(received_at) AS received_at FROM click_log WHERE contains(line, 'track:') GROUP BY line),
+p AS (SELECT line, received_at, trim(split_part(line, 'track:', 2)) AS payload FROM l),
+e AS (SELECT *, json_extract_string(payload, '$.event') AS event, json_extract_string(payload, '$.title') AS title
+      FROM p WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'),
+r AS (SELECT *, row_number() OVER (PARTITION BY event ORDER BY received_at, line) AS first_rank,
+             row_number() OVER (PARTITION BY event ORDER BY received_at DESC, line DESC) AS last_rank
+      FROM e WHERE event IS NOT NULL AND event <> 'null')
+SELECT f.event, f.title, list_sort(json_keys(z.payload)) AS fields, {utc_date('f.received_at')} AS created_day,
+       {utc_date('z.received_at')} AS updated_day
+FROM r f JOIN r z ON z.event = f.event AND z.last_rank = 1 WHERE f.first_rank = 1
+"""
+
+CS_VISITOR = "CASE WHEN trim(coalesce(login_token, '')) <> '' THEN login_token ELSE ip END"
+
+LIVE_HOURLY_SQL = f"""
+WITH c AS (SELECT CAST(trim(shop_id) AS BIGINT) AS shop_id, {CS_VISITOR} AS visitor, printf('%02d:00', hour) AS hl
+           FROM ({CLICK_STREAM_SQL}) WHERE day = {LIVE_DAY} AND regexp_full_match(trim(shop_id), '[0-9]+')),
+o AS (SELECT *, printf('%02d:00', hour) AS hl FROM ({LIVE_ORDERS_SQL}) WHERE day = {LIVE_DAY} AND paid = 2),
+cv AS (SELECT shop_id, hl, count(*) AS pv, count(DISTINCT visitor) AS uv FROM c GROUP BY ALL),
+ov AS (SELECT shop_id, hl, count(DISTINCT order_id) AS orders, sum(total_money - discount_money) AS net,
+              count(DISTINCT buyer_id) FILTER (WHERE buyer_id <> 0) AS buyers FROM o GROUP BY ALL)
+SELECT coalesce(cv.shop_id, ov.shop_id) AS shop_id, coalesce(cv.hl, ov.hl) AS hour_label, coalesce(pv, 0) AS pv,
+       coalesce(uv, 0) AS uv, coalesce(orders, 0) AS orders, CAST(coalesce(net, 0) AS DECIMAL(38,2)) AS net_amount,
+       coalesce(buyers, 0) AS buyers,
+       CASE WHEN coalesce(buyers, 0) = 0 THEN 0.0
+            ELSE sign(net) * CAST((CAST(abs(net) * 100 AS HUGEINT) * 20 + buyers) // (2 * buyers) AS DOUBLE) / 1000 END
+         AS amount_per_buyer,
+       coalesce(CAST(coalesce(buyers, 0) AS DOUBLE) / nullif(coalesce(uv, 0), 0), 0.0) AS buyers_per_uv
+FROM cv FULL JOIN ov ON cv.shop_id = ov.shop_id AND cv.hl = ov.hl
+"""
+
+LIVE_DAILY_SQL = f"""
+WITH c AS (SELECT CAST(trim(shop_id) AS BIGINT) AS shop_id, {CS_VISITOR} AS visitor, day
+           FROM ({CLICK_STREAM_SQL}) WHERE day BETWEEN DATE '2026-03-01' AND DATE '2026-03-30'
+             AND regexp_full_match(trim(shop_id), '[0-9]+')),
+o AS (SELECT * FROM ({LIVE_ORDERS_SQL}) WHERE day BETWEEN DATE '2026-03-01' AND DATE '2026-03-30' AND paid = 2),
+cv AS (SELECT shop_id, day, count(*) AS pv, count(DISTINCT visitor) AS uv FROM c GROUP BY ALL),
+ov AS (SELECT shop_id, day, count(DISTINCT order_id) AS orders, sum(total_money - discount_money) AS net,
+              count(DISTINCT buyer_id) FILTER (WHERE buyer_id <> 0) AS buyers FROM o GROUP BY ALL)
+SELECT coalesce(cv.shop_id, ov.shop_id) AS shop_id, coalesce(cv.day, ov.day) AS day, coalesce(pv, 0) AS pv,
+       coalesce(uv, 0) AS uv, coalesce(orders, 0) AS orders, CAST(coalesce(net, 0) AS DECIMAL(38,2)) AS net_amount,
+       coalesce(buyers, 0) AS buyers,
+       CASE WHEN coalesce(uv, 0) = 0 THEN 0.0
+            ELSE CAST((CAST(coalesce(buyers, 0) AS HUGEINT) * 20000 + uv) // (2 * uv) AS DOUBLE) / 100 END AS conversion_pct
+FROM cv FULL JOIN ov ON cv.shop_id = ov.shop_id AND cv.day = ov.day
+"""
+
+LIVE_TOP_VIEWED_SQL = f"""
+WITH c AS (SELECT CAST(trim(shop_id) AS BIGINT) AS shop_id, CAST(trim(item_id) AS BIGINT) AS item_id, item_name,
+                  {CS_VISITOR} AS visitor
+           FROM ({CLICK_STREAM_SQL}) WHERE day = {LIVE_DAY} AND event = 'page_H5_goods'
+             AND regexp_full_match(trim(shop_id), '[0-9]+') AND regexp_full_match(trim(item_id), '[0-9]+')),
+v AS (SELECT shop_id, item_id, count(DISTINCT visitor) AS uv, max(item_name) AS item_name FROM c GROUP BY ALL),
+o AS (SELECT order_id, shop_id, buyer_id FROM ({LIVE_ORDERS_SQL}) WHERE day = {LIVE_DAY} AND paid = 2),
+b AS (SELECT o.shop_id, l.item_id, count(DISTINCT o.buyer_id) FILTER (WHERE o.buyer_id <> 0) AS pb
+      FROM ({LIVE_LINES_SQL}) l JOIN o ON o.order_id = l.order_id GROUP BY ALL),
+j AS (SELECT v.*, coalesce(b.pb, 0) AS paying_buyers FROM v LEFT JOIN b USING (shop_id, item_id))
+SELECT shop_id, rank, item_id, item_name, uv, paying_buyers, CAST(paying_buyers AS DOUBLE) / uv AS buyers_per_uv FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY shop_id ORDER BY uv DESC, item_id) AS INTEGER) AS rank FROM j)
+WHERE rank <= 5
+"""
+
+PRODUCT_FUNNEL_SQL = _with_summaries(f"""
+, ih AS ({ITEM_HISTORY_SQL}),
+lst AS (SELECT shop_id, unnest(generate_series(greatest(valid_from, DATE '2026-03-05'), least(valid_to, DATE '2026-03-25'),
+                                               INTERVAL 1 DAY))::DATE AS day, item_id
+        FROM ih WHERE status = 4 AND valid_from <= DATE '2026-03-25' AND valid_to >= DATE '2026-03-05'),
+li AS (SELECT shop_id, day, count(DISTINCT item_id) AS listed_items FROM lst GROUP BY ALL),
+c AS (SELECT * FROM ({CLICK_FACT_SQL}) WHERE day {RANGE}),
+cv AS (SELECT shop_id, day, count(DISTINCT sku_id) AS visited_skus, count(*) FILTER (WHERE page_type = 'goods') AS product_pv,
+              count(DISTINCT visitor) FILTER (WHERE page_type = 'goods') AS product_uv FROM c GROUP BY ALL),
+sv AS (SELECT shop_id, day, count(DISTINCT sku_id) FILTER (WHERE paid_amount > 0) AS paid_skus, sum(qty) AS ordered_qty,
+              sum(settled_qty) AS settled_qty FROM ss WHERE tag = 'ALL' AND day {RANGE} GROUP BY ALL),
+k AS (SELECT shop_id, day FROM cv UNION SELECT shop_id, day FROM sv)
+SELECT k.shop_id, k.day, coalesce(listed_items, 0) AS listed_items, coalesce(visited_skus, 0) AS visited_skus,
+       coalesce(paid_skus, 0) AS paid_skus, coalesce(product_pv, 0) AS product_pv, coalesce(product_uv, 0) AS product_uv,
+       CAST(coalesce(ordered_qty, 0) AS DECIMAL(38,8)) AS ordered_qty, CAST(coalesce(settled_qty, 0) AS DECIMAL(38,8)) AS settled_qty
+FROM k LEFT JOIN cv USING (shop_id, day) LEFT JOIN sv USING (shop_id, day) LEFT JOIN li USING (shop_id, day)
+""")
+
 ORACLE_SQL = {
     "order_lines_v1": ORDER_LINES_V1_SQL,
     "shipment_lines_v1": SHIPMENT_LINES_V1_SQL,
@@ -1253,4 +1394,17 @@ ORACLE_SQL = {
     "live_net_revenue": LIVE_NET_REVENUE_SQL,
     "live_top_paid": LIVE_TOP_PAID_SQL,
     "live_income_mix": LIVE_INCOME_MIX_SQL,
+    "order_line_history": ORDER_LINE_HISTORY_SQL,
+    "refund_history": REFUND_HISTORY_SQL,
+    "refund_line_history": REFUND_LINE_HISTORY_SQL,
+    "shipment_history": SHIPMENT_HISTORY_SQL,
+    "shipment_line_history": SHIPMENT_LINE_HISTORY_SQL,
+    "item_history": ITEM_HISTORY_SQL,
+    "click_stream": CLICK_STREAM_SQL,
+    "click_log_landing": CLICK_LOG_LANDING_SQL,
+    "event_field_catalog": EVENT_FIELD_CATALOG_SQL,
+    "live_hourly": LIVE_HOURLY_SQL,
+    "live_daily": LIVE_DAILY_SQL,
+    "live_top_viewed": LIVE_TOP_VIEWED_SQL,
+    "product_funnel": PRODUCT_FUNNEL_SQL,
 }

@@ -92,3 +92,19 @@ def test_live_orders_honour_deletes_and_replays(spark, scratch_dir):
     FD.upsert_latest(spark.createDataFrame([ev(2, "update")], schema), path, "order_id")
     current = {r.order_id for r in FD.read_current(spark, path).collect()}
     assert current == {6}
+
+
+def test_batch_flags_equal_stream_flags_with_small_batches(spark, sf001):
+    from marketlens.jobs import streams
+    from marketlens.jobs.live import LiveModel
+
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "7")
+    try:
+        batch = LiveModel(spark, sf001).flags
+        got = batch.collect()
+    finally:
+        spark.conf.set(key, old)
+    stream = streams.new_buyer_flags(spark, sf001).select(batch.columns).collect()
+    assert sorted(got) == sorted(stream)

@@ -1309,6 +1309,52 @@ SELECT k.shop_id, k.day, coalesce(listed_items, 0) AS listed_items, coalesce(vis
 FROM k LEFT JOIN cv USING (shop_id, day) LEFT JOIN sv USING (shop_id, day) LEFT JOIN li USING (shop_id, day)
 """)
 
+
+REFUND_DURATION_SQL = f"""
+WITH t AS (SELECT id AS refund_id, shop_id, coalesce(modify_time, create_time) AS t FROM (SELECT DISTINCT * FROM refund_requests))
+SELECT refund_id, {utc_date('t')} AS day, max(shop_id) AS shop_id, count(DISTINCT t) AS steps,
+       timezone('UTC', min(t)) AS first_step, timezone('UTC', max(t)) AS last_step,
+       round(CAST(epoch_us(max(t)) - epoch_us(min(t)) AS DOUBLE) / 1e6 / 60.0, 2) AS minutes
+FROM t GROUP BY refund_id, {utc_date('t')}
+"""
+
+STOCK_FLOW_REPORT_SQL = f"""
+WITH sl AS (SELECT * FROM ({SHIPMENT_LINES_V1_SQL}) WHERE ship_day {WINDOW} AND bill_status <> 3),
+b AS ({current('outbound_bills', 'id')}),
+j AS (SELECT sl.*, b.warehouse_code FROM sl LEFT JOIN b ON b.id = sl.bill_id),
+k AS (SELECT shop_id, 1 AS kind, CAST(sku_id AS VARCHAR) AS dim_id, is_return, coalesce(real_outbound_num, 0) AS q FROM j
+      UNION ALL SELECT shop_id, 2, warehouse_code, is_return, coalesce(real_outbound_num, 0) FROM j)
+SELECT shop_id, kind, dim_id, CAST(coalesce(sum(q) FILTER (WHERE is_return), 0) AS DECIMAL(38,8)) AS in_qty,
+       CAST(coalesce(sum(q) FILTER (WHERE NOT is_return), 0) AS DECIMAL(38,8)) AS out_qty
+FROM k GROUP BY ALL
+"""
+
+REFUND_REPORT_SQL = f"""
+WITH cr AS ({current('refund_requests', 'id')}),
+times AS (SELECT id AS refund_id, CAST(epoch_us(coalesce(modify_time, create_time)) - epoch_us(create_time) AS DOUBLE) / 1e6 AS secs
+          FROM cr),
+sl AS ({SHIPMENT_LINES_V1_SQL}),
+ret AS (SELECT DISTINCT order_id FROM sl WHERE is_return),
+r AS (SELECT f.*, t.secs, CASE WHEN f.channel = 'TC' THEN 'TC' ELSE 'TB' END AS tg, ret.order_id IS NOT NULL AS returned
+      FROM ({REFUND_FACT_SQL}) f LEFT JOIN times t ON t.refund_id = f.refund_id LEFT JOIN ret ON ret.order_id = f.order_id
+      WHERE f.refund_day {WINDOW}),
+pr AS (SELECT shop_id, tg, refund_id, bool_or(refund_status = 6) AS ok, max(secs) AS secs, coalesce(sum(refund_amount), 0) AS amount
+       FROM r WHERE tg = 'TC' OR returned GROUP BY ALL),
+t AS (SELECT *, tg AS tag FROM pr UNION ALL SELECT *, 'all' FROM pr),
+a AS (SELECT shop_id, tag, CAST(floor(avg(CASE WHEN ok THEN secs / 60.0 ELSE 0.0 END)) AS BIGINT) AS mean_minutes,
+             CAST(coalesce(sum(amount) FILTER (WHERE ok), 0) AS DECIMAL(38,2)) AS refunded_amount,
+             count(DISTINCT refund_id) FILTER (WHERE ok) AS successes FROM t GROUP BY ALL),
+shipped AS (SELECT DISTINCT order_detail_id FROM sl WHERE NOT is_return),
+v AS (SELECT v.* FROM ({V1_WIDE_SQL}) v LEFT JOIN shipped s ON s.order_detail_id = v.line_id
+      WHERE v.po_type IS NULL AND v.paid = 2 AND v.order_day {WINDOW} AND (v.channel = 'TC' OR s.order_detail_id IS NOT NULL)),
+p AS (SELECT shop_id, tag, count(*) AS paid_lines FROM
+        (SELECT shop_id, channel AS tag FROM v UNION ALL SELECT shop_id, 'all' FROM v) GROUP BY ALL)
+SELECT a.shop_id, a.tag, mean_minutes, refunded_amount, successes, coalesce(paid_lines, 0) AS paid_lines,
+       CASE WHEN coalesce(paid_lines, 0) = 0 THEN 0.0
+            ELSE CAST((CAST(successes AS HUGEINT) * 20000 + paid_lines) // (2 * paid_lines) AS DOUBLE) / 10000 END AS refund_rate
+FROM a LEFT JOIN p ON p.shop_id = a.shop_id AND p.tag = a.tag
+"""
+
 ORACLE_SQL = {
     "order_lines_v1": ORDER_LINES_V1_SQL,
     "shipment_lines_v1": SHIPMENT_LINES_V1_SQL,
@@ -1407,4 +1453,7 @@ ORACLE_SQL = {
     "live_daily": LIVE_DAILY_SQL,
     "live_top_viewed": LIVE_TOP_VIEWED_SQL,
     "product_funnel": PRODUCT_FUNNEL_SQL,
+    "refund_duration": REFUND_DURATION_SQL,
+    "stock_flow_report": STOCK_FLOW_REPORT_SQL,
+    "refund_report": REFUND_REPORT_SQL,
 }

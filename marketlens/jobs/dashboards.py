@@ -129,3 +129,73 @@ def approx_range_visitors(spark: SparkSession, root: str, rng=DASHBOARD_RANGE) -
 def approx_range_buyers(spark: SparkSession, root: str, rng=DASHBOARD_RANGE) -> DataFrame:
     """Estimated distinct paying buyers per shop and view over a range, from daily sketches."""
     return B.approx_range_buyers(B.buyer_sketches(SummaryModel(spark, root).deal_summary), *rng)
+
+
+def customer_analysis(spark: SparkSession, root: str, rng=DASHBOARD_RANGE) -> DataFrame:
+    """Ordering, settled, new and returning buyers with shares and paid amount per buyer, per shop and view."""
+    m = SummaryModel(spark, root)
+    return B.customer_analysis(m.deal_summary, m.trajectory, *rng)
+
+
+def customer_mix(spark: SparkSession, root: str, rng=DASHBOARD_RANGE) -> DataFrame:
+    """Settled buyers and amount of new against returning buyers, per shop and view."""
+    m = SummaryModel(spark, root)
+    return B.customer_mix(m.deal_summary, m.trajectory, *rng)
+
+
+def traffic_board(spark: SparkSession, root: str, rng=DASHBOARD_RANGE) -> DataFrame:
+    """Daily H5 dwell, views and ordering buyers per visitor, per shop."""
+    m = SummaryModel(spark, root)
+    return B.traffic_board(m.visit_summary, m.deal_summary, *rng)
+
+
+def sku_traffic_trend(spark: SparkSession, root: str, rng=DASHBOARD_RANGE) -> DataFrame:
+    """Daily visitors, exits and product-page dwell per visitor, per shop and SKU."""
+    return B.sku_traffic_trend(SummaryModel(spark, root).click_fact, *rng)
+
+
+def sku_source_mix(spark: SparkSession, root: str, rng=DASHBOARD_RANGE) -> DataFrame:
+    """Views and visitors per traffic source beside each SKU's paid sales."""
+    m = SummaryModel(spark, root)
+    return B.sku_source_mix(m.visit_summary, m.sku_summary, *rng)
+
+
+def refund_board(spark: SparkSession, root: str, rng=DASHBOARD_RANGE) -> DataFrame:
+    """Daily settled lines, handling minutes, refunds and refund rate per shop and view."""
+    from pyspark.sql import functions as F
+
+    from marketlens.functions.columns import seconds_between
+
+    m = SummaryModel(spark, root)
+    req = m.refunds.select(
+        F.col("id").alias("refund_id"),
+        (seconds_between(F.coalesce(F.col("modify_time"), F.col("create_time")), F.col("create_time")) / 60.0).alias(
+            "minutes"
+        ),
+    )
+    ok = m.refund_fact.where(F.col("refund_status") == 6).select(
+        "refund_id", "shop_id", "group_leader_shop_id", "channel", F.col("refund_day").alias("day")
+    ).distinct()
+    views = F.array(
+        F.struct(F.lit("ALL").alias("tag"), F.col("shop_id").alias("shop")),
+        F.when(F.col("channel").isin("TC", "TB"), F.struct(F.col("channel").alias("tag"), F.col("shop_id").alias("shop"))),
+        F.when(F.col("channel") == "TG", F.struct(F.lit("TG").alias("tag"), F.col("group_leader_shop_id").alias("shop"))),
+    )
+    handling = ok.join(req, "refund_id", "left").select(
+        F.explode(F.filter(views, lambda v: v.isNotNull())).alias("_v"), "day", "minutes"
+    ).select(F.col("_v.shop").alias("shop_id"), F.col("_v.tag").alias("tag"), "day", "minutes")
+    return B.refund_board(m.deal_summary, m.refund_summary, handling, *rng)
+
+
+def product_trend(spark: SparkSession, root: str, rng=DASHBOARD_RANGE) -> DataFrame:
+    """Daily listed items, paid SKUs and buyers, quantities and net amount per shop."""
+    m = SummaryModel(spark, root)
+    return B.product_trend(
+        m.item_history, m.click_fact, m.sku_summary, m.deal_summary, m.refund_summary, m.freight_summary, *rng
+    )
+
+
+def stock_flow_board(spark: SparkSession, root: str, rng=DASHBOARD_RANGE) -> DataFrame:
+    """Daily quantity shipped out and returned in per shop, by item name and warehouse name."""
+    m = SummaryModel(spark, root)
+    return B.stock_flow_board(m.bill_lines, m.bills, *rng)

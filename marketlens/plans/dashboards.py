@@ -457,3 +457,195 @@ def approx_range_buyers(sketches: DataFrame, start, end) -> DataFrame:
     return merged_estimate(s, ["shop_id", "tag"], extra=[to_money_sum(F.col("paid_amount")).alias("paid_amount")]).select(
         "shop_id", "tag", F.col("estimate").alias("buyers_estimate"), "paid_amount"
     )
+
+
+# ---------------------------------------------------------------- customers, traffic, refunds, products, stock
+
+
+def _paying_kinds(deal: DataFrame, trajectory: DataFrame, start, end) -> DataFrame:
+    """Deal rows of the range with a buyer, marked new when the buyer's first order day is in the range."""
+    d = _rng(deal.where(F.col("buyer_id").isNotNull()), "day", start, end)
+    first = trajectory.select("shop_id", "buyer_id", "first_day")
+    j = d.join(first, ["shop_id", "buyer_id"], "left")
+    is_new = F.coalesce(F.col("first_day").between(F.lit(start).cast("date"), F.lit(end).cast("date")), F.lit(False))
+    return j.withColumn("is_new", is_new)
+
+
+def customer_analysis(deal: DataFrame, trajectory: DataFrame, start, end) -> DataFrame:
+    """Per shop and view: ordering, settled, new and returning buyers, shares and paid amount per buyer.
+
+    A buyer is new when the first order day in the shop falls in the range.
+    """
+    d = _paying_kinds(deal, trajectory, start, end)
+    agg = d.groupBy("shop_id", "tag").agg(
+        F.count_distinct("buyer_id").alias("ordering_buyers"),
+        F.count_distinct(F.when(F.col("is_settled"), F.col("buyer_id"))).alias("settled_buyers"),
+        F.count_distinct(F.when(F.col("is_new"), F.col("buyer_id"))).alias("new_buyers"),
+        F.count_distinct(F.when(~F.col("is_new"), F.col("buyer_id"))).alias("returning_buyers"),
+        to_money_sum(F.col("paid_amount")).alias("paid_amount"),
+    )
+    return agg.select(
+        "shop_id", "tag", "ordering_buyers", "settled_buyers", "new_buyers", "returning_buyers",
+        safe_ratio(F.col("new_buyers"), F.col("ordering_buyers")).alias("new_share"),
+        safe_ratio(F.col("returning_buyers"), F.col("ordering_buyers")).alias("returning_share"),
+        "paid_amount",
+        safe_ratio(F.col("paid_amount"), F.col("ordering_buyers")).alias("paid_per_ordering_buyer"),
+    )
+
+
+def customer_mix(deal: DataFrame, trajectory: DataFrame, start, end) -> DataFrame:
+    """Per shop and view: settled buyers and settled amount of new against returning buyers."""
+    d = _paying_kinds(deal, trajectory, start, end).where(F.col("is_settled"))
+    kind = F.when(F.col("is_new"), F.lit("new")).otherwise(F.lit("returning"))
+    return d.groupBy("shop_id", "tag", kind.alias("kind")).agg(
+        F.count_distinct("buyer_id").alias("settled_buyers"),
+        to_money_sum(F.col("amount")).alias("settled_amount"),
+    )
+
+
+def traffic_board(visits: DataFrame, deal: DataFrame, start, end, source: str = "H5") -> DataFrame:
+    """Per shop and day for one traffic source: dwell, views and ordering buyers per visitor."""
+    v = _rng(visits.where(F.col("source") == source), "day", start, end)
+    per_visitor = v.groupBy("shop_id", "day", _visitor().alias("visitor")).agg(
+        F.sum("pv").alias("pv"), F.sum("dwell_seconds").alias("dwell")
+    )
+    t = per_visitor.groupBy("shop_id", "day").agg(
+        F.sum("pv").alias("pv"), F.count(F.lit(1)).alias("uv"), F.sum("dwell").alias("_dwell")
+    )
+    b = _rng(deal.where(F.col("tag") == "ALL"), "day", start, end).groupBy("shop_id", "day").agg(
+        F.count_distinct("buyer_id").alias("ordering_buyers")
+    )
+    j = t.join(b, ["shop_id", "day"], "left")
+    ob = F.coalesce(F.col("ordering_buyers"), F.lit(0)).cast("bigint")
+    return j.select(
+        "shop_id", "day", F.col("pv").cast("bigint").alias("pv"), "uv",
+        safe_ratio(F.col("_dwell"), F.col("uv")).alias("dwell_per_uv"),
+        safe_ratio(F.col("pv"), F.col("uv")).alias("pv_per_uv"),
+        ob.alias("ordering_buyers"), safe_ratio(ob, F.col("uv")).alias("ordering_buyers_per_uv"),
+    )
+
+
+def sku_traffic_trend(click_fact: DataFrame, start, end) -> DataFrame:
+    """Per shop, SKU and day: visitors, exits per visitor and product-page dwell per visitor."""
+    from marketlens.plans.reports import _visitor_level
+
+    c = _rng(click_fact.where(F.col("sku_id").isNotNull()), "day", start, end)
+    v = _visitor_level(c, ["shop_id", "sku_id", "day"])
+    agg = v.groupBy("shop_id", "sku_id", "day").agg(
+        F.count(F.lit(1)).alias("uv"),
+        F.sum(F.col("exit_goods").cast("long")).alias("_exits"),
+        F.sum("goods_dwell").alias("_dwell"),
+    )
+    return agg.select(
+        "shop_id", "sku_id", "day", "uv",
+        safe_ratio(F.col("_exits"), F.col("uv")).alias("exits_per_uv"),
+        safe_ratio(F.col("_dwell"), F.col("uv")).alias("dwell_per_uv"),
+    )
+
+
+def sku_source_mix(visits: DataFrame, skus: DataFrame, start, end) -> DataFrame:
+    """Per shop, SKU and traffic source: views and visitors beside the SKU's overall paid sales."""
+    v = _rng(visits.where(F.col("sku_id").isNotNull()), "day", start, end).groupBy("shop_id", "sku_id", "source").agg(
+        F.sum("pv").alias("pv"), F.count_distinct(_visitor()).alias("uv")
+    )
+    s = _rng(skus.where((F.col("tag") == "ALL") & F.col("sku_id").isNotNull()), "day", start, end).groupBy(
+        "shop_id", "sku_id"
+    ).agg(to_money_sum(F.col("paid_amount")).alias("sku_paid_amount"), to_qty_sum(F.col("settled_qty")).alias("sku_settled_qty"))
+    j = v.join(s, ["shop_id", "sku_id"], "left")
+    return j.select(
+        "shop_id", "sku_id", "source", F.col("pv").cast("bigint").alias("pv"), "uv",
+        F.coalesce(F.col("sku_paid_amount"), F.lit(0)).cast("decimal(38,2)").alias("sku_paid_amount"),
+        F.coalesce(F.col("sku_settled_qty"), F.lit(0)).cast("decimal(38,8)").alias("sku_settled_qty"),
+    )
+
+
+def refund_board(deal: DataFrame, refunds: DataFrame, handling: DataFrame, start, end) -> DataFrame:
+    """Per shop, view and day: settled lines, mean handling minutes, refunded amount, successes and rate.
+
+    ``handling`` holds one row per successful request with its view, shop,
+    refund day and handling minutes, so the mean is weighted by requests.
+    """
+    keys = ["shop_id", "tag", "day"]
+    d = _rng(deal.where(F.col("is_settled")), "day", start, end).groupBy(*keys).agg(
+        F.sum("lines").alias("settled_lines")
+    )
+    r = _rng(refunds, "refund_day", start, end).groupBy("shop_id", "tag", F.col("refund_day").alias("day")).agg(
+        to_money_sum(F.col("refunded_amount")).alias("refunded_amount"), F.sum("successes").alias("successes")
+    )
+    h = _rng(handling, "day", start, end).groupBy(*keys).agg(F.avg("minutes").alias("mean_minutes"))
+    out = align_on_keys([d, r], keys, fill={"settled_lines": 0, "refunded_amount": 0, "successes": 0})
+    j = out.join(h, keys, "left")
+    return j.select(
+        *keys, F.col("settled_lines").cast("bigint").alias("settled_lines"),
+        F.coalesce(F.col("mean_minutes"), F.lit(0.0)).alias("mean_minutes"), "refunded_amount",
+        F.col("successes").cast("bigint").alias("successes"),
+        safe_ratio(F.col("successes"), F.col("settled_lines")).alias("refund_rate"),
+    )
+
+
+def product_trend(
+    item_versions: DataFrame, click_fact: DataFrame, skus: DataFrame, deal: DataFrame, refunds: DataFrame,
+    freight: DataFrame, start, end,
+) -> DataFrame:
+    """Per shop and day: listed items, paid SKUs and buyers, lines, quantities, net amount and buyers per product-page user.
+
+    Net amount is paid amount minus refunded amount plus freight.
+    """
+    keys = ["shop_id", "day"]
+    s = _rng(skus.where(F.col("tag") == "ALL"), "day", start, end).groupBy(*keys).agg(
+        F.count_distinct(F.when(F.col("paid_amount") > 0, F.col("sku_id"))).alias("paid_skus"),
+        F.sum("lines").alias("lines"),
+        to_qty_sum(F.col("qty")).alias("ordered_qty"),
+        to_qty_sum(F.col("settled_qty")).alias("settled_qty"),
+        to_money_sum(F.col("paid_amount")).alias("_paid"),
+    )
+    b = _rng(deal.where((F.col("tag") == "ALL") & (F.col("paid") == 2)), "day", start, end).groupBy(*keys).agg(
+        F.count_distinct("buyer_id").alias("paying_buyers")
+    )
+    r = _rng(refunds.where(F.col("tag") == "ALL"), "refund_day", start, end).groupBy(
+        "shop_id", F.col("refund_day").alias("day")
+    ).agg(to_money_sum(F.col("refunded_amount")).alias("_refunded"))
+    f = _rng(freight.where(F.col("tag") == "ALL"), "order_day", start, end).groupBy(
+        "shop_id", F.col("order_day").alias("day")
+    ).agg(to_money_sum(F.col("freight")).alias("_freight"))
+    u = _rng(click_fact.where((F.col("page_type") == "goods") & ~blank(F.col("user_id"))), "day", start, end).groupBy(
+        *keys
+    ).agg(F.count_distinct("user_id").alias("_page_users"))
+    base = align_on_keys(
+        [s, b, r, f], keys,
+        fill={"paid_skus": 0, "lines": 0, "ordered_qty": 0, "settled_qty": 0, "_paid": 0, "paying_buyers": 0,
+              "_refunded": 0, "_freight": 0},
+    )
+    j = base.join(listed_items_by_day(item_versions, start, end), keys, "left").join(u, keys, "left")
+    return j.select(
+        *keys, F.coalesce(F.col("listed_items"), F.lit(0)).cast("bigint").alias("listed_items"), "paid_skus",
+        "paying_buyers", F.col("lines").cast("bigint").alias("lines"), "ordered_qty", "settled_qty",
+        (F.col("_paid") - F.col("_refunded") + F.col("_freight")).cast("decimal(38,2)").alias("net_amount"),
+        safe_ratio(F.col("paying_buyers"), F.coalesce(F.col("_page_users"), F.lit(0))).alias("buyers_per_page_user"),
+    )
+
+
+def stock_flow_board(ship_lines: DataFrame, bills: DataFrame, start, end) -> DataFrame:
+    """Per shop and day: quantity shipped out and returned in, by item name and by warehouse name.
+
+    ``ship_lines`` are shipment lines (one row per line id), ``bills`` the
+    current bills; cancelled bills (status 3) are not stock movements.
+    """
+    b = bills.select(
+        F.col("id").alias("outbound_bill_id"), "shop_id", "warehouse_name",
+        F.col("type").alias("_type"), F.col("status").alias("_status"),
+    )
+    lines = ship_lines.select(
+        "outbound_bill_id", "item_name", "real_outbound_num", F.to_date("create_time").alias("day")
+    )
+    rows = _rng(lines, "day", start, end).join(b, "outbound_bill_id", "inner").where(F.col("_status") != 3)
+    kinds = F.array(
+        F.struct(F.lit("item").alias("dim"), F.col("item_name").alias("name")),
+        F.struct(F.lit("warehouse").alias("dim"), F.col("warehouse_name").alias("name")),
+    )
+    ret = F.col("_type").isin(9, 10)
+    qty = F.coalesce(F.col("real_outbound_num"), F.lit(0))
+    t = rows.withColumn("_k", F.explode(kinds))
+    return t.groupBy("shop_id", "day", F.col("_k.dim").alias("dim"), F.col("_k.name").alias("name")).agg(
+        to_qty_sum(F.when(ret, qty)).alias("in_qty"), to_qty_sum(F.when(~ret, qty)).alias("out_qty")
+    )

@@ -1355,6 +1355,130 @@ SELECT a.shop_id, a.tag, mean_minutes, refunded_amount, successes, coalesce(paid
 FROM a LEFT JOIN p ON p.shop_id = a.shop_id AND p.tag = a.tag
 """
 
+
+_PAYING_KINDS = f"""
+pk AS (SELECT d.*, coalesce(bt.first_day {RANGE}, false) AS is_new
+       FROM ds d LEFT JOIN bt ON bt.shop_id = d.shop_id AND bt.buyer_id = d.buyer_id
+       WHERE d.buyer_id IS NOT NULL AND d.day {RANGE})"""
+
+CUSTOMER_ANALYSIS_SQL = _with_summaries(f"""
+, {_PAYING_KINDS},
+a AS (SELECT shop_id, tag, count(DISTINCT buyer_id) AS ordering_buyers,
+             count(DISTINCT buyer_id) FILTER (WHERE is_settled) AS settled_buyers,
+             count(DISTINCT buyer_id) FILTER (WHERE is_new) AS new_buyers,
+             count(DISTINCT buyer_id) FILTER (WHERE NOT is_new) AS returning_buyers,
+             CAST(coalesce(sum(paid_amount), 0) AS DECIMAL(38,2)) AS paid_amount FROM pk GROUP BY ALL)
+SELECT shop_id, tag, ordering_buyers, settled_buyers, new_buyers, returning_buyers,
+       coalesce(CAST(new_buyers AS DOUBLE) / nullif(ordering_buyers, 0), 0.0) AS new_share,
+       coalesce(CAST(returning_buyers AS DOUBLE) / nullif(ordering_buyers, 0), 0.0) AS returning_share, paid_amount,
+       coalesce(CAST(paid_amount AS DOUBLE) / nullif(ordering_buyers, 0), 0.0) AS paid_per_ordering_buyer
+FROM a
+""")
+
+CUSTOMER_MIX_SQL = _with_summaries(f"""
+, {_PAYING_KINDS}
+SELECT shop_id, tag, CASE WHEN is_new THEN 'new' ELSE 'returning' END AS kind, count(DISTINCT buyer_id) AS settled_buyers,
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(38,2)) AS settled_amount
+FROM pk WHERE is_settled GROUP BY ALL
+""")
+
+TRAFFIC_BOARD_SQL = _with_summaries(f"""
+, pv AS (SELECT shop_id, day, {VISITOR} AS visitor, sum(pv) AS pv, sum(dwell_seconds) AS dwell FROM vs
+         WHERE source = 'H5' AND day {RANGE} GROUP BY ALL),
+t AS (SELECT shop_id, day, sum(pv) AS pv, count(*) AS uv, sum(dwell) AS dw FROM pv GROUP BY ALL),
+b AS (SELECT shop_id, day, count(DISTINCT buyer_id) AS ob FROM ds WHERE tag = 'ALL' AND day {RANGE} GROUP BY ALL)
+SELECT t.shop_id, t.day, t.pv, t.uv, t.dw / t.uv AS dwell_per_uv, CAST(t.pv AS DOUBLE) / t.uv AS pv_per_uv,
+       coalesce(b.ob, 0) AS ordering_buyers, CAST(coalesce(b.ob, 0) AS DOUBLE) / t.uv AS ordering_buyers_per_uv
+FROM t LEFT JOIN b USING (shop_id, day)
+""")
+
+SKU_TRAFFIC_TREND_SQL = f"""
+WITH c AS (SELECT * FROM ({CLICK_FACT_SQL}) WHERE sku_id IS NOT NULL AND day {RANGE}),
+v AS (SELECT shop_id, sku_id, day, visitor,
+             coalesce(CAST(epoch_us(max(time_in) FILTER (WHERE page_type = 'goods'))
+                           - epoch_us(min(time_in) FILTER (WHERE page_type = 'goods')) AS DOUBLE) / 1e6, 0.0) AS gd,
+             coalesce(max(time_in) FILTER (WHERE page_type = 'goods') = max(time_in), false) AS ex
+      FROM c GROUP BY ALL)
+SELECT shop_id, sku_id, day, count(*) AS uv, CAST(sum(CASE WHEN ex THEN 1 ELSE 0 END) AS DOUBLE) / count(*) AS exits_per_uv,
+       sum(gd) / count(*) AS dwell_per_uv
+FROM v GROUP BY ALL
+"""
+
+SKU_SOURCE_MIX_SQL = _with_summaries(f"""
+, v AS (SELECT shop_id, sku_id, source, sum(pv) AS pv, count(DISTINCT {VISITOR}) AS uv FROM vs
+        WHERE sku_id IS NOT NULL AND day {RANGE} GROUP BY ALL),
+s AS (SELECT shop_id, sku_id, sum(paid_amount) AS pa, sum(settled_qty) AS sq FROM ss
+      WHERE tag = 'ALL' AND sku_id IS NOT NULL AND day {RANGE} GROUP BY ALL)
+SELECT v.shop_id, v.sku_id, v.source, v.pv, v.uv, CAST(coalesce(s.pa, 0) AS DECIMAL(38,2)) AS sku_paid_amount,
+       CAST(coalesce(s.sq, 0) AS DECIMAL(38,8)) AS sku_settled_qty
+FROM v LEFT JOIN s USING (shop_id, sku_id)
+""")
+
+STOCK_FLOW_BOARD_SQL = f"""
+WITH b AS ({current('outbound_bills', 'id')}),
+l AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY dt DESC) AS rn
+                                 FROM outbound_bill_lines) WHERE rn = 1),
+j AS (SELECT b.shop_id, {utc_date('l.create_time')} AS day, l.item_name, b.warehouse_name, b.type IN (9, 10) AS ret,
+             coalesce(l.real_outbound_num, 0) AS q
+      FROM l JOIN b ON b.id = l.outbound_bill_id WHERE b.status <> 3 AND {utc_date('l.create_time')} {RANGE}),
+k AS (SELECT shop_id, day, 'item' AS dim, item_name AS name, ret, q FROM j
+      UNION ALL SELECT shop_id, day, 'warehouse', warehouse_name, ret, q FROM j)
+SELECT shop_id, day, dim, name, CAST(coalesce(sum(q) FILTER (WHERE ret), 0) AS DECIMAL(38,8)) AS in_qty,
+       CAST(coalesce(sum(q) FILTER (WHERE NOT ret), 0) AS DECIMAL(38,8)) AS out_qty
+FROM k GROUP BY ALL
+"""
+
+
+REFUND_BOARD_SQL = _with_summaries(f"""
+, d AS (SELECT shop_id, tag, day, sum(lines) AS settled_lines FROM ds WHERE is_settled AND day {RANGE} GROUP BY ALL),
+r AS (SELECT shop_id, tag, refund_day AS day, sum(refunded_amount) AS refunded_amount, sum(successes) AS successes
+      FROM rs WHERE refund_day {RANGE} GROUP BY ALL),
+cr AS ({current('refund_requests', 'id')}),
+ok AS (SELECT DISTINCT refund_id, shop_id, group_leader_shop_id, channel, refund_day AS day
+       FROM ({REFUND_FACT_SQL}) WHERE refund_status = 6),
+m AS (SELECT ok.*, CAST(epoch_us(coalesce(cr.modify_time, cr.create_time)) - epoch_us(cr.create_time) AS DOUBLE) / 1e6 / 60.0
+                   AS minutes FROM ok LEFT JOIN cr ON cr.id = ok.refund_id),
+hv AS (SELECT shop_id, 'ALL' AS tag, day, minutes FROM m
+       UNION ALL SELECT shop_id, channel, day, minutes FROM m WHERE channel IN ('TC', 'TB')
+       UNION ALL SELECT group_leader_shop_id, 'TG', day, minutes FROM m WHERE channel = 'TG'),
+h AS (SELECT shop_id, tag, day, avg(minutes) AS mm FROM hv WHERE day {RANGE} GROUP BY ALL),
+k AS (SELECT coalesce(d.shop_id, r.shop_id) AS shop_id, coalesce(d.tag, r.tag) AS tag, coalesce(d.day, r.day) AS day,
+             coalesce(settled_lines, 0) AS settled_lines, CAST(coalesce(refunded_amount, 0) AS DECIMAL(38,2)) AS refunded_amount,
+             coalesce(successes, 0) AS successes
+      FROM d FULL JOIN r ON d.shop_id IS NOT DISTINCT FROM r.shop_id AND d.tag = r.tag AND d.day = r.day)
+SELECT k.shop_id, k.tag, k.day, settled_lines, coalesce(h.mm, 0.0) AS mean_minutes, refunded_amount, successes,
+       coalesce(CAST(successes AS DOUBLE) / nullif(settled_lines, 0), 0.0) AS refund_rate
+FROM k LEFT JOIN h ON h.shop_id IS NOT DISTINCT FROM k.shop_id AND h.tag = k.tag AND h.day = k.day
+""")
+
+PRODUCT_TREND_SQL = _with_summaries(f"""
+, ih AS ({ITEM_HISTORY_SQL}),
+lst AS (SELECT shop_id, unnest(generate_series(greatest(valid_from, DATE '2026-03-05'), least(valid_to, DATE '2026-03-25'),
+                                               INTERVAL 1 DAY))::DATE AS day, item_id
+        FROM ih WHERE status = 4 AND valid_from <= DATE '2026-03-25' AND valid_to >= DATE '2026-03-05'),
+li AS (SELECT shop_id, day, count(DISTINCT item_id) AS listed_items FROM lst GROUP BY ALL),
+s AS (SELECT shop_id, day, count(DISTINCT sku_id) FILTER (WHERE paid_amount > 0) AS paid_skus, sum(lines) AS lines,
+             sum(qty) AS ordered_qty, sum(settled_qty) AS settled_qty, sum(paid_amount) AS paid
+      FROM ss WHERE tag = 'ALL' AND day {RANGE} GROUP BY ALL),
+b AS (SELECT shop_id, day, count(DISTINCT buyer_id) AS paying_buyers FROM ds WHERE tag = 'ALL' AND paid = 2 AND day {RANGE} GROUP BY ALL),
+r AS (SELECT shop_id, refund_day AS day, sum(refunded_amount) AS refunded FROM rs WHERE tag = 'ALL' AND refund_day {RANGE} GROUP BY ALL),
+f AS (SELECT shop_id, order_day AS day, sum(freight) AS fr FROM fs WHERE tag = 'ALL' AND order_day {RANGE} GROUP BY ALL),
+u AS (SELECT shop_id, day, count(DISTINCT user_id) AS pu FROM ({CLICK_FACT_SQL})
+      WHERE page_type = 'goods' AND NOT (user_id IS NULL OR trim(user_id) = '') AND day {RANGE} GROUP BY ALL),
+k AS (SELECT shop_id, day FROM s UNION SELECT shop_id, day FROM b UNION SELECT shop_id, day FROM r UNION SELECT shop_id, day FROM f)
+SELECT k.shop_id, k.day, coalesce(listed_items, 0) AS listed_items, coalesce(paid_skus, 0) AS paid_skus,
+       coalesce(paying_buyers, 0) AS paying_buyers, coalesce(lines, 0) AS lines,
+       CAST(coalesce(ordered_qty, 0) AS DECIMAL(38,8)) AS ordered_qty, CAST(coalesce(settled_qty, 0) AS DECIMAL(38,8)) AS settled_qty,
+       CAST(coalesce(paid, 0) - coalesce(refunded, 0) + coalesce(fr, 0) AS DECIMAL(38,2)) AS net_amount,
+       coalesce(CAST(coalesce(paying_buyers, 0) AS DOUBLE) / nullif(coalesce(pu, 0), 0), 0.0) AS buyers_per_page_user
+FROM k LEFT JOIN s ON s.shop_id IS NOT DISTINCT FROM k.shop_id AND s.day = k.day
+LEFT JOIN b ON b.shop_id IS NOT DISTINCT FROM k.shop_id AND b.day = k.day
+LEFT JOIN r ON r.shop_id IS NOT DISTINCT FROM k.shop_id AND r.day = k.day
+LEFT JOIN f ON f.shop_id IS NOT DISTINCT FROM k.shop_id AND f.day = k.day
+LEFT JOIN li ON li.shop_id = k.shop_id AND li.day = k.day
+LEFT JOIN u ON u.shop_id = k.shop_id AND u.day = k.day
+""")
+
 ORACLE_SQL = {
     "order_lines_v1": ORDER_LINES_V1_SQL,
     "shipment_lines_v1": SHIPMENT_LINES_V1_SQL,
@@ -1456,4 +1580,12 @@ ORACLE_SQL = {
     "refund_duration": REFUND_DURATION_SQL,
     "stock_flow_report": STOCK_FLOW_REPORT_SQL,
     "refund_report": REFUND_REPORT_SQL,
+    "customer_analysis": CUSTOMER_ANALYSIS_SQL,
+    "customer_mix": CUSTOMER_MIX_SQL,
+    "traffic_board": TRAFFIC_BOARD_SQL,
+    "sku_traffic_trend": SKU_TRAFFIC_TREND_SQL,
+    "sku_source_mix": SKU_SOURCE_MIX_SQL,
+    "stock_flow_board": STOCK_FLOW_BOARD_SQL,
+    "refund_board": REFUND_BOARD_SQL,
+    "product_trend": PRODUCT_TREND_SQL,
 }

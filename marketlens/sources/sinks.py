@@ -52,3 +52,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(conf).exists(p)
+
+
+def read_evolving(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Read a partitioned table whose partitions were written with different columns.
+
+    With an explicit ``schema`` the current column set is read from every
+    partition, old partitions giving null for columns added later and
+    ignoring columns dropped since; without one, Parquet schemas are merged.
+    """
+    if schema is not None:
+        return spark.read.schema(schema).parquet(path)
+    return spark.read.option("mergeSchema", "true").parquet(path)

@@ -41,16 +41,24 @@ def parse_payload(payload: Column) -> Column:
     return F.from_json(payload, PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
 
 
+def parse_once(df: DataFrame, payload: Column, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``keep`` columns plus the fields of the parsed payload, for rows whose payload is JSON.
+
+    The parsed struct comes out of a generator (``inline`` of a one-element
+    array).  Catalyst does not merge a generator into later projections or
+    push filters through it, so each payload is parsed exactly once instead
+    of once more for every filter that reads a parsed field.
+    """
+    parsed = df.select(*keep, F.inline(F.array(parse_payload(payload))))
+    return parsed.where(F.col("_corrupt").isNull()).drop("_corrupt")
+
+
 def parsed_payloads(log: DataFrame, distinct_lines: bool = True, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Parseable payloads of the log, one row per distinct line; columns ``p.*`` plus ``extra``."""
+    """Parseable payloads of the log, one row per distinct line; the payload fields plus ``extra``."""
     lines = log.where(F.col("line").contains(MARKER))
     if distinct_lines:
         lines = lines.dropDuplicates(["line"])
-    parsed = lines.select(
-        *extra,
-        parse_payload(F.trim(payload_text(F.col("line")))).alias("p"),
-    )
-    return parsed.where(F.col("p").isNotNull() & F.col("p._corrupt").isNull()).select(*extra, "p.*").drop("_corrupt")
+    return parse_once(lines, F.trim(payload_text(F.col("line"))), extra)
 
 
 def with_location(df: DataFrame, ip_col: str, ranges: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.plans.clicks import MARKER, parse_payload, payload_text, with_location
+from marketlens.plans.clicks import MARKER, parse_once, payload_text, with_location
 
 
 def click_stream(log: DataFrame, items: DataFrame, ranges: DataFrame, dedup_delay: str | None = None) -> DataFrame:
@@ -21,10 +21,7 @@ def click_stream(log: DataFrame, items: DataFrame, ranges: DataFrame, dedup_dela
     else:
         lines = lines.dropDuplicates(["line"])
     payload = payload_text(F.col("line"))
-    kept = lines.where(payload.contains("event") & payload.contains("userId")).select(
-        parse_payload(F.trim(payload)).alias("p")
-    )
-    p = kept.where(F.col("p").isNotNull() & F.col("p._corrupt").isNull()).select("p.*")
+    p = parse_once(lines.where(payload.contains("event") & payload.contains("userId")), F.trim(payload))
     home = F.col("event").contains("_home")
     secs = F.floor(F.col("timeIn").try_cast("bigint") / 1000)
     typed = p.select(
@@ -61,14 +58,12 @@ def event_field_catalog(log: DataFrame) -> DataFrame:
         .groupBy("line")
         .agg(F.min("received_at").alias("received_at"))
     )
-    payload = F.trim(payload_text(F.col("line")))
-    p = lines.select("line", "received_at", payload.alias("payload"), parse_payload(payload).alias("j"))
-    p = p.where(
-        F.col("j").isNotNull() & F.col("j._corrupt").isNull() & F.col("j.event").isNotNull() & (F.col("j.event") != "null")
-    )
+    with_payload = lines.withColumn("payload", F.trim(payload_text(F.col("line"))))
+    p = parse_once(with_payload, F.col("payload"), keep=("line", "received_at", "payload"))
+    p = p.where(F.col("event").isNotNull() & (F.col("event") != "null"))
     order = F.struct("received_at", "line")
-    agg = p.groupBy(F.col("j.event").alias("event")).agg(
-        F.min_by(F.col("j.title"), order).alias("title"),
+    agg = p.groupBy("event").agg(
+        F.min_by(F.col("title"), order).alias("title"),
         F.max_by(F.col("payload"), order).alias("_latest"),
         F.min("received_at").alias("_first"),
         F.max("received_at").alias("_last"),

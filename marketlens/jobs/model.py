@@ -69,7 +69,14 @@ class Model:
 
     @cached_property
     def bill_lines(self) -> DataFrame:
-        return FX.bill_lines(self.x)
+        if self.lines_created is None:
+            return FX.bill_lines(self.x)
+        # Shipment lines are created once, so the report window applies at the scan too.
+        start, end = self.lines_created
+        lo = F.lit(f"{start} 00:00:00").cast("timestamp")
+        hi = F.lit(f"{end + _dt.timedelta(days=1)} 00:00:00").cast("timestamp")
+        rows = self.x.outbound_bill_lines.where((F.col("create_time") >= lo) & (F.col("create_time") < hi))
+        return rows.dropDuplicates(["id"])
 
     @cached_property
     def items(self) -> DataFrame:

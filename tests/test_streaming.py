@@ -108,3 +108,11 @@ def test_batch_flags_equal_stream_flags_with_small_batches(spark, sf001):
         spark.conf.set(key, old)
     stream = streams.new_buyer_flags(spark, sf001).select(batch.columns).collect()
     assert sorted(got) == sorted(stream)
+
+
+def test_state_keeps_only_one_year_of_orders():
+    day = 86_400_000_000
+    known = {1: [0, 1], 2: [300 * day, 0], 3: [800 * day, 1]}
+    assert ST._prune(known) == {3: [800 * day, 1]}
+    known = {1: [0, 1], 2: [366 * day, 0]}
+    assert set(ST._prune(known)) == {1, 2}

@@ -116,3 +116,31 @@ def test_state_keeps_only_one_year_of_orders():
     assert ST._prune(known) == {3: [800 * day, 1]}
     known = {1: [0, 1], 2: [366 * day, 0]}
     assert set(ST._prune(known)) == {1, 2}
+
+
+def test_shipment_join_matches_pairs_split_across_batches(spark, sf001, scratch_dir):
+    log = spark.read.schema(SCHEMAS["binlog_entries"]).parquet(os.path.join(sf001, "binlog_entries.parquet"))
+    ev = CH.normalize_changes(log)
+    heads = ev.where("table_name = 'outbound_bill' AND event_type = 'insert'").select(
+        F.col("execute_time").alias("h"), F.col("columns")["id"].alias("bill")
+    )
+    lines = ev.where("table_name = 'outbound_bill_detail' AND event_type = 'insert'").select(
+        F.col("execute_time").alias("l"), F.col("columns")["outbound_bill_id"].alias("bill")
+    )
+    straddle = heads.join(lines, "bill").where("l > h AND l <= h + INTERVAL 10 SECONDS").orderBy("h").first()
+    assert straddle is not None
+    cut = int(straddle.h.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+    src = os.path.join(scratch_dir, "src")
+    log.where(F.col("execute_time") <= cut).coalesce(1).write.parquet(os.path.join(scratch_dir, "p1"))
+    log.where(F.col("execute_time") > cut).coalesce(1).write.parquet(os.path.join(scratch_dir, "p2"))
+    os.makedirs(src)
+    out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
+    for i, part in enumerate(["p1", "p2"]):
+        (f,) = [f for f in os.listdir(os.path.join(scratch_dir, part)) if f.endswith(".parquet")]
+        os.rename(os.path.join(scratch_dir, part, f), os.path.join(src, f"{i}.parquet"))
+        stream = spark.readStream.schema(SCHEMAS["binlog_entries"]).parquet(src)
+        FD.to_files(CH.shipment_join(CH.normalize_changes(stream, dedup_delay="10 minutes")), out, ck)
+    got = spark.read.parquet(out)
+    expected = CH.shipment_join(ev)
+    assert got.exceptAll(expected.select(got.columns)).count() == 0
+    assert expected.select(got.columns).exceptAll(got).count() == 0

@@ -852,8 +852,8 @@ sl AS ({SHIPMENT_LINES_V1_SQL}),
 tc AS (SELECT shop_id, 'TC' AS channel, buyer_id, settled, CAST(num AS DECIMAL(38,8)) AS qty, list_amount AS amount,
               profit AS income FROM v WHERE channel = 'TC'),
 tb AS (SELECT sl.shop_id, 'TB' AS channel, v.buyer_id, v.settled, CAST(sl.real_outbound_num AS DECIMAL(38,8)) AS qty,
-              CAST(round(sl.real_outbound_num * sl.price, 2) AS DECIMAL(18,2)) AS amount,
-              CAST(round(v.cost_price * sl.real_outbound_num, 2) AS DECIMAL(18,2)) AS income
+              sl.real_outbound_num * sl.price AS amount,
+              v.cost_price * sl.real_outbound_num AS income
        FROM sl JOIN v ON sl.order_detail_id = v.line_id WHERE NOT sl.is_return AND sl.ship_day {WINDOW}),
 u AS (SELECT * FROM tc UNION ALL SELECT * FROM tb),
 t AS (SELECT *, channel AS tag FROM u UNION ALL SELECT *, 'all' FROM u),

@@ -71,10 +71,11 @@ def deal_report(lines_v1: DataFrame, ship_v1: DataFrame, start, end) -> DataFram
         .select(
             "shop_id", F.lit("TB").alias("channel"), "buyer_id", "settled",
             F.col("real_outbound_num").cast("decimal(38,8)").alias("qty"),
-            F.round(F.col("real_outbound_num") * F.col("price"), 2).cast("decimal(18,2)").alias("amount"),
-            F.round(F.col("cost_price") * F.col("real_outbound_num"), 2).cast("decimal(18,2)").alias("income"),
+            (F.col("real_outbound_num") * F.col("price")).alias("amount"),
+            (F.col("cost_price") * F.col("real_outbound_num")).alias("income"),
         )
     )
+    # Wholesale amounts are exact products (4 decimals); totals round to cents once.
     rows = with_tags(tc.unionByName(tb), F.col("channel"))
     st = F.col("settled")
     agg = rows.groupBy("shop_id", "tag").agg(

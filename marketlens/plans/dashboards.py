@@ -14,6 +14,7 @@ from marketlens.functions.columns import blank, safe_ratio, seconds_between, to_
 from marketlens.operators.align import align_on_keys
 from marketlens.operators.ranking import top_n_per_group
 from marketlens.operators.sketches import daily_sketches, merged_estimate
+from marketlens.plans.reports import visitor_level
 
 
 def _rng(df: DataFrame, col: str, start, end) -> DataFrame:
@@ -527,10 +528,8 @@ def traffic_board(visits: DataFrame, deal: DataFrame, start, end, source: str =
 
 def sku_traffic_trend(click_fact: DataFrame, start, end) -> DataFrame:
     """Per shop, SKU and day: visitors, exits per visitor and product-page dwell per visitor."""
-    from marketlens.plans.reports import _visitor_level
-
     c = _rng(click_fact.where(F.col("sku_id").isNotNull()), "day", start, end)
-    v = _visitor_level(c, ["shop_id", "sku_id", "day"])
+    v = visitor_level(c, ["shop_id", "sku_id", "day"])
     agg = v.groupBy("shop_id", "sku_id", "day").agg(
         F.count(F.lit(1)).alias("uv"),
         F.sum(F.col("exit_goods").cast("long")).alias("_exits"),

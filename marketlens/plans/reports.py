@@ -293,7 +293,7 @@ def newest_items(items: DataFrame, n: int | None = 10) -> DataFrame:
 # ---------------------------------------------------------------- traffic
 
 
-def _visitor_level(clicks: DataFrame, keys: list[str]) -> DataFrame:
+def visitor_level(clicks: DataFrame, keys: list[str]) -> DataFrame:
     """Per visitor within ``keys``: views, dwell and whether the last click is a product page."""
     goods = F.col("page_type") == "goods"
     return clicks.groupBy(*keys, "visitor").agg(
@@ -315,7 +315,7 @@ def sku_traffic(click_fact: DataFrame, start, end) -> DataFrame:
     """Per shop, SKU and source (and all): PV, UV, product-page dwell per UV and exit rate."""
     rows = click_fact.where(F.col("sku_id").isNotNull() & in_window("day", start, end))
     rows = with_tags(rows, F.col("source"), name="src")
-    v = _visitor_level(rows, ["shop_id", "sku_id", "src"])
+    v = visitor_level(rows, ["shop_id", "sku_id", "src"])
     agg = v.groupBy("shop_id", "sku_id", "src").agg(
         F.sum("views").alias("pv"),
         F.count(F.lit(1)).alias("uv"),
@@ -353,7 +353,7 @@ def sku_report(lines_v1: DataFrame, traffic: DataFrame, start, end) -> DataFrame
 def traffic_report(click_fact: DataFrame, lines_v1: DataFrame, start, end) -> DataFrame:
     """Per shop and source (and all): PV, UV, users, bounce, dwell, PV per UV and buyer conversion."""
     rows = with_tags(click_fact.where(in_window("day", start, end)), F.col("source"), name="source_tag")
-    v = _visitor_level(rows, ["shop_id", "source_tag"])
+    v = visitor_level(rows, ["shop_id", "source_tag"])
     per_visitor = v.groupBy("shop_id", "source_tag").agg(
         F.sum("views").alias("pv"),
         F.count(F.lit(1)).alias("uv"),

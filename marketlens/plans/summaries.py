@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import blank, money, seconds_between, to_money_sum, to_qty_sum
+from marketlens.functions.columns import blank, channel_v2, money, seconds_between, to_money_sum, to_qty_sum
 
 DEAL_GRAIN = ["day", "tag", "shop_id", "buyer_id", "sku_id", "order_id", "paid", "is_settled", "po_flag"]
 
@@ -195,8 +195,6 @@ def visit_summary(click_fact: DataFrame) -> DataFrame:
 
 def _order_days(orders: DataFrame) -> DataFrame:
     """Per (shop, buyer, order day): the day's representative order (paid first, then lowest id)."""
-    from marketlens.functions.columns import channel_v2
-
     o = orders.where(F.col("buyer_id").isNotNull()).select(
         "shop_id", "buyer_id", F.to_date("create_time").alias("day"),
         channel_v2(F.col("order_type")).alias("channel"), "paid", "order_id",

@@ -17,7 +17,14 @@ def click_stream(log: DataFrame, items: DataFrame, ranges: DataFrame, dedup_dela
     """
     lines = log.where(F.col("line").contains(MARKER))
     if dedup_delay:
-        lines = lines.withWatermark("received_at", dedup_delay).dropDuplicatesWithinWatermark(["line"])
+        # State keeps one key per line seen within the delay; a SHA-256 digest
+        # keeps that key at 32 bytes however long the line is.
+        lines = (
+            lines.withColumn("_digest", F.sha2(F.col("line"), 256))
+            .withWatermark("received_at", dedup_delay)
+            .dropDuplicatesWithinWatermark(["_digest"])
+            .drop("_digest")
+        )
     else:
         lines = lines.dropDuplicates(["line"])
     payload = payload_text(F.col("line"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators.history import HistorySpec, merge_day, versions
-from marketlens.sources.sinks import overwrite_partitions, path_exists, staged
+from marketlens.sources.sinks import overwrite_partitions, path_exists, replace_via_stage
 from marketlens.sources.tables import SCHEMAS
 
 ORDER_COLUMNS = [f.name for f in SCHEMAS["trade_orders"].fields if f.name != "dt"]
@@ -53,8 +53,10 @@ def merge_history_day(spark: SparkSession, history_path: str, day_extract: DataF
     in_parts = history.join(F.broadcast(parts), "create_day", "left_semi")
     touched_keys = merge_day(in_parts, day_extract, spec)
     kept = in_parts.join(touched_keys.select(spec.key).distinct(), spec.key, "left_anti")
-    rebuilt = staged(kept.unionByName(touched_keys), "history-stage")
-    overwrite_partitions(rebuilt, history_path, ["create_day"])
+    replace_via_stage(
+        kept.unionByName(touched_keys), "history-stage",
+        lambda rebuilt: overwrite_partitions(rebuilt, history_path, ["create_day"]),
+    )
 
 
 def versions_of_first_day(day_extract: DataFrame, spec: HistorySpec) -> DataFrame:

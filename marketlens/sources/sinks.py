@@ -27,12 +27,25 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
     out.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """Materialise ``df`` in a fresh staging folder under the checkpoint folder and read it back."""
+def replace_via_stage(df: DataFrame, name: str, write) -> None:
+    """Stage ``df``, run ``write`` on the staged copy, then remove the staging folder.
+
+    The staging folder is made here in this run, so removing it after the
+    write has committed touches nothing else.
+    """
     spark: SparkSession = df.sparkSession
     path = scratch_path(spark, name)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    write(spark.read.parquet(path))
+    remove_own_path(spark, path)
+
+
+def remove_own_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder this library created earlier in the same run."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(conf).delete(p, True)
 
 
 def write_report(df: DataFrame, path: str, period: str, period_label) -> None:

@@ -11,11 +11,13 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.jobs.model import SummaryModel
 from marketlens.plans import facts as FX
 from marketlens.sources.sinks import overwrite_partitions, write_summary
 from marketlens.session import use_business_clock
+from marketlens.sources.tables import Extracts
 
 # Stored tables and the day column each is partitioned by.
 DAILY_TABLES = {
@@ -98,3 +100,75 @@ class StoredSummaries:
     @cached_property
     def item_history(self) -> DataFrame:
         return self._read("item_history")
+
+
+# ---------------------------------------------------------------- incremental nightly refresh
+
+ORDER_KEYED = ["trade_orders", "trade_order_lines", "refund_requests", "refund_request_lines",
+               "outbound_bills", "outbound_bill_lines"]
+ORDER_SUMMARIES = {"deal_summary": "day", "sku_summary": "day", "freight_summary": "order_day",
+                   "refund_summary": "refund_day"}
+
+
+def affected_days(x: Extracts, extract_day) -> DataFrame:
+    """Summary days whose rows can change when the extract of ``extract_day`` arrives.
+
+    Any order named by that day's rows moves the day its order, its
+    shipments and its refunds were created on: order rows are summarised
+    by order day, wholesale rows by shipment day and refunds by refund day.
+    """
+    d = F.lit(extract_day).cast("date")
+    touched = None
+    for t in ORDER_KEYED:
+        ids = x.read(t).where(F.col("dt") == d).select("order_id")
+        touched = ids if touched is None else touched.unionByName(ids)
+    touched = touched.distinct()
+    days = None
+    for t in ("trade_orders", "outbound_bills", "refund_requests"):
+        part = x.read(t).join(touched, "order_id", "left_semi").select(F.to_date("create_time").alias("day"))
+        days = part if days is None else days.unionByName(part)
+    return days.where(F.col("day").isNotNull()).distinct()
+
+
+class DayScopedExtracts(Extracts):
+    """Extracts limited to the orders whose rows land on the given summary days.
+
+    Those are the orders created on the days, plus the orders of shipments
+    and refunds created on them, so every row of those day partitions is
+    rebuilt and nothing else is read past the scan and one semi join.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, days: list):
+        super().__init__(spark, root)
+        lits = [F.lit(day).cast("date") for day in days]
+        scope = None
+        for t in ("trade_orders", "outbound_bills", "refund_requests"):
+            ids = super().read(t).where(F.to_date("create_time").isin(*lits)).select("order_id")
+            scope = ids if scope is None else scope.unionByName(ids)
+        self.scope = scope.distinct()
+
+    def read(self, name: str) -> DataFrame:
+        df = super().read(name)
+        if name in ORDER_KEYED:
+            return df.join(self.scope, "order_id", "left_semi")
+        return df
+
+
+def refresh_days(spark: SparkSession, root: str, warehouse: str, extract_day) -> list:
+    """Rebuild only the order, freight and refund summary days that ``extract_day`` changes.
+
+    Returns the refreshed days.  The day list is small (calendar days), so it
+    is the only thing brought to the driver.
+    """
+    use_business_clock(spark)
+    days = sorted(r.day for r in affected_days(Extracts(spark, root), extract_day).collect())
+    if not days:
+        return []
+    m = SummaryModel(spark, root)
+    m.x = DayScopedExtracts(spark, root, days)
+    frames = {name: getattr(m, name) for name in ORDER_SUMMARIES}
+    lits = [F.lit(day).cast("date") for day in days]
+    for name, df in frames.items():
+        day_col = ORDER_SUMMARIES[name]
+        write_summary(df.where(df[day_col].isin(*lits)), f"{warehouse}/{name}", day_col=day_col)
+    return days

@@ -8,13 +8,16 @@ prunes to its partitions instead of rebuilding facts from the extracts.
 
 from __future__ import annotations
 
+import datetime as _dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.jobs.model import SummaryModel
+from marketlens.plans import clicks as C
 from marketlens.plans import facts as FX
+from marketlens.plans import summaries as S
 from marketlens.sources.sinks import overwrite_partitions, write_summary
 from marketlens.session import use_business_clock
 from marketlens.sources.tables import Extracts
@@ -172,3 +175,29 @@ def refresh_days(spark: SparkSession, root: str, warehouse: str, extract_day) ->
         day_col = ORDER_SUMMARIES[name]
         write_summary(df.where(df[day_col].isin(*lits)), f"{warehouse}/{name}", day_col=day_col)
     return days
+
+
+def refresh_click_days(spark: SparkSession, root: str, warehouse: str, received_day, skew_days: int = 1) -> list:
+    """Rebuild the click fact and visit summary days touched by lines received on ``received_day``.
+
+    A line arrives after its click, so every line of an affected click day
+    was received on or after that day; only lines received from the earliest
+    affected day (less ``skew_days`` for collector clocks) are read, through
+    a pushed range on ``received_at``.
+    """
+    use_business_clock(spark)
+    x = Extracts(spark, root)
+    lo = F.lit(f"{received_day} 00:00:00").cast("timestamp")
+    hi = F.lit(f"{received_day + _dt.timedelta(days=1)} 00:00:00").cast("timestamp")
+    day_lines = x.click_log.where((F.col("received_at") >= lo) & (F.col("received_at") < hi))
+    touched = C.clean_clicks(C.parsed_payloads(day_lines)).select("day").where(F.col("day").isNotNull()).distinct()
+    days = sorted(r.day for r in touched.collect())
+    if not days:
+        return []
+    since = F.lit(f"{days[0] - _dt.timedelta(days=skew_days)} 00:00:00").cast("timestamp")
+    lits = [F.lit(day).cast("date") for day in days]
+    clicks = C.click_fact(x.click_log.where(F.col("received_at") >= since), x.ip_ranges).where(F.col("day").isin(*lits))
+    write_summary(clicks, f"{warehouse}/click_fact", day_col="day")
+    stored = spark.read.parquet(f"{warehouse}/click_fact").where(F.col("day").isin(*lits))
+    write_summary(S.visit_summary(stored), f"{warehouse}/visit_summary", day_col="day")
+    return days

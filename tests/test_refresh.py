@@ -39,3 +39,33 @@ def test_refresh_equals_rebuild(spark, sf0001, scratch_dir):
         b = spark.read.parquet(os.path.join(full, name)).select(a.columns)
         assert a.exceptAll(b).count() == 0, name
         assert b.exceptAll(a).count() == 0, name
+
+
+def test_click_refresh_equals_rebuild(spark, sf0001, scratch_dir):
+    from marketlens.jobs.warehouse import refresh_click_days
+
+    log = Extracts(spark, sf0001).click_log
+    days = sorted(r.d for r in log.select(F.to_date("received_at").alias("d")).distinct().collect())
+    cut, later = days[len(days) // 2], days[len(days) // 2 + 1: len(days) // 2 + 4]
+
+    def root_until(i, last):
+        root = os.path.join(scratch_dir, f"croot-{i}")
+        for name in SCHEMAS:
+            df = Extracts(spark, sf0001).read(name)
+            if name == "click_log":
+                df = df.where(F.to_date("received_at") <= F.lit(last).cast("date"))
+            df.write.mode("overwrite").parquet(os.path.join(root, f"{name}.parquet"))
+        return root
+
+    wh = os.path.join(scratch_dir, "cwh")
+    publish(spark, root_until(0, cut), wh)
+    for i, d in enumerate(later, start=1):
+        root = root_until(i, d)
+        refresh_click_days(spark, root, wh, d)
+    full = os.path.join(scratch_dir, "cfull")
+    publish(spark, root, full)
+    for name in ("click_fact", "visit_summary"):
+        a = spark.read.parquet(os.path.join(wh, name))
+        b = spark.read.parquet(os.path.join(full, name)).select(a.columns)
+        assert a.exceptAll(b).count() == 0, name
+        assert b.exceptAll(a).count() == 0, name

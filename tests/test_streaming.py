@@ -144,3 +144,28 @@ def test_shipment_join_matches_pairs_split_across_batches(spark, sf001, scratch_
     expected = CH.shipment_join(ev)
     assert got.exceptAll(expected.select(got.columns)).count() == 0
     assert expected.select(got.columns).exceptAll(got).count() == 0
+
+
+def test_current_tables_equal_latest_state(spark, sf001, scratch_dir):
+    from marketlens.plans.facts import current_items
+    from marketlens.sources.tables import Extracts
+
+    x = Extracts(spark, sf001)
+    items = current_items(x)
+    stream = CH.normalize_changes(x.read_stream("binlog_entries"), dedup_delay="10 minutes")
+    frames = FD.live_feed_frames(stream, x.read_stream("click_log"), items, x.ip_ranges)
+    out, ck = os.path.join(scratch_dir, "current"), os.path.join(scratch_dir, "ck")
+    FD.run_current_tables(frames, out, ck)
+    batch = CH.normalize_changes(x.binlog_entries)
+    expected = {
+        "order_lines": CH.latest_state(CH.order_line_stream(batch, items).drop("execute_time"), "id"),
+        "refunds": CH.latest_state(CH.refund_stream(batch).drop("execute_time"), "id"),
+        "refund_lines": CH.latest_state(CH.refund_line_stream(batch).drop("execute_time"), "id"),
+        "orders": CH.latest_state(CH.order_stream(batch).drop("execute_time"), "order_id"),
+    }
+    for name, exp in expected.items():
+        got = FD.read_current(spark, os.path.join(out, name)).select(exp.columns)
+        assert got.exceptAll(exp).count() == 0, name
+        assert exp.exceptAll(got).count() == 0, name
+    ships = FD.read_current(spark, os.path.join(out, "shipments"))
+    assert ships.count() == ships.select("line_id").distinct().count() == CH.shipment_join(batch).count()

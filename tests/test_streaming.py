@@ -6,8 +6,10 @@ import datetime as dt
 import os
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
+from conftest import data_root
 from marketlens.sources.tables import SCHEMAS
 from marketlens.streaming import changes as CH
 from marketlens.streaming import feeds as FD
@@ -169,3 +171,37 @@ def test_current_tables_equal_latest_state(spark, sf001, scratch_dir):
         assert exp.exceptAll(got).count() == 0, name
     ships = FD.read_current(spark, os.path.join(out, "shipments"))
     assert ships.count() == ships.select("line_id").distinct().count() == CH.shipment_join(batch).count()
+
+
+def _brute_force_flags(events: pd.DataFrame) -> dict:
+    """The rule read literally, over every earlier event of the pair, with no state or pruning."""
+    out = {}
+    day = 86_400_000_000
+    events = events.sort_values(["log_file", "log_offset", "row_index"])
+    for _, pair in events.groupby(["shop_id", "buyer_id"], sort=False):
+        rows = pair.to_dict("records")
+        flags = []
+        for i, e in enumerate(rows):
+            paying = e["paid"] == 2 and e["buyer_id"] != 0
+            flag = 0
+            if paying:
+                earlier = [(r, f) for r, f in zip(rows[:i], flags) if r["paid"] == 2 and r["buyer_id"] != 0]
+                own_flagged = any(f == 1 for r, f in earlier if r["order_id"] == e["order_id"])
+                others = [r["_t"] for r, _ in earlier if r["order_id"] != e["order_id"]]
+                flag = 1 if own_flagged or not others or (e["_t"] - max(others)) // day > 365 else 0
+            flags.append(flag)
+            out[(e["log_file"], e["log_offset"], e["row_index"])] = flag
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_flags_match_brute_force(spark, folder):
+    from marketlens.jobs import streams
+    from marketlens.sources.tables import Extracts
+
+    root = os.path.join(data_root(), folder)
+    log = Extracts(spark, root).binlog_entries
+    events = ST._event_frame(CH.order_stream(CH.normalize_changes(log))).drop("execute_time").toPandas()
+    expected = _brute_force_flags(events)
+    got = {(r.log_file, r.log_offset, r.row_index): r.new_buyer for r in streams.new_buyer_flags(spark, root).collect()}
+    assert got == expected

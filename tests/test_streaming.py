@@ -205,3 +205,83 @@ def test_flags_match_brute_force(spark, folder):
     expected = _brute_force_flags(events)
     got = {(r.log_file, r.log_offset, r.row_index): r.new_buyer for r in streams.new_buyer_flags(spark, root).collect()}
     assert got == expected
+
+
+def _live_frames(root):
+    from helpers import duck
+    from marketlens.plans import oracle_sql as Q
+
+    con = duck(root)
+    orders = con.sql(Q.LIVE_ORDERS_SQL).df()
+    lines = con.sql(Q.LIVE_LINES_SQL).df()
+    refunds = con.sql(Q.LIVE_REFUNDS_SQL).df()
+    rlines = con.sql(Q.LIVE_REFUND_LINES_SQL).df()
+    clicks = con.sql(Q.CLICK_STREAM_SQL).df()
+    events = con.sql(Q.ORDER_EVENTS_SQL).df()
+    return orders, lines, refunds, rlines, clicks, events
+
+
+def _flags_frame(events):
+    ev = events[events["event_type"] != "delete"].copy()
+    ev["_t"] = (ev["payment_time"].fillna(ev["execute_time"]).astype("datetime64[us]").astype("int64"))
+    flags = _brute_force_flags(ev)
+    ev["new_buyer"] = [flags[(a, b, c)] for a, b, c in zip(ev["log_file"], ev["log_offset"], ev["row_index"])]
+    return ev
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_live_new_vs_returning_by_hand(spark, folder):
+    from marketlens.jobs import live
+
+    root = os.path.join(data_root(), folder)
+    orders, _, _, _, _, events = _live_frames(root)
+    ev = _flags_frame(events)
+    paying = ev[ev["paid"] == 2].sort_values(["log_file", "log_offset", "row_index"])
+    latest = paying.groupby("order_id")["new_buyer"].last()
+    o = orders[(orders["day"] == pd.Timestamp("2026-03-14")) & (orders["paid"] == 2)].copy()
+    o["flag"] = o["order_id"].map(latest).fillna(0)
+    expected = {
+        shop: (int((g["flag"] == 1).sum()), int((g["flag"] != 1).sum())) for shop, g in o.groupby("shop_id")
+    }
+    got = {r.shop_id: (r.new_orders, r.returning_orders) for r in live.live_new_vs_returning(spark, root).collect()}
+    assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_live_overview_by_hand(spark, folder):
+    from marketlens.jobs import live
+
+    root = os.path.join(data_root(), folder)
+    orders, lines, refunds, rlines, clicks, events = _live_frames(root)
+    ev = _flags_frame(events)
+    flagged = set(ev.loc[ev["new_buyer"] == 1, "order_id"])
+    d = pd.Timestamp("2026-03-14")
+    ln = lines[lines["day"] == d]
+    o = orders[(orders["day"] == d) & (orders["paid"] == 2)]
+    c = clicks[(clicks["day"] == d) & clicks["shop_id"].fillna("").str.strip().str.fullmatch(r"[0-9]+")].copy()
+    c["visitor"] = [t if isinstance(t, str) and t.strip() else ip for t, ip in zip(c["login_token"], c["ip"])]
+    c["sid"] = c["shop_id"].str.strip().astype("int64")
+    ok = set(refunds.loc[refunds["refund_status"] == 6, "id"])
+    rl = rlines[(rlines["day"] == d) & rlines["refund_id"].isin(ok)].merge(
+        refunds[["id", "shop_id"]].rename(columns={"id": "refund_id", "shop_id": "rshop"}), on="refund_id")
+    expected = {}
+    for shop, g in ln.groupby("shop_id"):
+        so = o[o["shop_id"] == shop]
+        buyers = set(so.loc[so["buyer_id"] != 0, "buyer_id"])
+        new = set(so.loc[(so["buyer_id"] != 0) & so["order_id"].isin(flagged), "buyer_id"])
+        sc = c[c["sid"] == shop]
+        expected[shop] = (
+            round(float((so["total_money"] - so["discount_money"]).sum()), 2),
+            so["order_id"].nunique(), len(buyers), len(new),
+            round(float(((g["payment_price"] - g["cost_price"]) * g["num"]).sum()), 2),
+            sc["visitor"].nunique(), len(sc),
+            round(float((rl.loc[rl["rshop"] == shop, "refund_num"] * rl.loc[rl["rshop"] == shop, "refund_price"]).sum()), 2),
+        )
+    got = {
+        r.shop_id: (float(r.net_amount), r.orders, r.buyers, r.new_buyers, float(r.income), r.uv, r.pv,
+                    float(r.refunded_amount))
+        for r in live.live_overview(spark, root).collect()
+    }
+    assert got.keys() == expected.keys()
+    for shop in got:
+        assert all(abs(a - b) < 1e-6 for a, b in zip(got[shop], expected[shop])), (shop, got[shop], expected[shop])

@@ -1,6 +1,7 @@
 """Run one job from the command line and write its result as Parquet.
 
-    spark-submit --py-files marketlens.zip -m marketlens JOB ROOT OUT [--partition-by COL ...]
+    spark-submit --py-files marketlens.zip marketlens/__main__.py JOB ROOT OUT [--partition-by COL ...]
+    python -m marketlens JOB ROOT OUT [--partition-by COL ...]
 
 JOB is a job name (for example ``deal_report`` or ``overview``), ROOT the
 folder of input tables and OUT the folder to write.  With ``--partition-by``

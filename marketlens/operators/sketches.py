@@ -13,7 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_LG_K = 12
+# 2**14 buckets: about 0.8% relative standard error, so a 5% tolerance is
+# about six standard errors even for a shop with millions of visitors.
+# Small sets stay in the compact exact mode, so storage grows only for big
+# shops.
+DEFAULT_LG_K = 14
 
 
 def daily_sketches(df: DataFrame, keys: Sequence[str], value: Column, lg_k: int = DEFAULT_LG_K, extra=()) -> DataFrame:

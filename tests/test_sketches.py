@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from marketlens.jobs.model import DASHBOARD_RANGE, SummaryModel
-from marketlens.operators.sketches import merged_estimate
+from marketlens.operators.sketches import DEFAULT_LG_K, merged_estimate
 from marketlens.plans import dashboards as B
 
 
@@ -23,7 +23,7 @@ def test_visitor_estimate_within_bound_and_merge_equals_one_pass(spark, sf001):
         bound = 2 if r.exact < 40 else 0.05 * r.exact
         assert abs(r.visitors_estimate - r.exact) <= bound
     one_pass = merged_estimate(
-        clicks.groupBy("shop_id").agg(F.hll_sketch_agg("visitor", 12).alias("sketch")), ["shop_id"]
+        clicks.groupBy("shop_id").agg(F.hll_sketch_agg("visitor", DEFAULT_LG_K).alias("sketch")), ["shop_id"]
     )
     merged = {r.shop_id: r.visitors_estimate for r in est.collect()}
     for r in one_pass.collect():

@@ -42,3 +42,19 @@ def test_buyer_estimate_within_bound(spark, sf001):
         bound = 2 if r.exact < 40 else 0.05 * r.exact
         assert abs(r.buyers_estimate - r.exact) <= bound
         assert r.paid_amount == r.pa
+
+
+def test_merge_equals_one_pass_at_large_counts(spark):
+    # Made-up visitors: 300,000 ids spread over ten days, many seen on several days.
+    rows = spark.range(600_000).select(
+        F.lit(1).alias("shop_id"),
+        (F.col("id") % 10).alias("day"),
+        (F.col("id") % 300_000).cast("string").alias("visitor"),
+    )
+    daily = rows.groupBy("shop_id", "day").agg(F.hll_sketch_agg("visitor", DEFAULT_LG_K).alias("sketch"))
+    merged = merged_estimate(daily, ["shop_id"]).collect()[0].estimate
+    one = merged_estimate(
+        rows.groupBy("shop_id").agg(F.hll_sketch_agg("visitor", DEFAULT_LG_K).alias("sketch")), ["shop_id"]
+    ).collect()[0].estimate
+    assert merged == one
+    assert abs(merged - 300_000) <= 0.05 * 300_000

@@ -14,11 +14,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.jobs import reports as RJ
 from marketlens.jobs.model import SummaryModel
 from marketlens.plans import clicks as C
 from marketlens.plans import facts as FX
 from marketlens.plans import summaries as S
-from marketlens.sources.sinks import overwrite_partitions, write_summary
+from marketlens.plans.reports import period_window
+from marketlens.sources.sinks import overwrite_partitions, write_report, write_summary
 from marketlens.session import use_business_clock
 from marketlens.sources.tables import Extracts
 
@@ -201,3 +203,20 @@ def refresh_click_days(spark: SparkSession, root: str, warehouse: str, received_
     stored = spark.read.parquet(f"{warehouse}/click_fact").where(F.col("day").isin(*lits))
     write_summary(S.visit_summary(stored), f"{warehouse}/visit_summary", day_col="day")
     return days
+
+
+# Shop reports stored per period; each takes a (start, end) window.
+PERIOD_REPORTS = [
+    "refund_reasons", "refund_skus", "refund_report", "customer_report", "top_customers", "product_overview",
+    "top_products_by_sales", "top_products_by_profit", "purchase_report", "sku_traffic", "sku_report",
+    "traffic_report", "stock_flow_report",
+]
+
+
+def publish_reports(spark: SparkSession, root: str, reports_dir: str, day, period: str) -> None:
+    """Write every shop report for the period ending on ``day``, replacing that period's earlier rows."""
+    start, end, label = period_window(day, period)
+    write_report(RJ.deal_report(spark, root, day=day, period=period), f"{reports_dir}/deal_report", period, label)
+    for name in PERIOD_REPORTS:
+        df = getattr(RJ, name)(spark, root, window=(start, end))
+        write_report(df, f"{reports_dir}/{name}", period, label)

@@ -28,16 +28,20 @@ LIVE_RANGE = (_dt.date(2026, 3, 1), _dt.date(2026, 3, 30))
 class Model:
     """The detail layer over one set of extracts, each layer planned once per run."""
 
-    def __init__(self, spark: SparkSession, root: str, lines_created: tuple | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, lines_created: tuple | None = None, extracts: Extracts | None = None
+    ):
         """``lines_created=(start, end)`` limits order lines to those created in those days.
 
         Every version of a line keeps its creation time, so the limit can be
         applied at the scan (a pushed timestamp range) before current versions
         are taken; reports whose rows are order lines of a window use it.
+        ``extracts`` replaces the plain table reader (for example with one
+        limited to some orders).
         """
         use_business_clock(spark)
         self.spark = spark
-        self.x = Extracts(spark, root)
+        self.x = extracts if extracts is not None else Extracts(spark, root)
         self.lines_created = lines_created
 
     @cached_property

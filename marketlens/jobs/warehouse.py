@@ -169,8 +169,7 @@ def refresh_days(spark: SparkSession, root: str, warehouse: str, extract_day) ->
     days = sorted(r.day for r in affected_days(Extracts(spark, root), extract_day).collect())
     if not days:
         return []
-    m = SummaryModel(spark, root)
-    m.x = DayScopedExtracts(spark, root, days)
+    m = SummaryModel(spark, root, extracts=DayScopedExtracts(spark, root, days))
     frames = {name: getattr(m, name) for name in ORDER_SUMMARIES}
     lits = [F.lit(day).cast("date") for day in days]
     for name, df in frames.items():

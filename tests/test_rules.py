@@ -127,3 +127,18 @@ def test_traffic_example(spark):
     )
     r = {x.source: x for x in R.traffic_report(clicks, lines, dt.date(2026, 3, 13), dt.date(2026, 3, 20)).collect()}
     assert (r["all"].pv, r["all"].uv, r["all"].dwell_per_uv, r["all"].bounce_rate) == (3, 2, 15.0, 0.5)
+
+
+def test_range_lookup_without_broadcast_gives_the_same_rows(spark, sf001):
+    import os
+
+    from marketlens.operators.rangejoin import lookup_range
+    from marketlens.sources.tables import Extracts
+
+    x = Extracts(spark, sf001)
+    ips = C.parsed_payloads(x.click_log).select("ip").distinct()
+    key = ip_number(F.col("ip"))
+    small = lookup_range(ips, key, x.ip_ranges, "ip_start", "ip_end", ["location"])
+    big = lookup_range(ips, key, x.ip_ranges, "ip_start", "ip_end", ["location"], broadcast_max_rows=0)
+    assert small.exceptAll(big).count() == 0 and big.exceptAll(small).count() == 0
+    assert os.path.isdir(sf001)

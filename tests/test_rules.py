@@ -130,8 +130,6 @@ def test_traffic_example(spark):
 
 
 def test_range_lookup_without_broadcast_gives_the_same_rows(spark, sf001):
-    import os
-
     from marketlens.operators.rangejoin import lookup_range
     from marketlens.sources.tables import Extracts
 
@@ -141,4 +139,3 @@ def test_range_lookup_without_broadcast_gives_the_same_rows(spark, sf001):
     small = lookup_range(ips, key, x.ip_ranges, "ip_start", "ip_end", ["location"])
     big = lookup_range(ips, key, x.ip_ranges, "ip_start", "ip_end", ["location"], broadcast_max_rows=0)
     assert small.exceptAll(big).count() == 0 and big.exceptAll(small).count() == 0
-    assert os.path.isdir(sf001)

@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 from marketlens.jobs import reports as RJ
 from marketlens.jobs.model import SummaryModel
+from marketlens.operators.history import build_history
 from marketlens.plans import clicks as C
 from marketlens.plans import facts as FX
 from marketlens.plans import summaries as S
+from marketlens.plans.history import SPECS, merge_history_day
 from marketlens.plans.reports import period_window
 from marketlens.sources.sinks import overwrite_partitions, write_report, write_summary
 from marketlens.session import use_business_clock
@@ -219,3 +221,23 @@ def publish_reports(spark: SparkSession, root: str, reports_dir: str, day, perio
     for name in PERIOD_REPORTS:
         df = getattr(RJ, name)(spark, root, window=(start, end))
         write_report(df, f"{reports_dir}/{name}", period, label)
+
+
+def load_histories(spark: SparkSession, root: str, warehouse: str, until=None) -> None:
+    """First load of every history table from all extract days (up to ``until``), by creation day."""
+    use_business_clock(spark)
+    x = Extracts(spark, root)
+    for table, spec in SPECS.items():
+        rows = x.read(table)
+        if until is not None:
+            rows = rows.where(F.col("dt") <= F.lit(until).cast("date"))
+        overwrite_partitions(build_history(rows, spec), f"{warehouse}/history/{table}", ["create_day"])
+
+
+def refresh_histories(spark: SparkSession, root: str, warehouse: str, extract_day) -> None:
+    """Merge one extract day into every stored history, rewriting only the creation days it touches."""
+    use_business_clock(spark)
+    x = Extracts(spark, root)
+    for table, spec in SPECS.items():
+        day_rows = x.read(table).where(F.col("dt") == F.lit(extract_day).cast("date"))
+        merge_history_day(spark, f"{warehouse}/history/{table}", day_rows, spec)

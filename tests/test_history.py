@@ -43,3 +43,21 @@ def test_day_by_day_merge_equals_one_load_and_rerun_is_stable(spark, sf0001, scr
     cols = expected.columns
     assert stored.select(cols).exceptAll(expected).count() == 0
     assert expected.exceptAll(stored.select(cols)).count() == 0
+
+
+def test_every_history_refreshes_day_by_day(spark, sf0001, scratch_dir):
+    from marketlens.jobs.warehouse import load_histories, refresh_histories
+
+    x = Extracts(spark, sf0001)
+    days = sorted(r.dt for r in x.trade_orders.select("dt").distinct().collect())
+    cut, later = days[len(days) // 2], days[len(days) // 2 + 1: len(days) // 2 + 3]
+    wh = os.path.join(scratch_dir, "wh")
+    load_histories(spark, sf0001, wh, until=cut)
+    for d in later:
+        refresh_histories(spark, sf0001, wh, d)
+    for table, spec in SPECS.items():
+        upto = x.read(table).where(F.col("dt") <= F.lit(later[-1]))
+        expected = public_columns(build_history(upto, spec), spec)
+        stored = public_columns(spark.read.parquet(os.path.join(wh, "history", table)), spec)
+        assert stored.exceptAll(expected).count() == 0, table
+        assert expected.exceptAll(stored).count() == 0, table

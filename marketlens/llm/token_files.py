@@ -30,7 +30,7 @@ WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Ids in a block; a multiple of eight.
 BLOCK = 1 << 16
 #: Units whose ids an encoder remembers at most, to bound its memory.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -157,20 +157,30 @@ class TextEncoder:
     #: A space inside a longer run of white space, where a text must not be cut.
     INNER_SPACE = re.compile(f"[{WHITE}] [{WHITE}]")
 
+    #: A space, a word of ASCII letters and punctuation after it.
+    PLAIN = re.compile(r" ([A-Za-z]+)([!-/:-@\[-`{-~]*)")
+
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        #: Ids of parts that follow a space.
         self.known: dict[str, bytes] = {}
         self.split, self.merge = self.tokenizer.pre_tokenizer.pre_tokenize_str, self.tokenizer.model.tokenize
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _part(self, part: str) -> bytes:
-        ids = [token.id for word, _ in self.split(part) for token in self.merge(word)]
-        found = self.known[part] = np.array(ids, "<u4").tobytes()
+    def _alone(self, part: str) -> bytes:
+        if plain := self.PLAIN.fullmatch(part):  # the splitter would find just these
+            words = [f"\u0120{plain[1]}", plain[2]] if plain[2] else [f"\u0120{plain[1]}"]
+        else:
+            words = [word for word, _ in self.split(part)]
+        return np.array([token.id for word in words for token in self.merge(word)], "<u4").tobytes()
+
+    def _learn(self, word: str) -> bytes:
+        found = self.known[word] = self._alone(f" {word}")
         return found
 
     def encode(self, text: str) -> np.ndarray:
@@ -178,10 +188,9 @@ class TextEncoder:
             return np.frombuffer(self._whole(text), "<u4")
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        known, part = self.known.get, self._part
+        known, learn = self.known.get, self._learn
         first, *others = text.split(" ")
-        spaced = [" " + other for other in others]
-        return np.frombuffer(b"".join([known(p) or part(p) for p in ([first, *spaced] if first else spaced)]), "<u4")
+        return np.frombuffer(b"".join([self._alone(first), *[known(w) or learn(w) for w in others]]), "<u4")
 
 
 @lru_cache(maxsize=2)

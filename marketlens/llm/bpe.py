@@ -18,12 +18,12 @@ from functools import lru_cache
 
 import pyarrow as pa
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.token_files import WHITE
 from marketlens.llm.transducer import Transducer, compile_words
-from marketlens.session import ship_package
+from marketlens.session import scratch_path, ship_package
 
 #: Parts of texts whose ids a task remembers at most, to bound its memory.
 REMEMBERED = 400_000
@@ -122,10 +122,21 @@ class WordBpe:
 
 
 def frequent_words(docs: DataFrame, text_col: str, limit: int) -> list[str]:
-    """The ``limit`` most frequent parts between white space, counted over all texts; ties by code point."""
+    """The most frequent parts between white space, counted over all texts.
+
+    All parts above a certain count, which is chosen so that there are at most
+    ``limit``; so no more than that ever leave the tasks.
+    """
+    spark = docs.sparkSession
+    folder = scratch_path(spark, "word-counts")
     parts = docs.select(F.explode(F.split(F.col(text_col), r"\s+")).alias("part")).where("part != ''")
-    counted = parts.groupBy("part").count().orderBy(F.desc("count"), "part").limit(limit)
-    return [row.part for row in counted.collect()]
+    parts.groupBy("part").count().where("count > 1").write.parquet(folder)
+    counted = spark.read.parquet(folder)
+    # One row per count, so one task can add them up.
+    above = Window.orderBy(F.desc("count")).rowsBetween(Window.unboundedPreceding, 0)
+    sizes = counted.groupBy("count").agg(F.count("*").alias("parts")).withColumn("together", F.sum("parts").over(above))
+    least = sizes.where(F.col("together") <= limit).agg(F.min("count")).first()[0]
+    return [row.part for row in counted.where(F.col("count") >= least).select("part").collect()] if least else []
 
 
 @lru_cache(maxsize=2)

@@ -134,16 +134,14 @@ def approx_range_buyers(spark: SparkSession, root: str, rng=DASHBOARD_RANGE) ->
     return B.approx_range_buyers(B.buyer_sketches(SummaryModel(spark, root).deal_summary), *rng)
 
 
-def customer_analysis(spark: SparkSession, root: str, rng=DASHBOARD_RANGE) -> DataFrame:
+def customer_overview(spark: SparkSession, root: str, rng=DASHBOARD_RANGE) -> DataFrame:
     """Ordering, settled, new and returning buyers with shares and paid amount per buyer, per shop and view."""
-    m = SummaryModel(spark, root)
-    return B.customer_analysis(m.deal_summary, m.trajectory, *rng)
+    return B.customer_overview(SummaryModel(spark, root).deal_summary, *rng)
 
 
 def customer_mix(spark: SparkSession, root: str, rng=DASHBOARD_RANGE) -> DataFrame:
     """Settled buyers and amount of new against returning buyers, per shop and view."""
-    m = SummaryModel(spark, root)
-    return B.customer_mix(m.deal_summary, m.trajectory, *rng)
+    return B.customer_mix(SummaryModel(spark, root).deal_summary, *rng)
 
 
 def traffic_board(spark: SparkSession, root: str, rng=DASHBOARD_RANGE) -> DataFrame:

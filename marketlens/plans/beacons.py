@@ -1,7 +1,7 @@
 """URL-encoded tracking beacons (``k=v&k=v``) decoded into click rows.
 
 Some collectors send a click as a query string instead of JSON.  Decoding is
-built-in Spark: ``str_to_map`` splits the pairs and ``try_url_decode``
+built-in Spark: ``split`` finds the pairs and ``try_url_decode``
 decodes each key and value, so a malformed escape gives null instead of
 failing the job.  The decoded fields then go through the same cleaning as
 JSON clicks.
@@ -16,10 +16,15 @@ from marketlens.plans.clicks import PAYLOAD_FIELDS, clean_clicks
 
 
 def beacon_fields(beacon) -> F.Column:
-    """The beacon's fields as a map of decoded text."""
-    pairs = F.str_to_map(beacon, F.lit("&"), F.lit("="))
-    decoded_keys = F.transform_keys(pairs, lambda k, v: F.coalesce(F.try_url_decode(k), k))
-    return F.transform_values(decoded_keys, lambda k, v: F.try_url_decode(v))
+    """The beacon's fields as a map of decoded text; a key that repeats keeps its first value."""
+
+    def decoded(pair: F.Column) -> F.Column:
+        parts = F.split(pair, "=", 2)
+        return F.struct(F.coalesce(F.try_url_decode(parts[0]), parts[0]).alias("key"), F.try_url_decode(F.get(parts, 1)).alias("value"))
+
+    pairs = F.transform(F.split(beacon, "&"), decoded)
+    first = F.filter(pairs, lambda pair, place: F.array_position(pairs["key"], pair["key"]) == place + 1)
+    return F.map_from_entries(first)
 
 
 def decode_beacons(beacons: DataFrame, col: str = "beacon") -> DataFrame:

@@ -86,9 +86,9 @@ def clean_clicks(payloads: DataFrame) -> DataFrame:
     token = F.coalesce(F.col("loginToken"), F.lit(""))
     parts = F.split(F.col("event"), "_")
     carry = [F.col("_fields").alias("fields")] if "_fields" in payloads.columns else []
-    return kept.select(
+    return kept.where(shop.try_cast("bigint").isNotNull()).select(
         *carry,
-        shop.cast("bigint").alias("shop_id"),
+        shop.try_cast("bigint").alias("shop_id"),
         visitor_of(token, F.col("ip")).alias("visitor"),
         token.alias("login_token"),
         F.col("ip"),

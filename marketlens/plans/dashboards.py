@@ -463,21 +463,22 @@ def approx_range_buyers(sketches: DataFrame, start, end) -> DataFrame:
 # ---------------------------------------------------------------- customers, traffic, refunds, products, stock
 
 
-def _paying_kinds(deal: DataFrame, trajectory: DataFrame, start, end) -> DataFrame:
-    """Deal rows of the range with a buyer, marked new when the buyer's first order day is in the range."""
-    d = _rng(deal.where(F.col("buyer_id").isNotNull()), "day", start, end)
-    first = trajectory.select("shop_id", "buyer_id", "first_day")
-    j = d.join(first, ["shop_id", "buyer_id"], "left")
+def _paying_kinds(deal: DataFrame, start, end) -> DataFrame:
+    """Deal rows of the range with a buyer, marked new when the buyer's first day in that shop and view is in the range."""
+    known = deal.where(F.col("buyer_id").isNotNull())
+    d = _rng(known, "day", start, end)
+    first = known.groupBy("shop_id", "tag", "buyer_id").agg(F.min("day").alias("first_day"))
+    j = d.join(first, ["shop_id", "tag", "buyer_id"], "left")
     is_new = F.coalesce(F.col("first_day").between(F.lit(start).cast("date"), F.lit(end).cast("date")), F.lit(False))
     return j.withColumn("is_new", is_new)
 
 
-def customer_analysis(deal: DataFrame, trajectory: DataFrame, start, end) -> DataFrame:
+def customer_overview(deal: DataFrame, start, end) -> DataFrame:
     """Per shop and view: ordering, settled, new and returning buyers, shares and paid amount per buyer.
 
-    A buyer is new when the first order day in the shop falls in the range.
+    A buyer is new when the first order day in the shop and view falls in the range.
     """
-    d = _paying_kinds(deal, trajectory, start, end)
+    d = _paying_kinds(deal, start, end)
     agg = d.groupBy("shop_id", "tag").agg(
         F.count_distinct("buyer_id").alias("ordering_buyers"),
         F.count_distinct(F.when(F.col("is_settled"), F.col("buyer_id"))).alias("settled_buyers"),
@@ -494,9 +495,9 @@ def customer_analysis(deal: DataFrame, trajectory: DataFrame, start, end) -> Dat
     )
 
 
-def customer_mix(deal: DataFrame, trajectory: DataFrame, start, end) -> DataFrame:
+def customer_mix(deal: DataFrame, start, end) -> DataFrame:
     """Per shop and view: settled buyers and settled amount of new against returning buyers."""
-    d = _paying_kinds(deal, trajectory, start, end).where(F.col("is_settled"))
+    d = _paying_kinds(deal, start, end).where(F.col("is_settled"))
     kind = F.when(F.col("is_new"), F.lit("new")).otherwise(F.lit("returning"))
     return d.groupBy("shop_id", "tag", kind.alias("kind")).agg(
         F.count_distinct("buyer_id").alias("settled_buyers"),

@@ -1214,7 +1214,7 @@ j AS (SELECT json_extract_string(payload, '$.timeIn') AS timeIn, json_extract_st
 i AS ({CURRENT_ITEMS}),
 k AS (SELECT j.*, {IP_NUMBER_SQL.format(ip='j.ip')} AS ipn,
              epoch_ms(CAST(floor(TRY_CAST(timeIn AS BIGINT) / 1000) AS BIGINT) * 1000) AS time_in, i.item_name AS iname
-      FROM j LEFT JOIN i ON CAST(i.item_id AS VARCHAR) = j.itemId AND NOT contains(j.event, '_home'))
+      FROM j LEFT JOIN i ON CAST(i.item_id AS VARCHAR) = j.itemId AND NOT coalesce(contains(j.event, '_home'), false))
 SELECT time_in, CAST(time_in AS DATE) AS day, CAST(hour(time_in) AS INTEGER) AS hour, shopId AS shop_id,
        coalesce(loginToken, '') AS login_token, k.ip, userId AS user_id, event,
        CASE WHEN contains(event, '_home') THEN '' ELSE skuId END AS sku_id,
@@ -1282,10 +1282,10 @@ WITH c AS (SELECT CAST(trim(shop_id) AS BIGINT) AS shop_id, CAST(trim(item_id) A
            FROM ({CLICK_STREAM_SQL}) WHERE day = {LIVE_DAY} AND event = 'page_H5_goods'
              AND regexp_full_match(trim(shop_id), '[0-9]+') AND regexp_full_match(trim(item_id), '[0-9]+')),
 v AS (SELECT shop_id, item_id, count(DISTINCT visitor) AS uv, max(item_name) AS item_name FROM c GROUP BY ALL),
-o AS (SELECT order_id, shop_id, buyer_id FROM ({LIVE_ORDERS_SQL}) WHERE day = {LIVE_DAY} AND paid = 2),
-b AS (SELECT o.shop_id, l.item_id, count(DISTINCT o.buyer_id) FILTER (WHERE o.buyer_id <> 0) AS pb
+o AS (SELECT order_id, buyer_id FROM ({LIVE_ORDERS_SQL}) WHERE day = {LIVE_DAY} AND paid = 2),
+b AS (SELECT l.item_id, count(DISTINCT o.buyer_id) FILTER (WHERE o.buyer_id <> 0) AS pb
       FROM ({LIVE_LINES_SQL}) l JOIN o ON o.order_id = l.order_id GROUP BY ALL),
-j AS (SELECT v.*, coalesce(b.pb, 0) AS paying_buyers FROM v LEFT JOIN b USING (shop_id, item_id))
+j AS (SELECT v.*, coalesce(b.pb, 0) AS paying_buyers FROM v LEFT JOIN b USING (item_id))
 SELECT shop_id, rank, item_id, item_name, uv, paying_buyers, CAST(paying_buyers AS DOUBLE) / uv AS buyers_per_uv FROM (
   SELECT *, CAST(row_number() OVER (PARTITION BY shop_id ORDER BY uv DESC, item_id) AS INTEGER) AS rank FROM j)
 WHERE rank <= 5
@@ -1357,11 +1357,12 @@ FROM a LEFT JOIN p ON p.shop_id = a.shop_id AND p.tag = a.tag
 
 
 _PAYING_KINDS = f"""
-pk AS (SELECT d.*, coalesce(bt.first_day {RANGE}, false) AS is_new
-       FROM ds d LEFT JOIN bt ON bt.shop_id = d.shop_id AND bt.buyer_id = d.buyer_id
+fd AS (SELECT shop_id, tag, buyer_id, min(day) AS first_day FROM ds WHERE buyer_id IS NOT NULL GROUP BY ALL),
+pk AS (SELECT d.*, fd.first_day {RANGE} AS is_new
+       FROM ds d JOIN fd ON fd.shop_id = d.shop_id AND fd.tag = d.tag AND fd.buyer_id = d.buyer_id
        WHERE d.buyer_id IS NOT NULL AND d.day {RANGE})"""
 
-CUSTOMER_ANALYSIS_SQL = _with_summaries(f"""
+CUSTOMER_OVERVIEW_SQL = _with_summaries(f"""
 , {_PAYING_KINDS},
 a AS (SELECT shop_id, tag, count(DISTINCT buyer_id) AS ordering_buyers,
              count(DISTINCT buyer_id) FILTER (WHERE is_settled) AS settled_buyers,
@@ -1580,7 +1581,7 @@ ORACLE_SQL = {
     "refund_duration": REFUND_DURATION_SQL,
     "stock_flow_report": STOCK_FLOW_REPORT_SQL,
     "refund_report": REFUND_REPORT_SQL,
-    "customer_analysis": CUSTOMER_ANALYSIS_SQL,
+    "customer_overview": CUSTOMER_OVERVIEW_SQL,
     "customer_mix": CUSTOMER_MIX_SQL,
     "traffic_board": TRAFFIC_BOARD_SQL,
     "sku_traffic_trend": SKU_TRAFFIC_TREND_SQL,

@@ -21,7 +21,8 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
     """Replace exactly the partitions present in ``df`` under ``path``."""
     spark = df.sparkSession
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    out = df.repartition(*partition_by)
+    # Rebalancing brings a partition's rows together but splits one that is too large for a task.
+    out = df.hint("rebalance", *partition_by)
     if sort_within:
         out = out.sortWithinPartitions(*sort_within)
     out.write.mode("overwrite").partitionBy(*partition_by).parquet(path)

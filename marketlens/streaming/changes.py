@@ -24,12 +24,13 @@ BILL_LINES = "outbound_bill_detail"
 FEED_TABLES = [ORDERS, ORDER_LINES, REFUNDS, REFUND_LINES, BILLS, BILL_LINES]
 
 
-def normalize_changes(entries: DataFrame, dedup_delay: str | None = None) -> DataFrame:
+def normalize_changes(entries: DataFrame) -> DataFrame:
     """One change event per row of every row-data entry.
 
     Transaction markers produce nothing; a replayed entry (same log file
-    and offset) counts once.  On a stream, pass ``dedup_delay`` so that
-    duplicate-tracking state is dropped once the log time has moved past it.
+    and offset) counts once.  On a stream the positions seen are kept as
+    state without a time limit, so entries count in whatever order their
+    files arrive.
     """
     rows = entries.where(F.col("entry_type") == "ROWDATA").withColumn(
         "execute_time", F.timestamp_millis(F.col("execute_time"))
@@ -37,11 +38,7 @@ def normalize_changes(entries: DataFrame, dedup_delay: str | None = None) -> Dat
     # A replay repeats the whole entry, table name included; keying on it too
     # lets a feed's table filter reach the scan below the deduplication.
     keys = ["log_file", "log_offset", "table_name"]
-    if dedup_delay:
-        rows = rows.withWatermark("execute_time", dedup_delay).dropDuplicatesWithinWatermark(keys)
-    else:
-        rows = rows.dropDuplicates(keys)
-    exploded = rows.select(
+    exploded = rows.dropDuplicates(keys).select(
         "log_file", "log_offset", "execute_time", "schema_name", "table_name",
         F.lower(F.col("event_type")).alias("event_type"),
         F.posexplode("rows").alias("row_index", "r"),
@@ -161,8 +158,7 @@ def shipment_join(changes: DataFrame, bound_seconds: int = 10, watermark: str |
     """Shipment headers joined to their lines inserted within ``bound_seconds`` of each other.
 
     The time condition is on the log's execution time of both sides, so on a
-    stream with a watermark on that time (set upstream by
-    ``normalize_changes``, or here with ``watermark``) Spark drops join state
+    stream with a ``watermark`` on that time Spark drops join state
     once it is older than the bound plus the watermark delay, wherever batch
     boundaries fall.
     """

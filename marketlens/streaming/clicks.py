@@ -8,28 +8,18 @@ from pyspark.sql import functions as F
 from marketlens.plans.clicks import MARKER, parse_once, payload_text, with_location
 
 
-def click_stream(log: DataFrame, items: DataFrame, ranges: DataFrame, dedup_delay: str | None = None) -> DataFrame:
+def click_stream(log: DataFrame, items: DataFrame, ranges: DataFrame) -> DataFrame:
     """Typed live clicks with time, day, hour, item name and visitor location.
 
     Keeps payloads that mention both ``event`` and ``userId`` and parse as
-    JSON; identical lines count once (within ``dedup_delay`` of arrival on a
-    stream).  Home-page events carry no SKU or item.
+    JSON; identical lines count once, however late a copy arrives.  Home-page events carry no SKU or item.
     """
-    lines = log.where(F.col("line").contains(MARKER))
-    if dedup_delay:
-        # State keeps one key per line seen within the delay; a SHA-256 digest
-        # keeps that key at 32 bytes however long the line is.
-        lines = (
-            lines.withColumn("_digest", F.sha2(F.col("line"), 256))
-            .withWatermark("received_at", dedup_delay)
-            .dropDuplicatesWithinWatermark(["_digest"])
-            .drop("_digest")
-        )
-    else:
-        lines = lines.dropDuplicates(["line"])
+    # A digest stands for a line, which can be long, in the keys that a stream keeps as state.
+    digest = F.unhex(F.sha2(F.col("line"), 256))
+    lines = log.where(F.col("line").contains(MARKER)).withColumn("_digest", digest).dropDuplicates(["_digest"])
     payload = payload_text(F.col("line"))
     p = parse_once(lines.where(payload.contains("event") & payload.contains("userId")), F.trim(payload))
-    home = F.col("event").contains("_home")
+    home = F.coalesce(F.col("event").contains("_home"), F.lit(False))
     secs = F.floor(F.col("timeIn").try_cast("bigint") / 1000)
     typed = p.select(
         F.timestamp_seconds(secs).alias("time_in"),
@@ -58,8 +48,8 @@ def landing_rows(log: DataFrame) -> DataFrame:
     )
 
 
-def event_field_catalog(log: DataFrame) -> DataFrame:
-    """Per event: first title, field names of the latest payload, first and latest arrival day."""
+def catalog_entries(log: DataFrame) -> DataFrame:
+    """Per event: the title of its first payload, the fields of its latest, and where both stand."""
     lines = (
         log.where(F.col("line").contains(MARKER))
         .groupBy("line")
@@ -72,29 +62,28 @@ def event_field_catalog(log: DataFrame) -> DataFrame:
     agg = p.groupBy("event").agg(
         F.min_by(F.col("title"), order).alias("title"),
         F.max_by(F.col("payload"), order).alias("_latest"),
-        F.min("received_at").alias("_first"),
-        F.max("received_at").alias("_last"),
-    )
-    return agg.select(
-        "event", "title", F.array_sort(F.json_object_keys(F.col("_latest"))).alias("fields"),
-        F.to_date("_first").alias("created_day"), F.to_date("_last").alias("updated_day"),
+        F.min(order).alias("first"),
+        F.max(order).alias("latest"),
     )
+    return agg.select("event", "title", F.array_sort(F.json_object_keys(F.col("_latest"))).alias("fields"), "first", "latest")
+
+
+def event_field_catalog(entries: DataFrame) -> DataFrame:
+    """The catalogue with its first and latest arrival day, from ``catalog_entries``."""
+    days = [F.to_date("first.received_at").alias("created_day"), F.to_date("latest.received_at").alias("updated_day")]
+    return entries.select("event", "title", "fields", *days)
 
 
-def merge_catalog(existing: DataFrame | None, batch_catalog: DataFrame) -> DataFrame:
-    """Upsert a batch's catalogue rows: a known event keeps title and creation day."""
+def merge_catalog(existing: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Merge a batch's entries into the stored ones; the order in which batches arrive makes no difference."""
     if existing is None:
-        return batch_catalog
-    n = batch_catalog.alias("n")
-    o = existing.alias("o")
-    j = o.join(n, F.col("o.event") == F.col("n.event"), "full")
-    return j.select(
-        F.coalesce(F.col("o.event"), F.col("n.event")).alias("event"),
-        F.coalesce(F.col("o.title"), F.col("n.title")).alias("title"),
-        F.coalesce(F.col("n.fields"), F.col("o.fields")).alias("fields"),
-        F.coalesce(F.col("o.created_day"), F.col("n.created_day")).alias("created_day"),
-        F.coalesce(F.col("n.updated_day"), F.col("o.updated_day")).alias("updated_day"),
+        return batch
+    return existing.unionByName(batch).groupBy("event").agg(
+        F.min_by("title", "first").alias("title"),
+        F.max_by("fields", "latest").alias("fields"),
+        F.min("first").alias("first"),
+        F.max("latest").alias("latest"),
     )
 
 
-__all__ = ["click_stream", "landing_rows", "event_field_catalog", "merge_catalog"]
+__all__ = ["click_stream", "landing_rows", "catalog_entries", "event_field_catalog", "merge_catalog"]

@@ -33,7 +33,7 @@ def test_order_feed_stream_equals_batch_across_restart(spark, sf001, scratch_dir
 
     def run():
         stream = spark.readStream.schema(SCHEMAS["binlog_entries"]).parquet(src)
-        feed = CH.order_stream(CH.normalize_changes(stream, dedup_delay="10 minutes")).drop("execute_time")
+        feed = CH.order_stream(CH.normalize_changes(stream)).drop("execute_time")
         FD.to_files(feed, out, ck)
 
     def publish(part, name):
@@ -141,7 +141,7 @@ def test_shipment_join_matches_pairs_split_across_batches(spark, sf001, scratch_
         (f,) = [f for f in os.listdir(os.path.join(scratch_dir, part)) if f.endswith(".parquet")]
         os.rename(os.path.join(scratch_dir, part, f), os.path.join(src, f"{i}.parquet"))
         stream = spark.readStream.schema(SCHEMAS["binlog_entries"]).parquet(src)
-        FD.to_files(CH.shipment_join(CH.normalize_changes(stream, dedup_delay="10 minutes")), out, ck)
+        FD.to_files(CH.shipment_join(CH.normalize_changes(stream), watermark="1 day"), out, ck)
     got = spark.read.parquet(out)
     expected = CH.shipment_join(ev)
     assert got.exceptAll(expected.select(got.columns)).count() == 0
@@ -154,7 +154,7 @@ def test_current_tables_equal_latest_state(spark, sf001, scratch_dir):
 
     x = Extracts(spark, sf001)
     items = current_items(x)
-    stream = CH.normalize_changes(x.read_stream("binlog_entries"), dedup_delay="10 minutes")
+    stream = CH.normalize_changes(x.read_stream("binlog_entries"))
     frames = FD.live_feed_frames(stream, x.read_stream("click_log"), items, x.ip_ranges)
     out, ck = os.path.join(scratch_dir, "current"), os.path.join(scratch_dir, "ck")
     FD.run_current_tables(frames, out, ck)

@@ -113,7 +113,7 @@ def _search(vectors: DataFrame, queries: DataFrame, k: int, probe: bool) -> Data
         tree = BallTree(points.vec_id.to_numpy(), np.stack(points.vector.to_list()))
         job = Search(tree, asked.vec_id.to_numpy(), np.stack(asked.vector.to_list()), asked.least.to_numpy(), k)
         job.probe() if probe else job.run()
-        query, place = np.nonzero(job.found != NOBODY)
+        query, place = np.nonzero(np.isfinite(job.scores))
         return pd.DataFrame(
             {"query_id": job.own[query], "vec_id": job.found[query, place], "score": job.scores[query, place].astype(np.int64)}
         )

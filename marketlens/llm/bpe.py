@@ -17,7 +17,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
-from pyspark import SparkFiles
+from pyspark import Broadcast, SparkFiles
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -121,11 +121,11 @@ class WordBpe:
             yield sum([n for _, _, n in found]), " ".join([i for i, _, _ in found]), " ".join([t for _, t, _ in found])
 
 
-def frequent_words(docs: DataFrame, text_col: str, limit: int) -> list[str]:
+def frequent_words(docs: DataFrame, text_col: str, limit: int) -> DataFrame:
     """The most frequent parts between white space, counted over all texts.
 
     All parts above a certain count, which is chosen so that there are at most
-    ``limit``; so no more than that ever leave the tasks.
+    ``limit``.
     """
     spark = docs.sparkSession
     folder = scratch_path(spark, "word-counts")
@@ -136,7 +136,21 @@ def frequent_words(docs: DataFrame, text_col: str, limit: int) -> list[str]:
     above = Window.orderBy(F.desc("count")).rowsBetween(Window.unboundedPreceding, 0)
     sizes = counted.groupBy("count").agg(F.count("*").alias("parts")).withColumn("together", F.sum("parts").over(above))
     least = sizes.where(F.col("together") <= limit).agg(F.min("count")).first()[0]
-    return [row.part for row in counted.where(F.col("count") >= least).select("part").collect()] if least else []
+    return counted.where(F.col("count") >= least if least else F.lit(False)).select("part")
+
+
+def compile_lexicon(parts: DataFrame, tokenizer: Broadcast[str]) -> bytes:
+    """The transducer of a bounded number of parts, compiled in one task to keep the driver small."""
+
+    def compiled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compiler = WordBpe(tokenizer.value)
+        words = {w for batch in batches for part in batch.column(0).to_pylist() for w in compiler.words(part)}
+        if words:
+            table = compile_words({w.encode(): compiler.merge(w) for w in words})
+            yield pa.RecordBatch.from_pydict({"lexicon": [table.tobytes()]})
+
+    found = parts.repartition(1).mapInArrow(compiled, "lexicon binary").collect()
+    return bytes(found[0].lexicon) if found else compile_words({}).tobytes()
 
 
 @lru_cache(maxsize=2)
@@ -158,13 +172,12 @@ def encode_and_decode(
         tokenizer = file.read()
     spark = docs.sparkSession
     ship_package(spark)
-    compiler = WordBpe(tokenizer)
-    words = {w for part in frequent_words(docs, text_col, lexicon_words) for w in compiler.words(part)}
+    shared = spark.sparkContext.broadcast(tokenizer)
     name = f"lexicon-{uuid.uuid4().hex}"
     path = os.path.join(tempfile.mkdtemp(prefix="lexicon-"), name)
-    compile_words({w.encode(): compiler.merge(w) for w in words}).tofile(path)
+    with open(path, "wb") as file:
+        file.write(compile_lexicon(frequent_words(docs, text_col, lexicon_words), shared))
     spark.sparkContext.addFile(path)  # Spark copies it to every executor
-    shared = spark.sparkContext.broadcast(tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value, name)

@@ -9,6 +9,7 @@ for each language, which is told from the function words of the text itself.
 
 from __future__ import annotations
 
+import pickle
 import re
 import zlib
 from collections.abc import Iterator
@@ -203,7 +204,7 @@ def calibrate(network: Network, texts: list[str], labels: np.ndarray, least: int
     return np.array(found, np.float32)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int, id_col: str, text_col: str):
+def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int, id_col: str, text_col: str) -> DataFrame:
     """Texts and labels of up to ``per_class`` rows of each class, chosen by a hash of the id.
 
     Rows whose id has a CRC-32 divisible by 5 are held out and never taken.
@@ -219,10 +220,22 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int, id_col:
         .select(F.col("doc_id").alias("labelled_id"), "toxic")
     )
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    # At most 2 * per_class rows, so the sample can be broadcast and its texts brought together.
-    rows = texts.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id")).select("doc_id", "text", "toxic").collect()
-    rows.sort(key=lambda r: (zlib.crc32(str(r.doc_id).encode()), r.doc_id, r.text))
-    return [r.text for r in rows], np.array([r.toxic for r in rows], np.float32)
+    # At most 2 * per_class rows, so they can be broadcast.
+    return texts.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id")).select("doc_id", "text", "toxic")
+
+
+def train_on(sample: DataFrame) -> Network | None:
+    """Train on a bounded sample in one task, so that no text reaches the driver; None without both classes."""
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [tuple(row.values()) for batch in batches for row in batch.to_pylist()]
+        rows.sort(key=lambda r: (zlib.crc32(str(r[0]).encode()), r[0], r[1]))
+        toxic = np.array([r[2] for r in rows], np.float32)
+        if 0 < toxic.sum() < len(toxic):
+            yield pa.RecordBatch.from_pydict({"network": [pickle.dumps(train([r[1] for r in rows], toxic))]})
+
+    trained = sample.repartition(1).mapInArrow(fit, "network binary").collect()
+    return pickle.loads(trained[0].network) if trained else None
 
 
 def score_documents(
@@ -237,8 +250,7 @@ def score_documents(
     """
     spark = docs.sparkSession
     ship_package(spark)
-    texts, toxic = labelled_sample(docs, labels, per_class, id_col, text_col)
-    shared = spark.sparkContext.broadcast(train(texts, toxic) if 0 < toxic.sum() < len(toxic) else None)
+    shared = spark.sparkContext.broadcast(train_on(labelled_sample(docs, labels, per_class, id_col, text_col)))
 
     def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         network = shared.value

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
 import pandas as pd
 import pytest
@@ -112,12 +113,30 @@ def test_batch_flags_equal_stream_flags_with_small_batches(spark, sf001):
     assert sorted(got) == sorted(stream)
 
 
-def test_state_keeps_only_one_year_of_orders():
+def test_small_state_gives_the_flags_of_the_whole_history():
     day = 86_400_000_000
-    known = {1: [0, 1], 2: [300 * day, 0], 3: [800 * day, 1]}
-    assert ST._prune(known) == {3: [800 * day, 1]}
-    known = {1: [0, 1], 2: [366 * day, 0]}
-    assert set(ST._prune(known)) == {1, 2}
+    rng = random.Random(3)
+    for span in (20, 400, 3000):
+        orders = [rng.randrange(12) for _ in range(300)]
+        times = [max(0, i * span // 100 + rng.randrange(-span // 4, span // 4)) * day for i in range(300)]
+        events = pd.DataFrame({"order_id": orders, "_t": times, "paid": 2, "buyer_id": 7})
+        expected, flagged = [], set()
+        for i, (order, time) in enumerate(zip(orders, times)):
+            others = [t for o, t in zip(orders[:i], times[:i]) if o != order]
+            if order in flagged or not others or (time - max(others)) // day > 365:
+                flagged.add(order)
+            expected.append(int(order in flagged))
+        known = {}
+        assert ST.flag_events(events, known) == expected
+        assert len(known) <= 2 + len(flagged)
+
+
+def test_a_buyer_with_many_orders_keeps_a_small_state():
+    n = 100_000
+    events = pd.DataFrame({"order_id": range(n), "_t": range(n), "paid": 2, "buyer_id": 7})
+    known = {}
+    assert sum(ST.flag_events(events, known)) == 1
+    assert len(known) == 3
 
 
 def test_shipment_join_matches_pairs_split_across_batches(spark, sf001, scratch_dir):

@@ -40,6 +40,12 @@ def item_dim(spark: SparkSession, root: str) -> DataFrame:
     return FX.item_dim(m.items, m.x.goods_categories)
 
 
+def sku_dim(spark: SparkSession, root: str) -> DataFrame:
+    """Every SKU ever ordered with its item, category, latest picture, list price and cost."""
+    m = Model(spark, root)
+    return FX.sku_dim(m.x.trade_order_lines, m.items, m.x.goods_categories)
+
+
 def category_paths(spark: SparkSession, root: str) -> DataFrame:
     """Leaf categories with their middle and top categories and the joined path."""
     return Model(spark, root).category_paths

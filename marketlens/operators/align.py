@@ -1,10 +1,10 @@
 """Side-by-side aggregates with merged keys.
 
 Dashboards put several aggregates, each keyed by the same columns, on one
-row.  A chain of full outer joins that matches only the first table's key
-splits rows; instead every side is aggregated first, then joined on the
-merged key (null-safe, so a null key is one group), so each key appears
-once and missing measures take their fill value.
+row.  Every side is aggregated first; the sides are then stacked, each with
+nulls for the others' measures, and grouped once by the merged key.  That is
+one shuffle of small rows for any number of sides, a null key is one group,
+each key appears once and missing measures take their fill value.
 """
 
 from __future__ import annotations
@@ -16,23 +16,17 @@ from pyspark.sql import functions as F
 
 
 def align_on_keys(frames: Sequence[DataFrame], keys: Sequence[str], fill: dict | None = None) -> DataFrame:
-    """Full outer join of aggregated frames on ``keys``; one row per merged key."""
+    """One row per key found in any frame, with the measures of all frames.
+
+    Each frame has at most one row per key, and no two share a measure.
+    """
     keys = list(keys)
     fill = fill or {}
-    out = frames[0]
-    for nxt in frames[1:]:
-        a, b = out.alias("_a"), nxt.alias("_b")
-        cond = None
-        for k in keys:
-            c = F.col(f"_a.{k}").eqNullSafe(F.col(f"_b.{k}"))
-            cond = c if cond is None else cond & c
-        rest_a = [c for c in out.columns if c not in keys]
-        rest_b = [c for c in nxt.columns if c not in keys]
-        out = a.join(b, cond, "full").select(
-            *[F.coalesce(F.col(f"_a.{k}"), F.col(f"_b.{k}")).alias(k) for k in keys],
-            *[F.col(f"_a.{c}").alias(c) for c in rest_a],
-            *[F.col(f"_b.{c}").alias(c) for c in rest_b],
-        )
+    stacked = frames[0]
+    for frame in frames[1:]:
+        stacked = stacked.unionByName(frame, allowMissingColumns=True)
+    measures = [c for c in stacked.columns if c not in keys]
+    out = stacked.groupBy(*keys).agg(*[F.max(c).alias(c) for c in measures])
     types = dict(out.dtypes)
     return out.select(
         *[

@@ -53,12 +53,10 @@ def parse_once(df: DataFrame, payload: Column, keep: tuple[str, ...] = ()) -> Da
     return parsed.where(F.col("_corrupt").isNull()).drop("_corrupt")
 
 
-def parsed_payloads(log: DataFrame, distinct_lines: bool = True, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Parseable payloads of the log, one row per distinct line; the payload fields plus ``extra``."""
-    lines = log.where(F.col("line").contains(MARKER))
-    if distinct_lines:
-        lines = lines.dropDuplicates(["line"])
-    return parse_once(lines, F.trim(payload_text(F.col("line"))), extra)
+def parsed_payloads(log: DataFrame) -> DataFrame:
+    """Fields of every parseable payload of the log, with the line's SHA-256 as ``line_hash``."""
+    lines = log.where(F.col("line").contains(MARKER)).withColumn("line_hash", F.sha2("line", 256))
+    return parse_once(lines, F.trim(payload_text(F.col("line"))), ("line_hash",))
 
 
 def with_location(df: DataFrame, ip_col: str, ranges: DataFrame) -> DataFrame:
@@ -86,6 +84,7 @@ def clean_clicks(payloads: DataFrame) -> DataFrame:
     token = F.coalesce(F.col("loginToken"), F.lit(""))
     parts = F.split(F.col("event"), "_")
     carry = [F.col("_fields").alias("fields")] if "_fields" in payloads.columns else []
+    carry += [F.col("line_hash")] if "line_hash" in payloads.columns else []
     return kept.where(shop.try_cast("bigint").isNotNull()).select(
         *carry,
         shop.try_cast("bigint").alias("shop_id"),
@@ -103,8 +102,13 @@ def clean_clicks(payloads: DataFrame) -> DataFrame:
 
 
 def click_fact(log: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Clean click fact: one row per distinct usable tracking line, with province and city."""
-    clicks = clean_clicks(parsed_payloads(log))
+    """Clean click fact: one row per distinct usable tracking line, with province and city.
+
+    Repeated lines are removed after parsing, by hash and all click columns.
+    Every column is a grouping key, so a filter on the day moves below the
+    shuffle, and no shuffle carries whole lines.
+    """
+    clicks = clean_clicks(parsed_payloads(log)).distinct()
     located = with_location(clicks, "ip", ranges)
     return located.select(
         "shop_id", "visitor", "login_token", "ip", "user_id", "sku_id", "item_id",

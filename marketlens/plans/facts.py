@@ -271,3 +271,39 @@ def item_dim(items: DataFrame, categories: DataFrame) -> DataFrame:
         F.when(listed, F.col("shelve_time")).alias("listing_time"),
         "create_time",
     )
+
+
+def sku_dim(lines: DataFrame, items: DataFrame, categories: DataFrame) -> DataFrame:
+    """Every SKU ever ordered, from all versions of the order lines.
+
+    The item comes from the SKU's newest line version; picture, list price and
+    cost each come from the newest version that has one.  Name, category and
+    status are the current item's; for an unknown item, name and category are
+    those of the line and the status is null.
+    """
+    age = F.struct(
+        F.coalesce("modify_time", "create_time").alias("changed"), "id", "dt",
+        F.col("modify_time").isNotNull().alias("modified"),
+    )
+
+    def newest(column: str):
+        return F.max_by(column, F.when(F.col(column).isNotNull(), age))
+
+    skus = lines.where(F.col("sku_id").isNotNull()).groupBy("sku_id").agg(
+        F.max_by(F.struct("item_id", "item_name", "cid"), age).alias("line"),
+        newest("sku_pic_url").alias("picture_url"),
+        newest("item_original_price").alias("list_price"),
+        newest("cost_price").alias("cost_price"),
+    ).withColumn("item_id", F.col("line.item_id"))
+    known = items.select("item_id", F.struct("item_name", "cid", "status").alias("item"))
+    found = F.col("item").isNotNull()
+    named = skus.join(known, "item_id", "left").select(
+        "sku_id", "item_id",
+        F.when(found, F.col("item.item_name")).otherwise(F.col("line.item_name")).alias("item_name"),
+        F.when(found, F.col("item.cid")).otherwise(F.col("line.cid")).alias("cid"),
+        F.col("item.status").alias("status"), "picture_url", "list_price", "cost_price",
+    )
+    names = categories.groupBy("cid").agg(F.max("name").alias("category_name"))
+    return named.join(names, "cid", "left").select(
+        "sku_id", "item_id", "item_name", "cid", "category_name", "status", "picture_url", "list_price", "cost_price"
+    )

@@ -208,6 +208,24 @@ SELECT i.item_id, i.shop_id, i.item_name, i.cid, c.name AS category_name, i.stat
 FROM i LEFT JOIN goods_categories c ON c.cid = i.cid
 """
 
+SKU_DIM_SQL = f"""
+WITH i AS ({CURRENT_ITEMS}),
+v AS (SELECT *, row_number() OVER (
+        ORDER BY coalesce(modify_time, create_time) NULLS FIRST, id NULLS FIRST, dt NULLS FIRST, modify_time IS NOT NULL) AS age
+      FROM trade_order_lines WHERE sku_id IS NOT NULL),
+newest AS (SELECT * FROM v WHERE age IN (SELECT max(age) FROM v GROUP BY sku_id)),
+latest AS (SELECT sku_id, arg_max(sku_pic_url, age) FILTER (sku_pic_url IS NOT NULL) AS picture_url,
+                  arg_max(item_original_price, age) FILTER (item_original_price IS NOT NULL) AS list_price,
+                  arg_max(cost_price, age) FILTER (cost_price IS NOT NULL) AS cost_price
+           FROM v GROUP BY sku_id),
+named AS (SELECT n.sku_id, n.item_id, CASE WHEN i.item_id IS NULL THEN n.item_name ELSE i.item_name END AS item_name,
+                 CASE WHEN i.item_id IS NULL THEN n.cid ELSE i.cid END AS cid, i.status
+          FROM newest n LEFT JOIN i ON i.item_id = n.item_id)
+SELECT sku_id, item_id, item_name, cid, (SELECT max(name) FROM goods_categories c WHERE c.cid = named.cid) AS category_name,
+       status, picture_url, list_price, cost_price
+FROM named JOIN latest USING (sku_id)
+"""
+
 ORDER_HISTORY_SQL = f"""
 WITH rows AS (
   SELECT DISTINCT * FROM trade_orders WHERE parent_order_id <> 0),
@@ -1498,6 +1516,7 @@ ORACLE_SQL = {
     "order_fact": ORDER_FACT_SQL,
     "shipment_fact": SHIPMENT_FACT_SQL,
     "item_dim": ITEM_DIM_SQL,
+    "sku_dim": SKU_DIM_SQL,
     "order_history": ORDER_HISTORY_SQL,
     "scan_period": SCAN_PERIOD_SQL,
     "platform_totals": PLATFORM_TOTALS_SQL,

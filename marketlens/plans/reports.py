@@ -49,8 +49,8 @@ def period_window(day: _dt.date, period: str, week_days: int = 8) -> tuple[_dt.d
 # ---------------------------------------------------------------- deals
 
 
-def deal_report(lines_v1: DataFrame, ship_v1: DataFrame, start, end) -> DataFrame:
-    """Settled and ordered measures for retail (TC), wholesale (TB) and all.
+def deal_rows(lines_v1: DataFrame, ship_v1: DataFrame, start, end, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Retail order lines (TC) and wholesale shipment lines (TB) of the window, with ``keep`` columns of the order line.
 
     TB rows are non-return shipment lines of the window whose order line is
     a sales line; their "income" is the order line's cost times the shipped
@@ -60,10 +60,10 @@ def deal_report(lines_v1: DataFrame, ship_v1: DataFrame, start, end) -> DataFram
     tc = sales.where(F.col("channel") == "TC").select(
         "shop_id", F.lit("TC").alias("channel"), "buyer_id", "settled",
         F.col("num").cast("decimal(38,8)").alias("qty"), F.col("list_amount").alias("amount"),
-        F.col("profit").alias("income"),
+        F.col("profit").alias("income"), *keep,
     )
     s = sales.select(
-        F.col("line_id").alias("order_detail_id"), F.col("buyer_id"), "settled", "cost_price"
+        F.col("line_id").alias("order_detail_id"), F.col("buyer_id"), "settled", "cost_price", *keep
     )
     tb = (
         ship_v1.where(~F.col("is_return") & in_window("ship_day", start, end))
@@ -72,11 +72,16 @@ def deal_report(lines_v1: DataFrame, ship_v1: DataFrame, start, end) -> DataFram
             "shop_id", F.lit("TB").alias("channel"), "buyer_id", "settled",
             F.col("real_outbound_num").cast("decimal(38,8)").alias("qty"),
             (F.col("real_outbound_num") * F.col("price")).alias("amount"),
-            (F.col("cost_price") * F.col("real_outbound_num")).alias("income"),
+            (F.col("cost_price") * F.col("real_outbound_num")).alias("income"), *keep,
         )
     )
+    return tc.unionByName(tb)
+
+
+def deal_report(lines_v1: DataFrame, ship_v1: DataFrame, start, end) -> DataFrame:
+    """Settled and ordered measures for retail (TC), wholesale (TB) and all."""
     # Wholesale amounts are exact products (4 decimals); totals round to cents once.
-    rows = with_tags(tc.unionByName(tb), F.col("channel"))
+    rows = with_tags(deal_rows(lines_v1, ship_v1, start, end), F.col("channel"))
     st = F.col("settled")
     agg = rows.groupBy("shop_id", "tag").agg(
         to_money_sum(F.when(st, F.col("amount"))).alias("settled_amount"),

@@ -80,6 +80,23 @@ SCHEMAS: dict[str, T.StructType] = {
         "item_id bigint, shop_id bigint, seller_id bigint, brand_id bigint, cid bigint, item_name string,"
         " status int, shelve_time timestamp, create_time timestamp, update_time timestamp, dt date"
     ),
+    "order_deliveries": _schema(
+        "id bigint, order_id bigint, kind int, province_name string, city_name string, district_name string,"
+        " pick_id bigint, pick_name string, create_time timestamp, modify_time timestamp, dt date"
+    ),
+    "stock_lots": _schema(
+        "id bigint, shop_id bigint, warehouse_code string, warehouse_name string, item_id bigint, sku_id bigint,"
+        " sku_code string, item_name string, brand_id bigint, brand_name string, inbound_num decimal(20,4),"
+        " used_num decimal(20,4), price decimal(20,4), create_time timestamp, update_time timestamp, dt date"
+    ),
+    "shop_members": _schema(
+        "id bigint, shop_id bigint, vip_name string, user_id bigint, user_grade_code int, grade_name string,"
+        " vip_status int, create_time timestamp, modify_time timestamp, dt date"
+    ),
+    "shop_links": _schema(
+        "id bigint, shop_id bigint, kind int, user_id bigint, store_shop_id bigint, store_shop_name string,"
+        " status int, create_time timestamp, dt date"
+    ),
     "goods_categories": _schema("cid bigint, parent_cid bigint, name string, level int"),
     "shop_profiles": _schema(
         "shop_id bigint, shop_name string, operation_status int, shop_type string, province_name string,"

@@ -78,10 +78,10 @@ def sku_report(spark: SparkSession, root: str, window=REPORT_WINDOW) -> DataFram
     return R.sku_report(m.lines_v1, R.sku_traffic(m.click_fact, *window), *window)
 
 
-def traffic_report(spark: SparkSession, root: str, window=REPORT_WINDOW) -> DataFrame:
+def traffic_report(spark: SparkSession, root: str, window=REPORT_WINDOW, pc_orders: bool = True) -> DataFrame:
     """Per shop, by source and overall: views, visitors, bounce, dwell and buyer conversion."""
     m = Model(spark, root, lines_created=window)
-    return R.traffic_report(m.click_fact, m.lines_v1, *window)
+    return R.traffic_report(m.click_fact, m.lines_v1, *window, pc_orders=pc_orders)
 
 
 def visitor_last_event(spark: SparkSession, root: str) -> DataFrame:

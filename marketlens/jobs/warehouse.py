@@ -219,7 +219,9 @@ def publish_reports(spark: SparkSession, root: str, reports_dir: str, day, perio
     start, end, label = period_window(day, period)
     write_report(RJ.deal_report(spark, root, day=day, period=period), f"{reports_dir}/deal_report", period, label)
     for name in PERIOD_REPORTS:
-        df = getattr(RJ, name)(spark, root, window=(start, end))
+        # Day and month reports leave PC orders out of the conversion.
+        options = {"pc_orders": period == "week"} if name == "traffic_report" else {}
+        df = getattr(RJ, name)(spark, root, window=(start, end), **options)
         write_report(df, f"{reports_dir}/{name}", period, label)
 
 

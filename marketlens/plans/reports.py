@@ -355,8 +355,13 @@ def sku_report(lines_v1: DataFrame, traffic: DataFrame, start, end) -> DataFrame
     )
 
 
-def traffic_report(click_fact: DataFrame, lines_v1: DataFrame, start, end) -> DataFrame:
-    """Per shop and source (and all): PV, UV, users, bounce, dwell, PV per UV and buyer conversion."""
+def traffic_report(click_fact: DataFrame, lines_v1: DataFrame, start, end, pc_orders: bool = True) -> DataFrame:
+    """Per shop and source (and all): PV, UV, users, bounce, dwell, PV per UV and buyer conversion.
+
+    Without ``pc_orders``, buyers of orders placed on a PC don't count as converted.
+    """
+    if not pc_orders:
+        lines_v1 = lines_v1.where(~F.col("order_source").eqNullSafe("PC"))
     rows = with_tags(click_fact.where(in_window("day", start, end)), F.col("source"), name="source_tag")
     v = visitor_level(rows, ["shop_id", "source_tag"])
     per_visitor = v.groupBy("shop_id", "source_tag").agg(

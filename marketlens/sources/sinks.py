@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketlens.session import scratch_path
 
@@ -49,10 +48,14 @@ def remove_own_path(spark: SparkSession, path: str) -> None:
     p.getFileSystem(conf).delete(p, True)
 
 
-def write_report(df: DataFrame, path: str, period: str, period_label) -> None:
-    """Store a report for one period, replacing that period's earlier rows."""
-    tagged = df.withColumn("period", F.lit(period)).withColumn("period_label", F.lit(period_label).cast("date"))
-    overwrite_partitions(tagged, path, ["period", "period_label"])
+def write_report(df: DataFrame, path: str, period: str, period_label) -> str:
+    """Store a report for one period, replacing that period's earlier rows; its folder is returned.
+
+    The period's folder is written whole, so a report without rows clears it.
+    """
+    folder = f"{path}/period={period}/period_label={period_label}"
+    df.write.mode("overwrite").parquet(folder)
+    return folder
 
 
 def write_summary(df: DataFrame, path: str, day_col: str = "day", sort_col: str = "shop_id") -> None:

@@ -7,15 +7,16 @@ Texts are normalised and split into words by the rules of the tokenizer file.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import os
 import re
 import tempfile
 import uuid
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, SparkFiles
 from pyspark.sql import DataFrame, Window
@@ -65,7 +66,8 @@ class WordBpe:
             for rank, (left, right) in enumerate(map(tuple, model["merges"]))
         }
         self.lexicon = lexicon
-        self.known: dict[str, tuple[str, str, int]] = {}
+        #: By part: its ids as 32-bit integers and its decoded text.
+        self.known: dict[str, tuple[bytes, str]] = {}
 
     def words(self, part: str) -> list[str]:
         """Words of a part, in the tokenizer's byte alphabet; special tokens stay as they are."""
@@ -106,10 +108,10 @@ class WordBpe:
         ids = {w: self.merge(w) if n < 0 else self.lexicon.output(n) for w, n in zip(words, numbers)}
         for part, found in zip(parts, split):
             own = [i for word in found for i in ids[word]]
-            self.known[part] = (" ".join(map(str, own)), " ".join([self.tokens[i] for i in own]), len(own))
+            self.known[part] = (array("i", own).tobytes(), " ".join([self.tokens[i] for i in own]))
 
-    def encode(self, texts: list[str]) -> Iterator[tuple[int, str, str]]:
-        """Per text: number of ids, the ids in decimal and the decoded text, both joined by single spaces."""
+    def encode(self, texts: list[str]) -> Iterator[tuple[bytes, str]]:
+        """Per text: the ids as 32-bit integers and the decoded text, its tokens joined by single spaces."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
         split = [self.PARTS.findall(t) if self.CONTROLS.search(t) else t.split() for t in texts]
@@ -118,7 +120,7 @@ class WordBpe:
             self.learn(list(unknown))
         for parts in split:
             found = [self.known[p] for p in parts]
-            yield sum([n for _, _, n in found]), " ".join([i for i, _, _ in found]), " ".join([t for _, t, _ in found])
+            yield b"".join([i for i, _ in found]), " ".join([t for _, t in found])
 
 
 def frequent_words(docs: DataFrame, text_col: str, limit: int) -> DataFrame:
@@ -163,10 +165,10 @@ def encode_and_decode(
 ) -> DataFrame:
     """Encode every whole text and decode it again.
 
-    Per row: ``doc_id``, ``n_tokens``, ``ids_sha256`` (of the decimal ids
-    joined by one space) and ``decoded_sha256`` (of the decoded text).  The
-    lexicon is compiled from the ``lexicon_words`` most frequent words of all
-    texts; its size affects speed only.  Null and empty texts have no tokens.
+    Per row: ``doc_id``, ``n_tokens``, ``token_ids`` and ``decoded``, the text
+    that the ids stand for.  The lexicon is compiled from the
+    ``lexicon_words`` most frequent words of all texts; its size affects speed
+    only.  Null and empty texts have no tokens.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         tokenizer = file.read()
@@ -184,17 +186,20 @@ def encode_and_decode(
         for batch in batches:
             for start in range(0, len(batch), 500):
                 rows = batch.slice(start, 500)
-                counts, ids, decoded = [], [], []
-                for n, numbers, text in encoder.encode([t or "" for t in rows.column(1).to_pylist()]):
-                    counts.append(n)
-                    ids.append(hashlib.sha256(numbers.encode()).hexdigest())
-                    decoded.append(hashlib.sha256(text.encode()).hexdigest())
+                ids, decoded = zip(*encoder.encode([t or "" for t in rows.column(1).to_pylist()]))
+                ends = np.cumsum([0, *map(len, ids)]) // 4
+                values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(ids))])
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), pa.array(counts, pa.int64()), pa.array(ids, pa.string()), pa.array(decoded, pa.string())],
-                    ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
+                    [
+                        rows.column(0),
+                        pa.array(np.diff(ends), pa.int64()),
+                        pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values),
+                        pa.array(decoded, pa.string()),
+                    ],
+                    ["doc_id", "n_tokens", "token_ids", "decoded"],
                 )
 
     id_type = docs.schema[id_col].dataType.simpleString()
     return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(
-        encode, f"doc_id {id_type}, n_tokens long, ids_sha256 string, decoded_sha256 string"
+        encode, f"doc_id {id_type}, n_tokens long, token_ids array<int>, decoded string"
     )

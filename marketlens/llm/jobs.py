@@ -61,8 +61,12 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def encode_words(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
-    """Digests of every document's token ids and of the text decoded from them."""
-    return bpe.encode_and_decode(_table(spark, root, "documents"), _tokenizer(tokenizers, "word_bpe_49k.json"))
+    """Digests of every document's token ids, in decimal and joined by one space, and of the text decoded from them."""
+    encoded = bpe.encode_and_decode(_table(spark, root, "documents"), _tokenizer(tokenizers, "word_bpe_49k.json"))
+    ids = F.concat_ws(" ", F.col("token_ids").cast("array<string>"))
+    return encoded.select(
+        "doc_id", "n_tokens", F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
 
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from marketlens.llm import bpe, exact_index, mixing, ngram_join, slot_table, token_files, toxicity, transducer
+import corpus_pipeline
+from marketlens.llm import bpe, exact_index, jobs, mixing, ngram_join, slot_table, token_files, toxicity, transducer
 from marketlens.session import scratch_path
 
 #: ``row``, ``size`` and ``kept`` clash with names that the operators use themselves.
@@ -127,18 +128,28 @@ def test_transducer_knows_its_words_only():
     assert (table.numbers([b"b", b"abc", b"c"]) == -1).all()
 
 
-def test_words_are_encoded_and_decoded_like_the_library(docs, empty):
+def test_words_are_encoded_and_decoded_like_the_library(spark, docs, empty):
     library = Tokenizer.from_file(tokenizer("word_bpe_49k.json"))
     found = {r.doc_id: r for r in bpe.encode_and_decode(docs, tokenizer("word_bpe_49k.json"), lexicon_words=50).collect()}
+    root = scratch_path(spark, "tables")
+    docs.write.parquet(f"{root}/documents.parquet")
+    digests = {r.doc_id: r for r in jobs.encode_words(spark, root).collect()}
     for i, text in enumerate(TEXTS):
         ids = library.encode(text or "", add_special_tokens=False).ids
         decoded = library.decode(ids, skip_special_tokens=False)
-        assert found[i].n_tokens == len(ids)
-        assert found[i].ids_sha256 == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
-        assert found[i].decoded_sha256 == hashlib.sha256(decoded.encode()).hexdigest()
+        assert (found[i].n_tokens, found[i].token_ids, found[i].decoded) == (len(ids), ids, decoded)
+        assert digests[i].n_tokens == len(ids)
+        assert digests[i].ids_sha256 == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
+        assert digests[i].decoded_sha256 == hashlib.sha256(decoded.encode()).hexdigest()
     assert not bpe.encode_and_decode(empty, tokenizer("word_bpe_49k.json")).count()
 
 
+def test_pipeline_ends_with_token_ids(spark, docs):
+    library = Tokenizer.from_file(tokenizer("word_bpe_49k.json"))
+    found = {r.doc_id: r.token_ids for r in corpus_pipeline.encode(spark, docs, "").collect()}
+    assert found == {i: library.encode(t or "", add_special_tokens=False).ids for i, t in enumerate(TEXTS)}
+
+
 def test_toxic_texts_are_told_on_held_out_rows(spark, docs):
     rng = random.Random(7)
     plain, insults = words(5, 300), ["blorg", "snerk", "quazz"]

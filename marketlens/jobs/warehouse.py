@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.jobs import reports as RJ
@@ -22,7 +22,7 @@ from marketlens.plans import facts as FX
 from marketlens.plans import summaries as S
 from marketlens.plans.history import SPECS, merge_history_day
 from marketlens.plans.reports import period_window
-from marketlens.sources.sinks import overwrite_partitions, write_report, write_summary
+from marketlens.sources.sinks import overwrite_partitions, replace_via_stage, write_report, write_summary
 from marketlens.session import use_business_clock
 from marketlens.sources.tables import Extracts
 
@@ -52,11 +52,12 @@ def publish(spark: SparkSession, root: str, warehouse: str) -> None:
         "refund_summary": m.refund_summary,
         "freight_summary": m.freight_summary,
         "visit_summary": m.visit_summary,
-        "click_fact": m.click_fact,
+        "click_fact": C.distinct_clicks(C.clean_clicks(C.parsed_payloads(m.x.click_log)), m.x.ip_ranges),
     }
     for name, df in frames.items():
         day = DAILY_TABLES[name]
-        out = df.where(df[day].isNotNull())
+        # Clicks without a day have a partition of their own.
+        out = df if name in ("click_fact", "visit_summary") else df.where(df[day].isNotNull())
         if "shop_id" in df.columns:
             write_summary(out, f"{warehouse}/{name}", day_col=day)
         else:
@@ -98,7 +99,7 @@ class StoredSummaries:
 
     @cached_property
     def click_fact(self) -> DataFrame:
-        return self._read("click_fact")
+        return self._read("click_fact").drop("line_hash")
 
     @cached_property
     def trajectory(self) -> DataFrame:
@@ -180,29 +181,36 @@ def refresh_days(spark: SparkSession, root: str, warehouse: str, extract_day) ->
     return days
 
 
-def refresh_click_days(spark: SparkSession, root: str, warehouse: str, received_day, skew_days: int = 1) -> list:
-    """Rebuild the click fact and visit summary days touched by lines received on ``received_day``.
+def _on_days(days: list) -> Column:
+    """Whether ``day`` is one of ``days``, where None stands for clicks without a day."""
+    known = F.col("day").isin(*[F.lit(day).cast("date") for day in days if day])
+    return known | F.col("day").isNull() if None in days else known
 
-    A line arrives after its click, so every line of an affected click day
-    was received on or after that day; only lines received from the earliest
-    affected day (less ``skew_days`` for collector clocks) are read, through
-    a pushed range on ``received_at``.
+
+def refresh_click_days(spark: SparkSession, root: str, warehouse: str, received_day) -> list:
+    """Add the lines received on ``received_day`` to the published click fact and renew their days' visit summary.
+
+    Device clocks may be wrong by any time, so a click day can hold lines
+    received long before or after it.  Stored clicks therefore stay, and the
+    new ones join them; the stored line hashes tell lines that were sent
+    again.  Returns the refreshed days, with None for clicks without a day.
     """
     use_business_clock(spark)
     x = Extracts(spark, root)
     lo = F.lit(f"{received_day} 00:00:00").cast("timestamp")
     hi = F.lit(f"{received_day + _dt.timedelta(days=1)} 00:00:00").cast("timestamp")
-    day_lines = x.click_log.where((F.col("received_at") >= lo) & (F.col("received_at") < hi))
-    touched = C.clean_clicks(C.parsed_payloads(day_lines)).select("day").where(F.col("day").isNotNull()).distinct()
-    days = sorted(r.day for r in touched.collect())
+    new = C.clean_clicks(C.parsed_payloads(x.click_log.where((F.col("received_at") >= lo) & (F.col("received_at") < hi))))
+    days = sorted((r.day for r in new.select("day").distinct().collect()), key=lambda day: day or _dt.date.min)
     if not days:
         return []
-    since = F.lit(f"{days[0] - _dt.timedelta(days=skew_days)} 00:00:00").cast("timestamp")
-    lits = [F.lit(day).cast("date") for day in days]
-    clicks = C.click_fact(x.click_log.where(F.col("received_at") >= since), x.ip_ranges).where(F.col("day").isin(*lits))
-    write_summary(clicks, f"{warehouse}/click_fact", day_col="day")
-    stored = spark.read.parquet(f"{warehouse}/click_fact").where(F.col("day").isin(*lits))
-    write_summary(S.visit_summary(stored), f"{warehouse}/visit_summary", day_col="day")
+    table = f"{warehouse}/click_fact"
+    unknown = F.raise_error(F.lit("the stored click fact has no line hashes; publish it again"))
+    stored = spark.read.schema(C.distinct_clicks(new, x.ip_ranges).schema).parquet(table).where(_on_days(days))
+    stored = stored.withColumn("line_hash", F.coalesce("line_hash", unknown)).select(new.columns)
+    merged = C.distinct_clicks(new.unionByName(stored), x.ip_ranges)
+    replace_via_stage(merged, "click-days", lambda df: write_summary(df, table, day_col="day"))
+    clicks = spark.read.parquet(table).where(_on_days(days))
+    write_summary(S.visit_summary(clicks), f"{warehouse}/visit_summary", day_col="day")
     return days
 
 

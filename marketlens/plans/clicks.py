@@ -101,21 +101,25 @@ def clean_clicks(payloads: DataFrame) -> DataFrame:
     ).withColumn("day", F.to_date("time_in"))
 
 
-def click_fact(log: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Clean click fact: one row per distinct usable tracking line, with province and city.
+def distinct_clicks(clicks: DataFrame, ranges: DataFrame) -> DataFrame:
+    """One row per distinct tracking line of ``clean_clicks`` rows, with province, city and ``line_hash``.
 
     Repeated lines are removed after parsing, by hash and all click columns.
     Every column is a grouping key, so a filter on the day moves below the
     shuffle, and no shuffle carries whole lines.
     """
-    clicks = clean_clicks(parsed_payloads(log)).distinct()
-    located = with_location(clicks, "ip", ranges)
+    located = with_location(clicks.distinct(), "ip", ranges)
     return located.select(
         "shop_id", "visitor", "login_token", "ip", "user_id", "sku_id", "item_id",
-        "event", "source", "page_type", "time_in", "day", "province", "city",
+        "event", "source", "page_type", "time_in", "day", "province", "city", "line_hash",
     )
 
 
+def click_fact(log: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Clean click fact: one row per distinct usable tracking line, with province and city."""
+    return distinct_clicks(clean_clicks(parsed_payloads(log)), ranges).drop("line_hash")
+
+
 def geolocate_ips(log: DataFrame, ranges: DataFrame) -> DataFrame:
     """Each distinct IP text seen in parseable payloads with its number and location."""
     ips = parsed_payloads(log).select("ip").where(F.col("ip").isNotNull()).distinct()

@@ -69,3 +69,41 @@ def test_click_refresh_equals_rebuild(spark, sf0001, scratch_dir):
         b = spark.read.parquet(os.path.join(full, name)).select(a.columns)
         assert a.exceptAll(b).count() == 0, name
         assert b.exceptAll(a).count() == 0, name
+
+
+def test_click_refresh_keeps_clicks_of_wrong_clocks(spark, sf0001, scratch_dir):
+    """Stored clicks whose device clock ran days ahead or gave no time stay, and lines sent again count once."""
+    import datetime as dt
+
+    from marketlens.jobs.warehouse import refresh_click_days
+
+    def line(received, clicked, visitor):
+        # Made up for the test.
+        time_in = f"{int(clicked.timestamp() * 1000)}" if clicked else "none"
+        payload = f'{{"timeIn": "{time_in}", "shopId": "1", "loginToken": "{visitor}", "event": "page_home_goods"}}'
+        return received, f"{received} INFO [collector-1] track:{payload}"
+
+    first, later = (dt.datetime(2026, 3, day, 12, tzinfo=dt.timezone.utc) for day in (2, 9))
+    early = [line(first, later, "ahead"), line(first, None, "timeless"), line(first, first, "right")]
+    late = [line(later, later, "right"), line(later, None, "new"), (later, early[0][1])]
+    roots = []
+    for name, lines in (("early", early), ("all", early + late)):
+        roots.append(os.path.join(scratch_dir, f"clocks-{name}"))
+        for table in SCHEMAS:
+            df = Extracts(spark, sf0001).read(table)
+            if table == "click_log":
+                made = spark.createDataFrame(lines, "received_at timestamp, line string")
+                df = df.limit(0).unionByName(made, allowMissingColumns=True)
+            df.write.parquet(os.path.join(roots[-1], f"{table}.parquet"))
+    refreshed, full = os.path.join(scratch_dir, "clocks-refreshed"), os.path.join(scratch_dir, "clocks-full")
+    publish(spark, roots[0], refreshed)
+    for _ in range(2):
+        assert refresh_click_days(spark, roots[1], refreshed, later.date()) == [None, later.date()]
+    publish(spark, roots[1], full)
+    visitors = [r.visitor for r in spark.read.parquet(os.path.join(refreshed, "click_fact")).collect()]
+    assert sorted(visitors) == ["ahead", "new", "right", "right", "timeless"]
+    for name in ("click_fact", "visit_summary"):
+        a = spark.read.parquet(os.path.join(refreshed, name))
+        b = spark.read.parquet(os.path.join(full, name)).select(a.columns)
+        assert a.exceptAll(b).count() == 0, name
+        assert b.exceptAll(a).count() == 0, name

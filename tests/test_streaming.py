@@ -113,6 +113,25 @@ def test_batch_flags_equal_stream_flags_with_small_batches(spark, sf001):
     assert sorted(got) == sorted(stream)
 
 
+def test_events_without_a_buyer_are_dealt_over_the_tasks(spark, scratch_dir):
+    source, out = os.path.join(scratch_dir, "events"), os.path.join(scratch_dir, "spread-flags")
+    # Made up for the test: unpaid orders and paid ones without a buyer, and one buyer with two paid orders.
+    events = spark.range(400).select(
+        F.lit("f").alias("log_file"), F.col("id").alias("log_offset"), F.lit(0).alias("row_index"),
+        F.lit("insert").alias("event_type"), F.col("id").alias("order_id"), F.lit(1).cast("long").alias("shop_id"),
+        F.when(F.col("id") < 2, 7).otherwise(0).cast("long").alias("buyer_id"),
+        F.when(F.col("id") < 200, 2).otherwise(1).alias("paid"),
+        F.timestamp_seconds(F.col("id") + 1_772_000_000).alias("execute_time"),
+    ).withColumn("payment_time", F.col("execute_time"))
+    events.write.parquet(source)
+    stream = ST.new_buyer_flags(spark.readStream.schema(events.schema).parquet(source), watermark="1 day")
+    FD.to_files(stream, out, out + "-ckpt")
+    found = spark.read.parquet(out).withColumn("file", F.input_file_name()).collect()
+    assert {r.order_id: r.new_buyer for r in found} == {i: int(i == 0) for i in range(400)} and len(found) == 400
+    # Each task writes its own file.
+    assert len({r.file for r in found if r.buyer_id == 0}) > 2
+
+
 def test_small_state_gives_the_flags_of_the_whole_history():
     day = 86_400_000_000
     rng = random.Random(3)

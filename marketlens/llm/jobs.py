@@ -12,7 +12,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import ball_tree, bpe, exact_index, html_text, mixing, ngram_join, slot_table, token_files, toxicity, warc
+from marketlens.llm import (
+    ball_tree,
+    bpe,
+    exact_index,
+    html_text,
+    mixing,
+    ngram_join,
+    slot_table,
+    token_files,
+    toxicity,
+    warc,
+    winnowing,
+)
 from marketlens.session import scratch_path
 
 SHARDS = tuple(f"shard-{n:04d}" for n in range(256))
@@ -88,3 +100,16 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's group of exact copies and the document that stays."""
     return exact_index.duplicate_groups(_table(spark, root, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document lies in windows of benchmark items, and a digest of these items' ids."""
+    found = winnowing.contaminated_spans(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )

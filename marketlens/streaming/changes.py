@@ -8,9 +8,13 @@ the text columns of one source table each.  Log order is
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.streaming.store import BatchTable, parts_of
+
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 LOG_POSITION = ["log_file", "log_offset", "row_index"]
 
@@ -28,9 +32,8 @@ def normalize_changes(entries: DataFrame) -> DataFrame:
     """One change event per row of every row-data entry.
 
     Transaction markers produce nothing; a replayed entry (same log file
-    and offset) counts once.  On a stream the positions seen are kept as
-    state without a time limit, so entries count in whatever order their
-    files arrive.
+    and offset) counts once.  ``land_changes`` does the same for a log that
+    arrives in batches.
     """
     rows = entries.where(F.col("entry_type") == "ROWDATA").withColumn(
         "execute_time", F.timestamp_millis(F.col("execute_time"))
@@ -50,6 +53,24 @@ def normalize_changes(entries: DataFrame) -> DataFrame:
     )
 
 
+def log_day(time: Column | str = "execute_time") -> Column:
+    """The day on which the database wrote an entry; entries without a time share one."""
+    return F.coalesce(F.to_date(time), F.lit(dt.date(1970, 1, 1)))
+
+
+def land_changes(entries: DataFrame, landed: BatchTable, batch: int) -> DataFrame:
+    """Store the changes of one batch of entries that no earlier batch had, and return them.
+
+    A replayed entry has the log day of the first one, so the batch is compared
+    with the stored changes of its own days only.  The stored changes are the
+    memory of what was seen; nothing is kept between batches.
+    """
+    found = normalize_changes(entries).withColumn("log_day", log_day())
+    seen = landed.before(found.schema, batch, parts_of(entries.select(log_day(F.timestamp_millis("execute_time")).alias("log_day")), "log_day"))
+    landed.write(found.join(seen.select("log_day", *LOG_POSITION), ["log_day", *LOG_POSITION], "left_anti"), batch)
+    return landed.of_batch(found.schema, batch)
+
+
 def route(changes: DataFrame, table: str) -> DataFrame:
     """The events of one source table."""
     return changes.where(F.col("table_name") == table)
@@ -154,43 +175,71 @@ def refund_line_stream(changes: DataFrame) -> DataFrame:
     return typed.select("*", *_day_hour("create_time"))
 
 
-def shipment_join(changes: DataFrame, bound_seconds: int = 10, watermark: str | None = None) -> DataFrame:
-    """Shipment headers joined to their lines inserted within ``bound_seconds`` of each other.
-
-    The time condition is on the log's execution time of both sides, so on a
-    stream with a ``watermark`` on that time Spark drops join state
-    once it is older than the bound plus the watermark delay, wherever batch
-    boundaries fall.
-    """
-    heads = route(changes, BILLS).where(F.col("event_type") == "insert").select(
-        F.col("execute_time").alias("h_time"),
+def shipment_headers(changes: DataFrame) -> DataFrame:
+    """Inserted shipment headers with the time and day of their log entry."""
+    return route(changes, BILLS).where(F.col("event_type") == "insert").select(
+        F.col("execute_time").alias("h_time"), log_day().alias("log_day"),
         num0("id", "bigint").alias("bill_id"), num0("order_id", "bigint").alias("h_order_id"),
         num0("shop_id", "bigint").alias("h_shop_id"), num0("buyer_shop_id", "bigint").alias("h_buyer_shop_id"),
     )
-    lines = route(changes, BILL_LINES).where(F.col("event_type") == "insert").select(
-        F.col("execute_time").alias("l_time"),
+
+
+def shipment_lines(changes: DataFrame) -> DataFrame:
+    """Inserted shipment lines with the time and day of their log entry."""
+    return route(changes, BILL_LINES).where(F.col("event_type") == "insert").select(
+        F.col("execute_time").alias("l_time"), log_day().alias("log_day"),
         num0("id", "bigint").alias("line_id"), num0("outbound_bill_id", "bigint").alias("l_bill_id"),
         num0("order_detail_id", "bigint").alias("order_detail_id"), num0("sku_id", "bigint").alias("sku_id"),
         num0("order_num", MONEY).alias("order_num"), num0("price", MONEY).alias("price"),
         num0("real_outbound_num", MONEY).alias("real_outbound_num"), ts("create_time").alias("create_time"),
     )
-    if watermark:
-        heads = heads.withWatermark("h_time", watermark)
-        lines = lines.withWatermark("l_time", watermark)
+
+
+def match_shipments(headers: DataFrame, lines: DataFrame, bound_seconds: int = 10) -> DataFrame:
+    """Headers joined to their lines whose log entries are at most ``bound_seconds`` apart."""
     bound = F.expr(f"INTERVAL {int(bound_seconds)} SECONDS")
     cond = (
         (F.col("l_bill_id") == F.col("bill_id"))
         & (F.col("l_time") >= F.col("h_time") - bound)
         & (F.col("l_time") <= F.col("h_time") + bound)
     )
-    j = heads.join(lines, cond, "inner")
-    return j.select(
+    return headers.drop("log_day").join(lines.drop("log_day"), cond, "inner").select(
         "bill_id", "line_id", F.col("h_order_id").alias("order_id"), "order_detail_id",
         F.col("h_shop_id").alias("shop_id"), F.col("h_buyer_shop_id").alias("buyer_shop_id"), "sku_id",
         "order_num", "price", "real_outbound_num", "create_time", *_day_hour("create_time"),
     )
 
 
+def shipment_join(changes: DataFrame, bound_seconds: int = 10) -> DataFrame:
+    """Shipment headers of a finished log joined to their lines."""
+    return match_shipments(shipment_headers(changes), shipment_lines(changes), bound_seconds)
+
+
+class ShipmentMatcher:
+    """Joins headers and lines that arrive in different batches, in any order and however late.
+
+    Both are stored by log day.  A batch joins its headers with all lines, and
+    earlier headers with its lines, reading only the days within the bound.
+    """
+
+    def __init__(self, folder: str, bound_seconds: int = 10):
+        self.folder, self.bound = folder, bound_seconds
+
+    def __call__(self, changes: DataFrame, batch: int) -> DataFrame:
+        spark = changes.sparkSession
+        headers, lines = shipment_headers(changes), shipment_lines(changes)
+        near = {day + dt.timedelta(days=d) for day in parts_of(changes, "log_day") for d in (-1, 0, 1)}
+        stored = []
+        for name, rows in (("headers", headers), ("lines", lines)):
+            table = BatchTable(spark, f"{self.folder}/{name}", "log_day")
+            table.write(rows, batch)
+            stored.append(table.before(rows.schema, batch, sorted(near)))
+        earlier_headers, earlier_lines = stored
+        return match_shipments(headers, lines.unionByName(earlier_lines), self.bound).unionByName(
+            match_shipments(earlier_headers, lines, self.bound)
+        )
+
+
 def latest_state(events: DataFrame, key: str) -> DataFrame:
     """Current row per key: the event latest in log order; a delete removes the key."""
     pos = F.struct(*[F.col(c) for c in LOG_POSITION])

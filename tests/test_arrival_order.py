@@ -22,10 +22,10 @@ def test_no_entry_is_lost_from_files_in_random_order(spark, sf0001, scratch_dir)
     log.repartition(40, F.xxhash64("log_file", "log_offset")).write.parquet(folder)
     stream = Extracts(spark, root).read_stream("binlog_entries", max_files_per_trigger=10)
     out = os.path.join(scratch_dir, "out")
-    feeds.to_files(changes.normalize_changes(stream), out, os.path.join(scratch_dir, "ckpt"))
+    feeds.run_change_feeds(stream, out, {})
     key = ["log_file", "log_offset", "row_index"]
     expected = changes.normalize_changes(log).select(key)
-    found = spark.read.parquet(out).select(key)
+    found = spark.read.parquet(f"{out}/changes").select(key)
     assert found.count() == expected.count() and not found.exceptAll(expected).count()
 
 

@@ -5,51 +5,109 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+import re
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root
-from marketlens.sources.tables import SCHEMAS
+from marketlens.plans.facts import current_items
+from marketlens.sources.tables import SCHEMAS, Extracts
 from marketlens.streaming import changes as CH
 from marketlens.streaming import feeds as FD
 from marketlens.streaming import state as ST
+from marketlens.streaming.store import BatchTable
 
 
-def _split_log(spark, root, out_dir):
-    """Write the change log as two files, the second holding the later half."""
-    log = spark.read.schema(SCHEMAS["binlog_entries"]).parquet(os.path.join(root, "binlog_entries.parquet"))
-    cut = log.approxQuantile("execute_time", [0.5], 0.0)[0]
-    log.where(F.col("execute_time") <= cut).coalesce(1).write.parquet(os.path.join(out_dir, "part1"))
-    log.where(F.col("execute_time") > cut).coalesce(1).write.parquet(os.path.join(out_dir, "part2"))
-    return log
-
+def _arrive(log, where, src):
+    """Append a part of the change log to the folder that the stream reads."""
+    log.where(where).coalesce(1).write.mode("append").parquet(src)
 
-def test_order_feed_stream_equals_batch_across_restart(spark, sf001, scratch_dir):
-    log = _split_log(spark, sf001, scratch_dir)
-    src = os.path.join(scratch_dir, "src")
-    os.makedirs(src)
-    out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
 
-    def run():
-        stream = spark.readStream.schema(SCHEMAS["binlog_entries"]).parquet(src)
-        feed = CH.order_stream(CH.normalize_changes(stream)).drop("execute_time")
-        FD.to_files(feed, out, ck)
+def _same(got, expected):
+    got = got.select(expected.columns)
+    return got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
-    def publish(part, name):
-        part_dir = os.path.join(scratch_dir, part)
-        (f,) = [f for f in os.listdir(part_dir) if f.endswith(".parquet")]
-        os.rename(os.path.join(part_dir, f), os.path.join(src, name))
 
-    publish("part1", "a.parquet")
-    run()
-    publish("part2", "b.parquet")
-    run()
-    got = spark.read.parquet(out)
-    expected = CH.order_stream(CH.normalize_changes(log)).drop("execute_time")
-    assert got.exceptAll(expected.select(got.columns)).count() == 0
-    assert expected.select(got.columns).exceptAll(got).count() == 0
+@pytest.mark.parametrize(("folder", "newer_first"), [("sf0.001", False), ("sf0.01", True)])
+def test_feeds_equal_one_reading_of_the_log_across_a_restart(spark, scratch_dir, folder, newer_first):
+    x = Extracts(spark, os.path.join(data_root(), folder))
+    log, items = x.binlog_entries, current_items(x)
+    cut = log.approxQuantile("execute_time", [0.5], 0.0)[0]
+    src, out = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "out")
+    for newer in (newer_first, not newer_first):
+        _arrive(log, F.col("execute_time") > cut if newer else F.col("execute_time") <= cut, src)
+        stream = spark.readStream.schema(SCHEMAS["binlog_entries"]).parquet(src)
+        FD.run_change_feeds(stream, out, FD.change_feeds(out, items), current=FD.CURRENT_TABLES)
+    changes = CH.normalize_changes(log)
+    expected = {
+        "orders": CH.order_stream(changes).drop("execute_time"),
+        "order_lines": CH.order_line_stream(changes, items).drop("execute_time"),
+        "refunds": CH.refund_stream(changes).drop("execute_time"),
+        "refund_lines": CH.refund_line_stream(changes).drop("execute_time"),
+        "shipments": CH.shipment_join(changes),
+    }
+    for name, rows in expected.items():
+        assert _same(FD.read_feed(spark, out, name, rows.schema), rows), name
+        if name != "shipments":
+            latest = CH.latest_state(rows, FD.CURRENT_TABLES[name][0])
+            # A table begins with its first row.
+            assert rows.isEmpty() or _same(FD.read_current(spark, os.path.join(out, "current", name)), latest), name
+    ships = FD.read_current(spark, os.path.join(out, "current", "shipments"))
+    assert ships.count() == ships.select("line_id").distinct().count() == expected["shipments"].count()
+    flags = ST.latest_flags(FD.read_feed(spark, out, "flags", ST.OUTPUT_SCHEMA))
+    assert _same(flags, ST.new_buyer_flags_batch(expected["orders"].join(changes.select(*CH.LOG_POSITION, "execute_time"), CH.LOG_POSITION)))
+
+
+def test_a_batch_that_runs_again_replaces_its_changes(spark, sf0001, scratch_dir):
+    log = Extracts(spark, sf0001).binlog_entries
+    first, second = log.where("log_offset % 3 = 0"), log.where("log_offset % 3 < 2")  # the second repeats the first
+    table = BatchTable(spark, os.path.join(scratch_dir, "changes"), "log_day")
+    for number, entries in ((0, first), (1, second), (1, second), (2, log)):
+        CH.land_changes(entries, table, number)
+    whole = CH.normalize_changes(log).withColumn("log_day", CH.log_day())
+    found, expected = (t.select(whole.columns).collect() for t in (table.read(whole.schema), whole))
+    assert sorted(found, key=str) == sorted(expected, key=str)
+
+
+def test_a_late_payment_corrects_flags_already_given(spark, scratch_dir):
+    # Made up for the test: one buyer's paid orders, the first of which arrives last, and an unpaid one.
+    start = dt.datetime(2026, 3, 1)
+    rows = [("f", i, 0, "insert", 100 + i, 1, 7, 2 if i != 3 else 1, start + dt.timedelta(days=i)) for i in range(5)]
+    schema = (
+        "log_file string, log_offset long, row_index int, event_type string, order_id long, shop_id long, buyer_id long, "
+        "paid int, execute_time timestamp"
+    )
+    events = spark.createDataFrame(rows, schema).withColumn("payment_time", F.col("execute_time"))
+    flags, found = ST.BuyerFlags(scratch_dir), []
+    for batch, offsets in enumerate(["log_offset in (1, 3)", "log_offset in (2, 4)", "log_offset = 0"]):
+        given = flags(events.where(offsets), batch).withColumn("batch", F.lit(batch))
+        found.append(given.collect())
+    assert [{r.order_id: r.new_buyer for r in given} for given in found] == [
+        {101: 1, 103: 0}, {102: 0, 104: 0}, {100: 1, 101: 0, 102: 0, 104: 0}
+    ]
+    latest = ST.latest_flags(spark.createDataFrame([r for given in found for r in given]))
+    assert {r.order_id: r.new_buyer for r in latest.collect()} == {100: 1, 101: 0, 102: 0, 103: 0, 104: 0}
+
+
+def test_an_upsert_opens_only_partitions_with_touched_keys(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "current")
+
+    def rows(*keys):
+        listed = [(k, "f", offset, 0, "update", dt.date(2026, 3, 1 + k % 5), k % 3) for k, offset in keys]
+        return spark.createDataFrame(listed, "id long, log_file string, log_offset long, row_index int, event_type string, day date, hour int")
+
+    FD.upsert_latest(rows(*((k, 1) for k in range(30))), path, "id")
+    before = {f: os.path.getmtime(os.path.join(path, f)) for f in os.listdir(path) if f.startswith("day=")}
+    held = rows((5, 2), (10, 2)).select("day", "hour")
+    plan = FD.touched_partitions(spark.read.parquet(path), held)._jdf.queryExecution().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*day[^]]*2026-03-01", plan) and "2026-03-02" not in plan
+    FD.upsert_latest(rows((5, 2), (10, 2)).withColumn("day", F.lit(dt.date(2026, 3, 2))), path, "id")  # both rows move
+    current = {r.id: (r.day.day, r.log_offset) for r in FD.read_current(spark, path).collect()}
+    assert current == {k: (2, 2) if k in (5, 10) else (1 + k % 5, 1) for k in range(30)}
+    after = {f: os.path.getmtime(os.path.join(path, f)) for f in before}
+    assert {f[-2:] for f in before if after[f] != before[f]} <= {"01", "02"}
 
 
 def test_normalize_counts_replays_once(spark, sf001):
@@ -114,7 +172,7 @@ def test_batch_flags_equal_stream_flags_with_small_batches(spark, sf001):
 
 
 def test_events_without_a_buyer_are_dealt_over_the_tasks(spark, scratch_dir):
-    source, out = os.path.join(scratch_dir, "events"), os.path.join(scratch_dir, "spread-flags")
+    out = os.path.join(scratch_dir, "spread-flags")
     # Made up for the test: unpaid orders and paid ones without a buyer, and one buyer with two paid orders.
     events = spark.range(400).select(
         F.lit("f").alias("log_file"), F.col("id").alias("log_offset"), F.lit(0).alias("row_index"),
@@ -123,9 +181,7 @@ def test_events_without_a_buyer_are_dealt_over_the_tasks(spark, scratch_dir):
         F.when(F.col("id") < 200, 2).otherwise(1).alias("paid"),
         F.timestamp_seconds(F.col("id") + 1_772_000_000).alias("execute_time"),
     ).withColumn("payment_time", F.col("execute_time"))
-    events.write.parquet(source)
-    stream = ST.new_buyer_flags(spark.readStream.schema(events.schema).parquet(source), watermark="1 day")
-    FD.to_files(stream, out, out + "-ckpt")
+    ST.BuyerFlags(scratch_dir)(events, 0).write.parquet(out)
     found = spark.read.parquet(out).withColumn("file", F.input_file_name()).collect()
     assert {r.order_id: r.new_buyer for r in found} == {i: int(i == 0) for i in range(400)} and len(found) == 400
     # Each task writes its own file.
@@ -169,46 +225,11 @@ def test_shipment_join_matches_pairs_split_across_batches(spark, sf001, scratch_
     )
     straddle = heads.join(lines, "bill").where("l > h AND l <= h + INTERVAL 10 SECONDS").orderBy("h").first()
     assert straddle is not None
-    cut = int(straddle.h.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
-    src = os.path.join(scratch_dir, "src")
-    log.where(F.col("execute_time") <= cut).coalesce(1).write.parquet(os.path.join(scratch_dir, "p1"))
-    log.where(F.col("execute_time") > cut).coalesce(1).write.parquet(os.path.join(scratch_dir, "p2"))
-    os.makedirs(src)
-    out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
-    for i, part in enumerate(["p1", "p2"]):
-        (f,) = [f for f in os.listdir(os.path.join(scratch_dir, part)) if f.endswith(".parquet")]
-        os.rename(os.path.join(scratch_dir, part, f), os.path.join(src, f"{i}.parquet"))
-        stream = spark.readStream.schema(SCHEMAS["binlog_entries"]).parquet(src)
-        FD.to_files(CH.shipment_join(CH.normalize_changes(stream), watermark="1 day"), out, ck)
-    got = spark.read.parquet(out)
-    expected = CH.shipment_join(ev)
-    assert got.exceptAll(expected.select(got.columns)).count() == 0
-    assert expected.select(got.columns).exceptAll(got).count() == 0
-
-
-def test_current_tables_equal_latest_state(spark, sf001, scratch_dir):
-    from marketlens.plans.facts import current_items
-    from marketlens.sources.tables import Extracts
-
-    x = Extracts(spark, sf001)
-    items = current_items(x)
-    stream = CH.normalize_changes(x.read_stream("binlog_entries"))
-    frames = FD.live_feed_frames(stream, x.read_stream("click_log"), items, x.ip_ranges)
-    out, ck = os.path.join(scratch_dir, "current"), os.path.join(scratch_dir, "ck")
-    FD.run_current_tables(frames, out, ck)
-    batch = CH.normalize_changes(x.binlog_entries)
-    expected = {
-        "order_lines": CH.latest_state(CH.order_line_stream(batch, items).drop("execute_time"), "id"),
-        "refunds": CH.latest_state(CH.refund_stream(batch).drop("execute_time"), "id"),
-        "refund_lines": CH.latest_state(CH.refund_line_stream(batch).drop("execute_time"), "id"),
-        "orders": CH.latest_state(CH.order_stream(batch).drop("execute_time"), "order_id"),
-    }
-    for name, exp in expected.items():
-        got = FD.read_current(spark, os.path.join(out, name)).select(exp.columns)
-        assert got.exceptAll(exp).count() == 0, name
-        assert exp.exceptAll(got).count() == 0, name
-    ships = FD.read_current(spark, os.path.join(out, "shipments"))
-    assert ships.count() == ships.select("line_id").distinct().count() == CH.shipment_join(batch).count()
+    matcher, found = CH.ShipmentMatcher(scratch_dir), []
+    for batch, part in enumerate([ev.where(F.col("execute_time") <= straddle.h), ev.where(F.col("execute_time") > straddle.h)]):
+        part = part.withColumn("log_day", CH.log_day())
+        found.append(matcher(part, batch))
+    assert _same(found[0].unionByName(found[1]), CH.shipment_join(ev))
 
 
 def _brute_force_flags(events: pd.DataFrame) -> dict:

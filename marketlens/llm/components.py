@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 
 def _star(edges: DataFrame, large: bool) -> DataFrame:
     """Link neighbours to the smallest node around: the larger ones (large star) or the smaller ones and the node itself."""
+    low, high = F.least("node", "other"), F.greatest("node", "other")
     if large:
-        around = edges.union(edges.select("other", "node").toDF("node", "other"))
+        both = F.explode(F.array(F.struct("node", "other"), F.struct(F.col("other").alias("node"), F.col("node").alias("other"))))
+        around = edges.select(both.alias("edge")).select("edge.*")
+        near, moved = edges.select(low.alias("node"), high.alias("other")), F.array("other")
     else:
-        around = edges.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
+        near = around = edges.select(high.alias("node"), low.alias("other"))
+        moved = F.array("node", "other")
     least = around.groupBy("node").agg(F.min("other").alias("least")).withColumn("least", F.least("node", "least"))
-    near = around.join(least, "node")
-    if large:
-        linked = near.where("other > node").select(F.col("other").alias("node"), F.col("least").alias("other"))
-    else:
-        linked = near.select(F.col("other").alias("node"), F.col("least").alias("other")).union(near.select("node", "least"))
+    linked = near.join(least, "node").select(F.explode(moved).alias("node"), F.col("least").alias("other"))
     return linked.where("node != other").distinct()
 
 
@@ -26,18 +26,20 @@ def connected_components(edges: DataFrame, folder: str) -> DataFrame:
 
     ``edges`` has ``node`` and ``other`` of any ordered type; an edge from a
     node to itself only adds the node.  Large and small stars alternate until
-    nothing changes; every round is written to ``folder``, which cuts the
-    lineage and lets a lost executor's work be redone from the last round.
+    nothing changes.  Every star is written to ``folder``, which keeps its plan
+    small and lets a lost executor's work be redone from the last one.
     """
     spark = edges.sparkSession
-    current, seen, turn = edges.where("node != other").distinct(), None, 0
+    edges.where("node != other").distinct().write.parquet(f"{folder}/edges")
+    current, seen, turn = spark.read.parquet(f"{folder}/edges"), None, 0
     while True:
-        _star(_star(current, True), False).write.parquet(f"{folder}/{turn}")
-        current = spark.read.parquet(f"{folder}/{turn}")
+        for star in ("large", "small"):
+            _star(current, star == "large").write.parquet(f"{folder}/{star}-{turn}")
+            current = spark.read.parquet(f"{folder}/{star}-{turn}")
         state = current.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "other"))).first()
         if state == seen or not state[0]:
             break
         seen, turn = state, turn + 1
-    nodes = edges.select("node").union(edges.select("other")).distinct()
+    nodes = edges.select(F.explode(F.array("node", "other")).alias("node")).distinct()
     found = current.groupBy("node").agg(F.min("other").alias("component"))
     return nodes.join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component"))

@@ -13,13 +13,15 @@ import pickle
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.session import ship_package
+from marketlens.llm.files import create, open_file
+from marketlens.session import scratch_path, ship_package
 
 #: Frequent function words by language.
 FUNCTION_WORDS = {
@@ -129,10 +131,13 @@ def start_from_counts(network: Network, ids: list[np.ndarray], labels: np.ndarra
     network.output[:] = 0.5
 
 
-def train(texts: list[str], labels: np.ndarray, epochs: int = 4, rate: float = 0.02, seed: int = 5) -> Network:
+def train(
+    texts: list[str], labels: np.ndarray, weights: np.ndarray, epochs: int = 4, rate: float = 0.02, seed: int = 5
+) -> Network:
     """Fit a network by stochastic gradient descent (Adagrad) on whole texts.
 
-    Every fifth text is set aside to calibrate the thresholds.
+    Every fifth text of each class is set aside to calibrate the thresholds.
+    There, each text counts with its weight: how many labelled texts it stands for.
     """
     network, rng = Network(seed), np.random.default_rng(seed)
     known: dict[str, tuple[int, int]] = {}
@@ -140,7 +145,8 @@ def train(texts: list[str], labels: np.ndarray, epochs: int = 4, rate: float = 0
     for text in texts:
         words = WORD.findall(text.lower())
         ids.append(np.array([known.get(w) or known.setdefault(w, buckets(w)) for w in words], np.int64).reshape(-1, 2))
-    fit = np.flatnonzero(np.arange(len(texts)) % 5 != 0)
+    place = np.where(labels == 1, np.cumsum(labels == 1), np.cumsum(labels != 1))  # from 1 on within the class
+    fit, aside = np.flatnonzero(place % 5 != 0), np.flatnonzero(place % 5 == 0)
     start_from_counts(network, [ids[i] for i in fit], labels[fit])
     params = [network.embedding, *network.filters, network.output]
     squares = [np.full_like(p, 0.1) for p in params]
@@ -173,24 +179,26 @@ def train(texts: list[str], labels: np.ndarray, epochs: int = 4, rate: float = 0
                     inside = peak + place < len(pairs)
                     for word, gradient in zip(pairs[(peak + place)[inside]], (before[place] * back[which]).T[inside]):
                         step(0, word, gradient)
-    network.thresholds = calibrate(network, [t for i, t in enumerate(texts) if i % 5 == 0], labels[::5])
+    network.thresholds = calibrate(network, [texts[i] for i in aside], labels[aside], weights[aside])
     network.forget()
     return network
 
 
-def calibrate(network: Network, texts: list[str], labels: np.ndarray, least: int = 10) -> np.ndarray:
-    """The logit for each language that splits the classes with the fewest errors.
+def calibrate(network: Network, texts: list[str], labels: np.ndarray, weights: np.ndarray, least: int = 10) -> np.ndarray:
+    """The logit for each language that splits the classes with the fewest errors by weight.
 
     Languages with fewer than ``least`` texts of either class take the
-    threshold of all texts.
+    threshold of all texts, which is 0 if one class has no text here.
     """
+    if not 0 < labels.sum() < len(labels):
+        return np.zeros(len(LANGUAGES), np.float32)
     logits, language = network.evaluate(texts)
 
     def best(chosen: np.ndarray) -> float:
         order = np.argsort(logits[chosen])
-        values, toxic = logits[chosen][order], labels[chosen][order]
-        missed = np.concatenate([[0], np.cumsum(toxic)])  # toxic texts below each cut
-        errors = missed + np.append(np.cumsum((1 - toxic)[::-1])[::-1], 0)
+        values, toxic, weight = logits[chosen][order], labels[chosen][order], weights[chosen][order]
+        missed = np.concatenate([[0], np.cumsum(toxic * weight)])  # toxic texts below each cut
+        errors = np.round(missed + np.append(np.cumsum(((1 - toxic) * weight)[::-1])[::-1], 0), 6)
         cuts = np.concatenate([[values[0] - 1], (values[1:] + values[:-1]) / 2, [values[-1] + 1]])
         fewest = np.flatnonzero(errors == errors.min())
         return float((cuts[fewest[0]] + cuts[fewest[-1]]) / 2)
@@ -207,35 +215,52 @@ def calibrate(network: Network, texts: list[str], labels: np.ndarray, least: int
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int, id_col: str, text_col: str) -> DataFrame:
     """Texts and labels of up to ``per_class`` rows of each class, chosen by a hash of the id.
 
+    ``weight`` tells how many labelled rows of the class each one stands for.
     Rows whose id has a CRC-32 divisible by 5 are held out and never taken.
     """
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
+    usable = (
         labels.where("toxic in (0, 1) and doc_id is not null")
         .where(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 != 0)
         .groupBy("doc_id")
-        .agg(F.max("toxic").alias("toxic"))
-        .withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= per_class)
-        .select(F.col("doc_id").alias("labelled_id"), "toxic")
+        .agg(F.max("toxic").cast("int").alias("toxic"))
     )
+    sizes = {r.toxic: r["count"] for r in usable.groupBy("toxic").count().collect()}
+
+    def taken(toxic: int) -> DataFrame:
+        weight = max(1.0, sizes.get(toxic, 0) / per_class)
+        own = usable.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
+        return own.select(F.col("doc_id").alias("labelled_id"), "toxic", F.lit(weight).alias("weight"))
+
+    chosen = taken(0).union(taken(1))
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     # At most 2 * per_class rows, so they can be broadcast.
-    return texts.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id")).select("doc_id", "text", "toxic")
+    return texts.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id")).select("doc_id", "text", "toxic", "weight")
+
 
+def train_on(sample: DataFrame, folder: str) -> str | None:
+    """Train on a bounded sample in one task; the name of the network's file in ``folder``, or None without both classes.
 
-def train_on(sample: DataFrame) -> Network | None:
-    """Train on a bounded sample in one task, so that no text reaches the driver; None without both classes."""
+    Neither texts nor the network pass through the driver.
+    """
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [tuple(row.values()) for batch in batches for row in batch.to_pylist()]
         rows.sort(key=lambda r: (zlib.crc32(str(r[0]).encode()), r[0], r[1]))
-        toxic = np.array([r[2] for r in rows], np.float32)
+        toxic, weights = np.array([r[2] for r in rows], np.float32), np.array([r[3] for r in rows])
         if 0 < toxic.sum() < len(toxic):
-            yield pa.RecordBatch.from_pydict({"network": [pickle.dumps(train([r[1] for r in rows], toxic))]})
+            name, file = create(folder, ".network")
+            with file:
+                file.write(pickle.dumps(train([r[1] for r in rows], toxic, weights)))
+            yield pa.RecordBatch.from_pydict({"name": [name]})
+
+    trained = sample.repartition(1).mapInArrow(fit, "name string").collect()
+    return trained[0].name if trained else None
+
 
-    trained = sample.repartition(1).mapInArrow(fit, "network binary").collect()
-    return pickle.loads(trained[0].network) if trained else None
+@lru_cache(maxsize=1)
+def _network(folder: str, name: str) -> Network:
+    with open_file(folder, name) as file:
+        return pickle.loads(file.read())
 
 
 def score_documents(
@@ -250,10 +275,11 @@ def score_documents(
     """
     spark = docs.sparkSession
     ship_package(spark)
-    shared = spark.sparkContext.broadcast(train_on(labelled_sample(docs, labels, per_class, id_col, text_col)))
+    folder = scratch_path(spark, "toxicity")
+    name = train_on(labelled_sample(docs, labels, per_class, id_col, text_col), folder)
 
     def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        network = shared.value
+        network = _network(folder, name) if name else None
         for texts in columns:
             scores = np.zeros(len(texts))
             for start in range(0, len(texts) if network else 0, 500):

@@ -63,6 +63,27 @@ def test_exact_copies(docs, empty):
     assert not exact_index.duplicate_groups(empty).count()
 
 
+@pytest.mark.parametrize("keys", [1, 5, 1 << 40])
+def test_exact_copies_match_brute_force_when_keys_collide(spark, monkeypatch, keys):
+    # Few keys let different texts share one, and spread over the leading bits they fill many buckets.
+    monkeypatch.setattr(exact_index, "text_key", lambda text: F.pmod(F.xxhash64(text), F.lit(keys)) * ((1 << 62) // keys))
+    rng = random.Random(2)
+    rows = [(rng.choice([None, i]), rng.choice([None, "", "a", "b", f"t{i % 40}", f"t{i % 7}"]), i) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, key long")
+    groups = {}
+    for doc, text, _ in rows:
+        groups.setdefault(text or "", []).append(doc)
+    keep = {t: max((i for i in ids if i is not None), default=None) for t, ids in groups.items()}
+    expected = [(doc, keep[text or ""], len(groups[text or ""]), doc == keep[text or ""]) for doc, text, _ in rows]
+    found = exact_index.duplicate_groups(table, capacity=3)
+    columns = ["doc_id", "keep_id", "group_size", "kept"]
+    assert sorted(map(tuple, found.select(columns).collect()), key=str) == sorted(expected, key=str)
+    kept = exact_index.distinct_documents(table, capacity=3).collect()
+    assert sorted((r.text or "", str(r.doc_id)) for r in kept) == sorted((t, str(i)) for t, i in keep.items())
+    index = exact_index.build_index(table, capacity=3)
+    assert index.slots.agg(F.max("chain")).first()[0] == (len(groups) if keys == 1 else 1 if keys > 5 else pytest.approx(10, abs=8))
+
+
 def test_near_copies(docs, empty):
     found = {r.doc_id: (r.class_id, r.n_links) for r in ngram_join.similar_documents(docs).collect()}
     assert found == {0: (0, 2), 1: (0, 2), 2: (0, 2), 6: (6, 1), 7: (6, 1)} | {i: (i, 0) for i in (3, 4, 5, 8, 9)}
@@ -160,3 +181,46 @@ def test_toxic_texts_are_told_on_held_out_rows(spark, docs):
     assert np.mean([r.predicted == (r.doc_id % 4 == 0) for r in held_out]) > 0.97
     unlabelled = toxicity.score_documents(docs, labels.limit(0)).collect()
     assert len(unlabelled) == len(TEXTS) and {r.score for r in unlabelled} == {0.0}
+
+
+@pytest.mark.parametrize("toxic_rows", [1, 4, 9])
+def test_few_labels_of_one_class_give_usable_scores(spark, toxic_rows):
+    texts = [f"plain words {i}" if i >= toxic_rows else "blorg snerk" for i in range(10)]
+    ids = [i for i in range(100) if zlib.crc32(str(i).encode()) % 5][:10]  # none is held out
+    rows = spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(n < toxic_rows)) for n, i in enumerate(ids)], "doc_id long, toxic int")
+    scores = {r.doc_id: r.score for r in toxicity.score_documents(rows, labels).select("row.doc_id", "score").collect()}
+    assert all(0 <= s <= 1 for s in scores.values())
+    assert min(scores[i] for i in ids[:toxic_rows]) > max(scores[i] for i in ids[toxic_rows:])
+
+
+def test_calibration_counts_the_rows_that_a_text_stands_for():
+    class Fixed:
+        def evaluate(self, texts):
+            return np.array([float(t) for t in texts]), np.zeros(len(texts), int)
+
+    # Two clean texts above one toxic text: if each clean one stands for many, the threshold rises above them.
+    texts, labels = ["0", "1", "2", "3", "9"], np.array([0, 1, 0, 0, 1])
+    assert toxicity.calibrate(Fixed(), texts, labels, np.where(labels, 5.0, 1.0))[0] < 1
+    assert toxicity.calibrate(Fixed(), texts, labels, np.where(labels, 1.0, 5.0))[0] > 3
+
+
+def test_all_stages_of_the_pipeline(spark):
+    rng = random.Random(9)
+    plain, insults = words(6, 400), ["blorg", "snerk", "quazz"]
+    texts = [rng.choices(plain, k=60) for _ in range(400)]
+    toxic = [i % 5 == 2 for i in range(400)]
+    texts = [t + insults * 2 if bad else t for t, bad in zip(texts, toxic)]
+    texts[10] = texts[11] = texts[13]  # exact copies
+    texts[20] = ["changed", *texts[21][1:]]  # a near copy
+    rows = [(i, " ".join(t), "en", f"s{i % 3}", 1) for i, t in enumerate(texts)]
+    root = scratch_path(spark, "tables")
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{root}/documents.parquet")
+    labels = spark.createDataFrame([(i, int(bad)) for i, bad in enumerate(toxic)], "doc_id long, toxic int")
+    labels.write.parquet(f"{root}/labels.parquet")
+    found = {r.doc_id: r.token_ids for r in corpus_pipeline.run(spark, root).collect()}
+    assert not any(toxic[i] for i in found) and not {10, 11, 21} & set(found)
+    # Sources are mixed up to 2 times their size, so each clean document stays at least once in one of them.
+    assert len(found) > 150
+    library = Tokenizer.from_file(tokenizer("word_bpe_49k.json"))
+    assert all(ids == library.encode(" ".join(texts[i]), add_special_tokens=False).ids for i, ids in found.items())

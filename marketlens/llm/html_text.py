@@ -39,6 +39,10 @@ FURNITURE_NAMES = set(
     "pager pagination popup promo promotion related replies reply share sharing sidebar signup social sponsor sponsored subscribe "
     "toolbar widget".split()
 )
+#: Words that name sections of reader comments; articles in these are comments, too.
+COMMENT_NAMES = set("comment comments disqus replies reply".split())
+#: Names such as "no-sidebar" tell about a page's layout, not what an element is.
+LAYOUT = re.compile(r"(?:^|\s)(?:no|has|with|without|is)[-_][^\s]*", re.I)
 ARTICLE_NAMES = set("article articlebody content entry main post story".split())
 NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 UNSEEN = re.compile(r"""(?:^|\s)hidden(?:[\s=]|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
@@ -118,7 +122,7 @@ LABELLED_BLOCKS = """
 def blocks(html: str) -> list[tuple[str, list[float]]]:
     """Text blocks of a page in order, each with its features."""
     found: list[tuple[str, list[float]]] = []
-    open_: list[tuple[str, bool, bool]] = []  # containers: name, in an article, in furniture
+    open_: list[tuple[str, bool, bool, bool]] = []  # containers: name, in an article, in furniture, in comments
     text: list[str] = []
     words = linked = 0
     link = False
@@ -129,7 +133,7 @@ def blocks(html: str) -> list[tuple[str, list[float]]]:
         line = " ".join("".join(text).split())
         if line:
             words = line.count(" ") + 1
-            _, article, furniture = open_[-1] if open_ else ("", False, False)
+            _, article, furniture, _ = open_[-1] if open_ else ("", False, False, False)
             found.append((line, [words, 100 * min(1, linked / words), 0, 0, 0, 0, article, furniture or own]))
         text.clear()
         linked, own = 0, False
@@ -158,20 +162,24 @@ def blocks(html: str) -> list[tuple[str, list[float]]]:
             continue
         close()
         if closing:
-            if any(n == name for n, _, _ in open_):
+            if any(n == name for n, *_ in open_):
                 while open_.pop()[0] != name:
                     pass
                 link = False
             continue
-        named = {w for g in NAMES.findall(attributes) for w in re.split(r"[^a-z0-9]+", "".join(g).lower())} if attributes else set()
-        _, article, furniture = open_[-1] if open_ else ("", False, False)
+        listed = " ".join(LAYOUT.sub(" ", "".join(g)) for g in NAMES.findall(attributes)) if attributes else ""
+        named = set(re.split(r"[^a-z0-9]+", listed.lower()))
+        _, article, furniture, comments = open_[-1] if open_ else ("", False, False, False)
         names_furniture = bool(named & FURNITURE_NAMES) or bool(attributes and UNSEEN.search(attributes))
         names_furniture |= name in FURNITURE or (not article and (name == "header" or "header" in named))
         if name == "body":
-            open_.append((name, False, False))
+            open_.append((name, False, False, False))
         elif name in CONTAINERS:
+            comments |= bool(named & COMMENT_NAMES)
+            if name in ("article", "main") and not comments:
+                furniture = False  # whatever is wrapped around the article
             article |= name in ("article", "main") or bool(named & ARTICLE_NAMES)
-            open_.append((name, article, furniture or names_furniture))
+            open_.append((name, article, furniture or names_furniture, comments))
         else:
             own = names_furniture
     add(html[at:])

@@ -54,6 +54,21 @@ def test_page_texts_of_odd_rows(spark):
     assert {r.page_id: r.n_chars for r in found} == {1: 3, 2: 3, 3: 0, 4: 0, 5: 249_999}
 
 
+@pytest.mark.parametrize("wrapper", ["<form>{}</form>", '<div class="no-sidebar">{}</div>', '<div class="notice-board">{}</div>', "<div>{}</div>"])
+def test_wrappers_keep_their_article(wrapper):
+    article = f"<article><h1>A title</h1><p>{'word ' * 40}</p><p>Short.</p></article>"
+    page = f"<nav><a href=x>Home</a></nav>{wrapper.format(article)}<div class='comments'><article>Nice text</article></div>"
+    expected = "A title\n" + " ".join(["word"] * 40) + "\nShort."
+    assert html_text.main_text(page) == expected
+    assert html_text.main_text(f'<main class="has-comments">{article}</main>') == expected
+
+
+def test_pages_with_clashing_columns_and_no_pages(spark):
+    pages = spark.createDataFrame([(1, "u", "<article>x</article>", 5, 6)], "page_id long, url string, html string, text int, n_chars int")
+    assert [tuple(r) for r in html_text.extract_main_text(pages).collect()] == [(1, "u", "x", 1)]
+    assert not html_text.extract_main_text(pages.limit(0)).count()
+
+
 def test_search_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(ball_tree, "SHARD", 150)
     monkeypatch.setattr(ball_tree, "BLOCK", 10)

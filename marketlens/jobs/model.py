@@ -15,7 +15,7 @@ from marketlens.plans import facts as FX
 from marketlens.plans import summaries as S
 from marketlens.plans.history import SPECS
 from marketlens.session import use_business_clock
-from marketlens.sources.tables import Extracts
+from marketlens.sources.tables import CreatedWithin, Extracts
 
 # Report day of the nightly reports and the windows the jobs default to.
 REPORT_DAY = _dt.date(2026, 3, 20)
@@ -148,3 +148,64 @@ class SummaryModel(Model):
     @cached_property
     def item_history(self) -> DataFrame:
         return build_history(self.x.goods_items, SPECS["goods_items"])
+
+
+class RangeSummaries(SummaryModel):
+    """The summaries of the days from ``start`` to ``end``, without reading rows that cannot reach them.
+
+    Orders, shipments and refunds are summarised on the day they were created,
+    so those tables are limited to the range.  What they join with is limited
+    on one side: lines follow their order, shipment or request, and orders and
+    order lines precede what ships or refunds them.  ``CLOCK_SLACK`` allows for
+    clocks that disagree.  Without a ``start`` the summaries reach back to the
+    first day, which telling new buyers from returning ones needs.
+    """
+
+    CLOCK_SLACK = _dt.timedelta(days=1)
+
+    def __init__(self, spark: SparkSession, root: str, start: _dt.date | None, end: _dt.date):
+        super().__init__(spark, root)
+        self.within = CreatedWithin(spark, root, start, end)
+        self.following = CreatedWithin(spark, root, since=start and start - self.CLOCK_SLACK)
+        self.preceding = CreatedWithin(spark, root, until=end + self.CLOCK_SLACK)
+        self.until_end = CreatedWithin(spark, root, until=end)
+
+    @cached_property
+    def refunds(self) -> DataFrame:
+        return FX.current_refunds(self.within)
+
+    @cached_property
+    def order_fact(self) -> DataFrame:
+        return FX.order_fact_wide(
+            FX.current_orders(self.within), FX.current_lines(self.following), FX.current_refunds(self.following)
+        )
+
+    @cached_property
+    def shipment_fact(self) -> DataFrame:
+        return FX.shipment_fact(
+            FX.current_bills(self.within), FX.bill_lines(self.following),
+            FX.current_orders(self.preceding), FX.current_lines(self.preceding),
+        )
+
+    @cached_property
+    def refund_fact(self) -> DataFrame:
+        return FX.refund_fact(self.refunds, FX.refund_lines(self.following), FX.current_orders(self.preceding))
+
+    @cached_property
+    def trajectory(self) -> DataFrame:
+        """First order days up to the range's end; a later order changes none of them."""
+        return S.buyer_trajectory(FX.current_orders(self.until_end))
+
+    @cached_property
+    def item_history(self) -> DataFrame:
+        return build_history(self.until_end.goods_items, SPECS["goods_items"])
+
+    @cached_property
+    def shipped_lines(self) -> DataFrame:
+        """Shipment lines created in the range, whatever the day of their bill."""
+        return FX.bill_lines(self.within)
+
+    @cached_property
+    def bills(self) -> DataFrame:
+        """Bills that lines of the range can belong to."""
+        return FX.current_bills(self.preceding)

@@ -9,7 +9,10 @@ Parquet scan (``PushedFilters`` / ``ReadSchema``).
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -166,3 +169,30 @@ class Extracts:
         if name in SCHEMAS:
             return self.read(name)
         raise AttributeError(name)
+
+
+class CreatedWithin(Extracts):
+    """Extracts limited to rows created from day ``since`` to day ``until``; None leaves that end open.
+
+    Every version of a row keeps its creation time, so the limit holds before
+    current versions are taken and reaches the scan.  No extract holds a row
+    before its creation day, so earlier extract days are skipped as well;
+    later ones may hold newer versions and are read.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, since: _dt.date | None = None, until: _dt.date | None = None):
+        super().__init__(spark, root)
+        self.since = since
+        self.until = until
+
+    def read(self, name: str) -> DataFrame:
+        df = super().read(name)
+        if not {"create_time", "dt"} <= set(df.columns):
+            return df
+        if self.since is not None:
+            first = F.lit(f"{self.since} 00:00:00").cast("timestamp")
+            df = df.where((F.col("create_time") >= first) & (F.col("dt") >= F.lit(self.since).cast("date")))
+        if self.until is not None:
+            after = F.lit(f"{self.until + _dt.timedelta(days=1)} 00:00:00").cast("timestamp")
+            df = df.where(F.col("create_time") < after)
+        return df

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from marketlens.jobs import reports as RJ
 from marketlens.jobs.model import SummaryModel
-from marketlens.operators.history import build_history
+from marketlens.operators.history import as_of, build_history, public_columns
 from marketlens.plans import clicks as C
 from marketlens.plans import facts as FX
 from marketlens.plans import summaries as S
@@ -40,13 +40,18 @@ DAILY_TABLES = {
 }
 
 
-def publish(spark: SparkSession, root: str, warehouse: str) -> None:
-    """Write facts, summaries, the buyer trajectory and the item history under ``warehouse``."""
+def publish(spark: SparkSession, root: str, warehouse: str, facts: bool = True) -> None:
+    """Write facts, summaries, the buyer trajectory and the item history under ``warehouse``.
+
+    Without ``facts`` only what the dashboards read is written.
+    """
     m = SummaryModel(spark, root)
-    frames = {
+    detail = {
         "order_fact": m.order_fact.select(*FX.ORDER_FACT_COLUMNS),
         "shipment_fact": m.shipment_fact,
         "refund_fact": m.refund_fact,
+    }
+    frames = (detail if facts else {}) | {
         "deal_summary": m.deal_summary,
         "sku_summary": m.sku_summary,
         "refund_summary": m.refund_summary,
@@ -251,3 +256,14 @@ def refresh_histories(spark: SparkSession, root: str, warehouse: str, extract_da
     for table, spec in SPECS.items():
         day_rows = x.read(table).where(F.col("dt") == F.lit(extract_day).cast("date"))
         merge_history_day(spark, f"{warehouse}/history/{table}", day_rows, spec)
+
+
+def stored_as_of(spark: SparkSession, warehouse: str, table: str, day) -> DataFrame:
+    """The rows of one stored history as they stood at the end of ``day``.
+
+    Nothing is valid before it is created, so partitions of later creation
+    days stay closed.
+    """
+    history = spark.read.parquet(f"{warehouse}/history/{table}")
+    known = history.where(F.col("create_day") <= F.lit(day).cast("date"))
+    return public_columns(as_of(known, day), SPECS[table])

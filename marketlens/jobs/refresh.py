@@ -1,4 +1,4 @@
-"""Refreshing all date-range dashboards from stored daily summaries."""
+"""Refreshing all date-range dashboards and live boards from stored tables."""
 
 from __future__ import annotations
 
@@ -10,10 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import to_money_sum
+from marketlens.jobs.live import StoredLiveModel
+from marketlens.jobs.model import LIVE_DAY, LIVE_RANGE
 from marketlens.jobs.warehouse import StoredSummaries, publish
 from marketlens.plans import dashboards as B
+from marketlens.plans import live as L
 from marketlens.session import scratch_path
 from marketlens.sources.sinks import write_report
+from marketlens.sources.tables import Extracts
 
 RANGES = {
     "day": (_dt.date(2026, 3, 20), _dt.date(2026, 3, 20)),
@@ -87,3 +91,82 @@ def dashboard_refresh(
         for (name, label), folder in folders.items()
     ]
     return reduce(DataFrame.unionByName, totals)
+
+
+# The live tables each board reads and what its control total sums.
+LIVE_BOARDS = {
+    "live_sales": (["live_orders"], "net_amount"),
+    "live_hourly": (["live_orders", "clicks"], "net_amount"),
+    "live_daily": (["live_orders", "clicks"], "net_amount"),
+    "live_overview": (
+        ["live_orders", "live_lines", "live_refunds", "live_refund_lines", "clicks", "flags"], "net_amount"
+    ),
+    "live_order_totals": (["live_orders", "live_lines"], "amount"),
+    "live_new_vs_returning": (["live_orders", "flags"], "new_orders"),
+    "live_income_mix": (["live_orders", "live_lines", "shipments"], "retail_income + wholesale_income"),
+    "live_unrefunded_sales": (["live_orders", "live_refunds"], "amount"),
+    "live_net_revenue": (["live_orders", "live_refunds", "live_refund_lines"], "revenue"),
+    "live_top_viewed": (["live_orders", "live_lines", "clicks"], "uv"),
+    "live_top_paid": (["live_orders", "live_lines"], "amount"),
+}
+
+# The first refresh of the report below follows the logs up to the start of this day.
+FIRST_REFRESH_UNTIL = _dt.date(2026, 3, 15)
+
+
+class ArrivingLogs(Extracts):
+    """The tables under ``root``, with both logs in a folder that they are still arriving in."""
+
+    def __init__(self, spark: SparkSession, root: str, logs: str):
+        super().__init__(spark, root)
+        self.logs = logs
+
+    def path(self, name: str) -> str:
+        return f"{self.logs}/{name}.parquet" if name in ("binlog_entries", "click_log") else super().path(name)
+
+
+def refresh_live_boards(model: StoredLiveModel, tables: str, label) -> dict[str, str]:
+    """Follow the logs, then write every live board from the stored tables; returns each board's folder.
+
+    Later payments, deletes and refunds correct the stored rows first, so
+    the boards need no second look at old log entries.
+    """
+    model.follow()
+
+    def write(name: str) -> str:
+        days = LIVE_RANGE if name == "live_daily" else (LIVE_DAY,)
+        board = getattr(L, name)(*[getattr(model, table) for table in LIVE_BOARDS[name][0]], *days)
+        return write_report(board, f"{tables}/{name}", "refresh", label)
+
+    with ThreadPoolExecutor(SIDE_BY_SIDE) as pool:
+        return dict(zip(LIVE_BOARDS, pool.map(write, LIVE_BOARDS)))
+
+
+def live_board_refresh(
+    spark: SparkSession, root: str, until: _dt.date = FIRST_REFRESH_UNTIL, tables: str | None = None
+) -> DataFrame:
+    """Refresh all live boards twice while the logs grow; rows and control total of each board and refresh.
+
+    The logs arrive in two parts, written before and after the start of
+    ``until``, and each refresh reads only the part that is new to it.
+    """
+    base = scratch_path(spark, "live-boards")
+    tables = tables or f"{base}/boards"
+    whole = Extracts(spark, root)
+    arrived = ArrivingLogs(spark, root, f"{base}/arrived")
+    model = StoredLiveModel(spark, root, f"{base}/store", extracts=arrived)
+    start = F.lit(f"{until} 00:00:00").cast("timestamp")
+    early = {"binlog_entries": F.timestamp_millis("execute_time") < start, "click_log": F.col("received_at") < start}
+    totals = []
+    for refresh in (1, 2):
+        for table, before in early.items():
+            before = F.coalesce(before, F.lit(False))
+            part = before if refresh == 1 else ~before
+            whole.read(table).where(part).write.mode("append").parquet(arrived.path(table))
+        for name, folder in refresh_live_boards(model, tables, refresh).items():
+            total = F.coalesce(F.sum(F.expr(LIVE_BOARDS[name][1])), F.lit(0)).cast("decimal(38,2)")
+            totals.append(
+                spark.read.parquet(folder).agg(F.count("*").alias("row_count"), total.alias("control_total"))
+                .select(F.lit(refresh).alias("refresh"), F.lit(name).alias("board"), "row_count", "control_total")
+            )
+    return reduce(DataFrame.unionByName, totals)

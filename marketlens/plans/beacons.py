@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.plans.clicks import PAYLOAD_FIELDS, clean_clicks
+from marketlens.plans.clicks import PAYLOAD_FIELDS, clean_clicks, computed_once
 
 
 def beacon_fields(beacon) -> F.Column:
@@ -22,9 +22,14 @@ def beacon_fields(beacon) -> F.Column:
         parts = F.split(pair, "=", 2)
         return F.struct(F.coalesce(F.try_url_decode(parts[0]), parts[0]).alias("key"), F.try_url_decode(F.get(parts, 1)).alias("value"))
 
-    pairs = F.transform(F.split(beacon, "&"), decoded)
-    first = F.filter(pairs, lambda pair, place: F.array_position(pairs["key"], pair["key"]) == place + 1)
-    return F.map_from_entries(first)
+    def first_of_each_key(pairs: F.Column) -> F.Column:
+        unique = F.size(F.array_distinct(pairs["key"])) == F.size(pairs)
+        first = F.filter(pairs, lambda pair, place: F.array_position(pairs["key"], pair["key"]) == place + 1)
+        return F.when(unique, pairs).otherwise(first)
+
+    # As the only element of an outer array, the pairs are decoded once, not again for each pair compared.
+    pairs = F.array(F.transform(F.split(beacon, "&"), decoded))
+    return F.get(F.transform(pairs, lambda one: F.map_from_entries(first_of_each_key(one))), 0)
 
 
 def decode_beacons(beacons: DataFrame, col: str = "beacon") -> DataFrame:
@@ -32,7 +37,7 @@ def decode_beacons(beacons: DataFrame, col: str = "beacon") -> DataFrame:
 
     Keeps the decoded field map (``fields``) beside the typed click columns.
     """
-    m = beacons.select(beacon_fields(F.col(col)).alias("fields"))
+    m = computed_once(beacons, beacon_fields(F.col(col)).alias("fields"))
     flat = m.select("fields", *[F.try_element_at(F.col("fields"), F.lit(f)).alias(f) for f in PAYLOAD_FIELDS])
     clicks = clean_clicks(flat.withColumn("_fields", F.col("fields")))
     return clicks

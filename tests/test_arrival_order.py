@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from marketlens.plans.beacons import beacon_fields
+from marketlens.plans.beacons import beacon_fields, decode_beacons
 from marketlens.plans.dashboards import customer_mix
 from marketlens.plans.live import numeric_clicks
 from marketlens.sources.sinks import overwrite_partitions
@@ -76,3 +76,11 @@ def test_a_large_day_is_written_by_several_tasks(spark, scratch_dir):
         spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
     files = [f for f in os.listdir(f"{scratch_dir}/t/day=2026-03-01") if f.endswith(".parquet")]
     assert len(files) > 1 and spark.read.parquet(f"{scratch_dir}/t").count() == 400_000
+
+
+def test_each_beacon_is_decoded_once(spark):
+    beacons = spark.sql("SELECT concat('shopId=1&event=page_H5_goods&ip=1.1.1.1&n=', id) AS beacon FROM range(3)")  # made-up beacons
+    clicks = decode_beacons(beacons)
+    plan = clicks._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("UrlCodec.decode") == 2  # once for keys, once for values
+    assert {r.fields["n"] for r in clicks.collect()} == {"0", "1", "2"}

@@ -84,3 +84,24 @@ def test_each_beacon_is_decoded_once(spark):
     plan = clicks._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("UrlCodec.decode") == 2  # once for keys, once for values
     assert {r.fields["n"] for r in clicks.collect()} == {"0", "1", "2"}
+
+
+def test_clicks_lie_in_few_files_and_count_once_in_later_batches(spark, scratch_dir):
+    # made-up log lines; the last one has no time
+    times = [1772323200000 + hour * 3_600_000 for hour in range(30)] + [None]
+    lines = [
+        (f'x INFO [collector-1] track:{{"event":"page_H5_goods","userId":"{user}","timeIn":{time or "null"},"shopId":"1"}}',)
+        for time in times for user in range(20)
+    ]
+    log = spark.createDataFrame(lines, "line string")
+    items = spark.createDataFrame([], "item_id long, item_name string")
+    ranges = spark.createDataFrame([], "ip_start long, ip_end long, location string")
+    path = f"{scratch_dir}/log"
+    for part in (log.limit(400), log, log):
+        part.repartition(8).write.mode("append").parquet(path)
+        feeds.run_click_feed(spark.readStream.schema(log.schema).parquet(path), scratch_dir, items, ranges)
+    expected = clicks.click_stream(log, items, ranges)
+    found = feeds.read_clicks(spark, scratch_dir, expected.schema)
+    assert found.count() == len(lines) and not found.exceptAll(expected).count()
+    files = [f for _, _, names in os.walk(f"{scratch_dir}/clicks") for f in names if f.endswith(".parquet")]
+    assert len(files) <= 2 * len(times) + 2

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,9 @@ from marketlens.plans import reports as R
 from marketlens.session import scratch_path
 from marketlens.sources.sinks import write_report
 
+# Reports written at the same time, so that small ones don't leave executors idle.
+SIDE_BY_SIDE = 4
+
 PERIODS = ("day", "week", "month")
 
 # What each report's control total sums.
@@ -52,7 +56,7 @@ def nightly_shop_reports(spark: SparkSession, root: str, day=REPORT_DAY, reports
     refunds = stored(m.refund_fact.where(R.in_window("refund_day", since, day)), "refunds")
     clicks = stored(m.click_fact.where(R.in_window("day", since, day)), "clicks")
 
-    totals = []
+    tasks = []
     for period, (start, end, label) in windows.items():
         window = (start, end)
         reports = {
@@ -67,11 +71,17 @@ def nightly_shop_reports(spark: SparkSession, root: str, day=REPORT_DAY, reports
             "sku_report": R.sku_report(lines, R.sku_traffic(clicks, *window), *window),
             "traffic_report": R.traffic_report(clicks, lines, *window, pc_orders=period == "week"),
         }
-        for name, report in reports.items():
-            table = write_report(report, f"{reports_dir}/{name}", period, label)
-            totals.append(
-                spark.read.parquet(table)
-                .agg(F.count("*").alias("row_count"), to_money_sum(F.expr(CONTROL_MEASURES[name])).alias("control_total"))
-                .select(F.lit(name).alias("report"), F.lit(period).alias("period"), "row_count", "control_total")
-            )
+        tasks += [(name, period, label, report) for name, report in reports.items()]
+
+    def write(task: tuple) -> DataFrame:
+        name, period, label, report = task
+        table = write_report(report, f"{reports_dir}/{name}", period, label)
+        return (
+            spark.read.parquet(table)
+            .agg(F.count("*").alias("row_count"), to_money_sum(F.expr(CONTROL_MEASURES[name])).alias("control_total"))
+            .select(F.lit(name).alias("report"), F.lit(period).alias("period"), "row_count", "control_total")
+        )
+
+    with ThreadPoolExecutor(SIDE_BY_SIDE) as pool:
+        totals = list(pool.map(write, tasks))
     return reduce(DataFrame.unionByName, totals)

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import random
 import re
+import threading
 
 import pandas as pd
 import pytest
@@ -15,6 +16,7 @@ from conftest import data_root
 from marketlens.plans.facts import current_items
 from marketlens.sources.tables import SCHEMAS, Extracts
 from marketlens.streaming import changes as CH
+from marketlens.streaming import clicks as CS
 from marketlens.streaming import feeds as FD
 from marketlens.streaming import state as ST
 from marketlens.streaming.store import BatchTable
@@ -71,6 +73,26 @@ def test_a_batch_that_runs_again_replaces_its_changes(spark, sf0001, scratch_dir
     assert sorted(found, key=str) == sorted(expected, key=str)
 
 
+def test_the_feeds_of_a_batch_are_written_side_by_side(spark, sf0001, scratch_dir):
+    together = threading.Barrier(2, timeout=60)  # breaks if one feed waits for the other to end
+
+    def feed(changes, batch):
+        together.wait()
+        return changes.select(*CH.LOG_POSITION)
+
+    entries = Extracts(spark, sf0001).read_stream("binlog_entries")
+    FD.run_change_feeds(entries, scratch_dir, {"one": feed, "other": feed})
+    one, other = (FD.read_feed(spark, scratch_dir, n, "log_file string, log_offset long, row_index int") for n in ("one", "other"))
+    assert one.count() and _same(one, other)
+
+
+def test_no_shuffle_of_clicks_carries_whole_lines(spark, sf0001, capsys):
+    x = Extracts(spark, sf0001)
+    CS.click_stream(x.click_log, current_items(x), x.ip_ranges).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\s*\nInput [^\n]*", capsys.readouterr().out)
+    assert shuffled and not any(re.search(r"\bline#", columns) for columns in shuffled)
+
+
 def test_a_late_payment_corrects_flags_already_given(spark, scratch_dir):
     # Made up for the test: one buyer's paid orders, the first of which arrives last, and an unpaid one.
     start = dt.datetime(2026, 3, 1)

@@ -60,17 +60,25 @@ class WordBpe:
         self.at_special = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
         #: The byte alphabet: byte 0 to 255 as one letter each.
         self.letters = bytes_to_letters()
-        #: By pair of ids: the merge's rank in the upper bits, the joined id in the lower 32.
-        self.merges = {
-            (self.vocabulary[left], self.vocabulary[right]): rank << 32 | self.vocabulary[left + right]
+        #: Ids of the letters by code point, inside a word and at its end.
+        self.inner, self.final = np.zeros((2, 512), np.int64)
+        for letter in self.letters.values():
+            self.inner[letter] = self.vocabulary[chr(letter)]
+            self.final[letter] = self.vocabulary[chr(letter) + self.suffix]
+        merges = {
+            self.vocabulary[left] << 32 | self.vocabulary[right]: rank << 32 | self.vocabulary[left + right]
             for rank, (left, right) in enumerate(map(tuple, model["merges"]))
         }
+        #: Pairs of ids that merge, ascending, and for each the rank in the upper bits and the joined id in the lower 32.
+        self.pairs, self.joined = np.array(sorted(merges.items()), np.int64).reshape(-1, 2).T.copy()
         self.lexicon = lexicon
         #: By part: its ids as 32-bit integers and its decoded text.
         self.known: dict[str, tuple[bytes, str]] = {}
 
     def words(self, part: str) -> list[str]:
         """Words of a part, in the tokenizer's byte alphabet; special tokens stay as they are."""
+        if part.isascii() and part.isalpha() and part not in self.special:
+            return [part.lower()]
         if part not in self.special and (plain := self.PLAIN.fullmatch(part)):
             word, marks = plain.groups()
             word = word.lower()
@@ -83,32 +91,86 @@ class WordBpe:
             found += [piece] if piece in self.special else [word for word, _ in split(normal(piece))]
         return found
 
-    def merge(self, word: str) -> list[int]:
-        """Token ids of one word: join the pair of the lowest rank, leftmost first, until none is left."""
-        if word in self.special:
-            return [self.special[word]]
-        ids = [self.vocabulary[c] for c in word[:-1]] + [self.vocabulary[word[-1] + self.suffix]]
-        get, never = self.merges.get, self.NEVER
-        ranks = [get(pair, never) for pair in zip(ids, ids[1:])]
-        while ranks and (best := min(ranks)) != never:
-            at = ranks.index(best)
-            ids[at : at + 2] = [best & 0xFFFFFFFF]
-            del ranks[at]
-            if at < len(ranks):
-                ranks[at] = get((ids[at], ids[at + 1]), never)
-            if at:
-                ranks[at - 1] = get((ids[at - 1], ids[at]), never)
-        return ids
+    def merge(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all words in one row, and each word's number of ids.
+
+        In every word the pair of the lowest rank is joined, leftmost first, until
+        none is left.  Each pass joins one pair in every word that still has one.
+        """
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        letters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+        ends = np.cumsum(lengths)
+        ids = self.inner[letters]
+        ids[ends - 1] = self.final[letters[ends - 1]]
+        result, counts = np.empty(len(ids), np.int32), lengths.copy()
+        places = ends - lengths  # where each word's ids go in the result
+        ranks = np.append(self.ranks(ids[:-1], ids[1:]), self.NEVER)
+        ranks[ends - 1] = self.NEVER  # a word's last id has no pair
+        open_words = np.arange(len(words))
+        while len(open_words):
+            starts = np.cumsum(lengths) - lengths
+            best = np.minimum.reduceat(ranks, starts)
+            done = best == self.NEVER
+            if done.any():
+                settled = np.repeat(done, lengths)
+                own, size = open_words[done], lengths[done]
+                result[np.repeat(places[own] - np.cumsum(size) + size, size) + np.arange(size.sum())] = ids[settled]
+                counts[own] = size
+                ids, ranks = ids[~settled], ranks[~settled]
+                open_words, lengths, best = open_words[~done], lengths[~done], best[~done]
+                if not len(open_words):
+                    break
+                starts = np.cumsum(lengths) - lengths
+            lowest = np.flatnonzero(ranks == np.repeat(best, lengths))
+            at = lowest[np.searchsorted(lowest, starts)]
+            ids[at] = best & 0xFFFFFFFF
+            last = at + 2 == starts + lengths
+            inside, after = at[~last], at[at > starts]
+            ranks[at[last]] = self.NEVER
+            ranks[inside] = self.ranks(ids[inside], ids[inside + 2])
+            ranks[after - 1] = self.ranks(ids[after - 1], ids[after])
+            keep = np.ones(len(ids), bool)
+            keep[at + 1] = False
+            ids, ranks, lengths = ids[keep], ranks[keep], lengths - 1
+        kept = np.repeat(places - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        return result[kept], counts
+
+    def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Per pair of ids: its merge's rank in the upper bits and the joined id in the lower 32, or ``NEVER``."""
+        pairs = left << 32 | right
+        at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pairs, self.joined[at], self.NEVER)
 
     def learn(self, parts: list[str]) -> None:
-        """Encode parts not seen before: known words by the lexicon, others by merging."""
+        """Encode parts not seen before."""
         split = [self.words(part) for part in parts]
-        words = list({word for found in split for word in found})
-        numbers = self.lexicon.numbers([w.encode() for w in words]) if self.lexicon else [-1] * len(words)
-        ids = {w: self.merge(w) if n < 0 else self.lexicon.output(n) for w, n in zip(words, numbers)}
+        known = self.encode_words({word for found in split for word in found})
         for part, found in zip(parts, split):
-            own = [i for word in found for i in ids[word]]
-            self.known[part] = (array("i", own).tobytes(), " ".join([self.tokens[i] for i in own]))
+            if len(found) == 1:
+                self.known[part] = known[found[0]]
+            else:
+                ids, decoded = zip(*[known[word] for word in found]) if found else ((), ())
+                self.known[part] = (b"".join(ids), " ".join(decoded))
+
+    def encode_words(self, words: set[str]) -> dict[str, tuple[bytes, str]]:
+        """By word: its ids as 32-bit integers and its tokens; known words by the lexicon, others by merging."""
+        found = {word: (array("i", [self.special[word]]).tobytes(), word) for word in words & self.special.keys()}
+        others = list(words - self.special.keys())
+        if self.lexicon and others:
+            numbers = self.lexicon.numbers([w.encode() for w in others])
+            listed = numbers >= 0
+            found |= self.pieces([w for w, known in zip(others, listed.tolist()) if known], *self.lexicon.outputs(numbers[listed]))
+            others = [w for w, known in zip(others, listed.tolist()) if not known]
+        return found | self.pieces(others, *self.merge(others)) if others else found
+
+    def pieces(self, words: list[str], ids: np.ndarray, counts: np.ndarray) -> dict[str, tuple[bytes, str]]:
+        """By word: its ids as 32-bit integers and its tokens joined by single spaces."""
+        raw, tokens = ids.tobytes(), [self.tokens[i] for i in ids.tolist()]
+        ends = np.cumsum(counts)
+        return {
+            word: (raw[4 * start : 4 * end], " ".join(tokens[start:end]))
+            for word, start, end in zip(words, (ends - counts).tolist(), ends.tolist())
+        }
 
     def encode(self, texts: list[str]) -> Iterator[tuple[bytes, str]]:
         """Per text: the ids as 32-bit integers and the decoded text, its tokens joined by single spaces."""
@@ -148,7 +210,8 @@ def compile_lexicon(parts: DataFrame, tokenizer: Broadcast[str]) -> bytes:
         compiler = WordBpe(tokenizer.value)
         words = {w for batch in batches for part in batch.column(0).to_pylist() for w in compiler.words(part)}
         if words:
-            table = compile_words({w.encode(): compiler.merge(w) for w in words})
+            encoded = compiler.encode_words(words)
+            table = compile_words({w.encode(): np.frombuffer(ids, np.int32).tolist() for w, (ids, _) in encoded.items()})
             yield pa.RecordBatch.from_pydict({"lexicon": [table.tobytes()]})
 
     found = parts.repartition(1).mapInArrow(compiled, "lexicon binary").collect()

@@ -87,7 +87,7 @@ class Transducer:
 
     @classmethod
     def open(cls, path: str) -> Transducer:
-        return cls(np.memmap(path, np.int32, "r"))
+        return cls(np.asarray(np.memmap(path, np.int32, "r")))
 
     def numbers(self, words: Sequence[bytes]) -> np.ndarray:
         """Each word's number in the list, or -1 if it isn't in it."""
@@ -113,3 +113,9 @@ class Transducer:
 
     def output(self, number: int) -> list[int]:
         return self.ids[self.firsts[number] : self.firsts[number + 1]].tolist()
+
+    def outputs(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of many words in one row, and each word's number of ids."""
+        firsts = self.firsts[numbers].astype(np.int64)
+        counts = self.firsts[numbers + 1] - firsts
+        return self.ids[np.repeat(firsts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())], counts

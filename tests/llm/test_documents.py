@@ -165,6 +165,21 @@ def test_words_are_encoded_and_decoded_like_the_library(spark, docs, empty):
     assert not bpe.encode_and_decode(empty, tokenizer("word_bpe_49k.json")).count()
 
 
+def test_rare_words_of_a_batch_are_merged_together():
+    with open(tokenizer("word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = bpe.WordBpe(file.read())
+    passes, ranks = [], encoder.ranks
+    encoder.ranks = lambda left, right: passes.append(len(left)) or ranks(left, right)
+    rng = random.Random(3)
+    text = " ".join("".join(rng.choices("aabestinéß中", k=rng.randint(1, 12))) for _ in range(2000))
+    [(ids, decoded)] = encoder.encode([text])
+    library = Tokenizer.from_file(tokenizer("word_bpe_49k.json"))
+    expected = library.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(ids, np.int32).tolist() == expected
+    assert decoded == library.decode(expected, skip_special_tokens=False)
+    assert len(passes) <= 2 * max(len(word.encode()) for word in text.split())
+
+
 def test_pipeline_ends_with_token_ids(spark, docs):
     library = Tokenizer.from_file(tokenizer("word_bpe_49k.json"))
     found = {r.doc_id: r.token_ids for r in corpus_pipeline.encode(spark, docs, "").collect()}

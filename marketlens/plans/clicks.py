click_fact: shuffle only the columns that tell clicks apart

Symptom: removing repeated tracking lines shuffled 148 MB for a click log of 51 MB.
Evidence: in the profiler, 0.05 GB of input gave one exchange with all click columns, among them four that follow from others (visitor, source, page type, day) and a SHA-256 written as 64 letters, which hardly compress.
Fix: the derived columns are added again after the exchange, and the hash crosses it as its 32 bytes; stored hashes keep their text form.
Effect: at 1 GB of input CPU 698 -> 636 s, shuffle 1.55 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 42 -> 33 s, peak JVM execution memory of a task 369 -> 302 MB; at 6 GB of input CPU 3223 -> 2885 s, shuffle 9.43 -> 6.49 GB, spill 0.00 -> 0.00 GB, read 2.65 -> 2.65 GB, longest task 68 -> 59 s, peak JVM execution memory of a task 671 -> 537 MB; with hot keys, at 1 GB of input CPU 717 -> 633 s, shuffle 1.55 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 44 -> 38 s, peak JVM execution memory of a task 369 -> 302 MB.

@@ -72,12 +72,32 @@ def with_location(df: DataFrame, ip_col: str, ranges: DataFrame) -> DataFrame:
     return located.withColumn("location", loc).withColumn("province", province).withColumn("city", city)
 
 
+CLICK_COLUMNS = [
+    "shop_id", "visitor", "login_token", "ip", "user_id", "sku_id", "item_id", "event", "source", "page_type",
+    "time_in", "day",
+]
+DERIVED_COLUMNS = ["visitor", "source", "page_type", "day"]
+
+
+def with_derived(clicks: DataFrame) -> DataFrame:
+    """Add the ``DERIVED_COLUMNS``, which follow from the others.
+
+    The event ``page_<source>_<page>`` gives the page source and type.
+    """
+    parts = F.split(F.col("event"), "_")
+    return clicks.withColumns({
+        "visitor": visitor_of(F.col("login_token"), F.col("ip")),
+        "source": F.get(parts, 1),
+        "page_type": F.get(parts, 2),
+        "day": F.to_date("time_in"),
+    })
+
+
 def clean_clicks(payloads: DataFrame) -> DataFrame:
     """Keep usable clicks and type them.
 
     Drops a missing event (null, blank or the text ``null``), a shop that is
-    not a whole number, and rows with neither login token nor IP.  The
-    event ``page_<source>_<page>`` gives the page source and type.
+    not a whole number, and rows with neither login token nor IP.
     """
     shop = F.trim(F.col("shopId"))
     kept = payloads.where(
@@ -86,38 +106,33 @@ def clean_clicks(payloads: DataFrame) -> DataFrame:
         & shop.rlike(r"^[0-9]+$")
         & ~(blank(F.col("loginToken")) & blank(F.col("ip")))
     )
-    token = F.coalesce(F.col("loginToken"), F.lit(""))
-    parts = F.split(F.col("event"), "_")
-    carry = [F.col("_fields").alias("fields")] if "_fields" in payloads.columns else []
-    carry += [F.col("line_hash")] if "line_hash" in payloads.columns else []
-    return kept.where(shop.try_cast("bigint").isNotNull()).select(
-        *carry,
+    carry = {"_fields": "fields", "line_hash": "line_hash"}
+    carry = {column: name for column, name in carry.items() if column in payloads.columns}
+    typed = kept.where(shop.try_cast("bigint").isNotNull()).select(
+        *[F.col(column).alias(name) for column, name in carry.items()],
         shop.try_cast("bigint").alias("shop_id"),
-        visitor_of(token, F.col("ip")).alias("visitor"),
-        token.alias("login_token"),
+        F.coalesce(F.col("loginToken"), F.lit("")).alias("login_token"),
         F.col("ip"),
         F.col("userId").alias("user_id"),
         F.trim(F.col("skuId")).try_cast("bigint").alias("sku_id"),
         F.trim(F.col("itemId")).try_cast("bigint").alias("item_id"),
         F.col("event"),
-        F.get(parts, 1).alias("source"),
-        F.get(parts, 2).alias("page_type"),
         F.timestamp_millis(F.col("timeIn").try_cast("bigint")).alias("time_in"),
-    ).withColumn("day", F.to_date("time_in"))
+    )
+    return with_derived(typed).select(*carry.values(), *CLICK_COLUMNS)
 
 
 def distinct_clicks(clicks: DataFrame, ranges: DataFrame) -> DataFrame:
     """One row per distinct tracking line of ``clean_clicks`` rows, with province, city and ``line_hash``.
 
-    Repeated lines are removed after parsing, by hash and all click columns.
+    Repeated lines are removed after parsing, by hash and click columns.
     Every column is a grouping key, so a filter on the day moves below the
-    shuffle, and no shuffle carries whole lines.
+    shuffle.  The shuffle carries neither whole lines nor what follows from
+    other columns, and the hash as 32 bytes instead of 64 letters.
     """
-    located = with_location(clicks.distinct(), "ip", ranges)
-    return located.select(
-        "shop_id", "visitor", "login_token", "ip", "user_id", "sku_id", "item_id",
-        "event", "source", "page_type", "time_in", "day", "province", "city", "line_hash",
-    )
+    distinct = clicks.drop(*DERIVED_COLUMNS).withColumn("line_hash", F.unhex("line_hash")).distinct()
+    located = with_location(with_derived(distinct), "ip", ranges)
+    return located.select(*CLICK_COLUMNS, "province", "city", F.lower(F.hex("line_hash")).alias("line_hash"))
 
 
 def click_fact(log: DataFrame, ranges: DataFrame) -> DataFrame:

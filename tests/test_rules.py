@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import re
 from decimal import Decimal
 
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import ip_number, split_region
@@ -139,3 +142,24 @@ def test_range_lookup_without_broadcast_gives_the_same_rows(spark, sf001):
     small = lookup_range(ips, key, x.ip_ranges, "ip_start", "ip_end", ["location"])
     big = lookup_range(ips, key, x.ip_ranges, "ip_start", "ip_end", ["location"], broadcast_max_rows=0)
     assert small.exceptAll(big).count() == 0 and big.exceptAll(small).count() == 0
+
+
+def test_the_click_shuffle_carries_only_what_tells_lines_apart(spark):
+    # Made-up tracking lines: one sent twice, one that differs in its title only, one without times and ids.
+    payload = '{"timeIn": "1773500000000", "shopId": "5", "ip": "1.2.3.4", "event": "page_H5_goods", "skuId": "7", "title": "%s"}'
+    lines = [f"track:{payload % 'a'}"] * 2 + [f"track:{payload % 'b'}", 'track:{"shopId": "5", "loginToken": "t", "event": "home"}']
+    ranges = spark.createDataFrame([(0, 2**32 - 1, "Guangdong Shenzhen")], "ip_start bigint, ip_end bigint, location string")
+    log = _log(spark, lines)
+    clicks = C.distinct_clicks(C.clean_clicks(C.parsed_payloads(log)), ranges)
+    rows = clicks.select("visitor", "source", "page_type", F.col("day").cast("string"), "line_hash").collect()
+    day = "2026-03-14"
+    assert sorted(map(repr, rows)) == sorted(
+        repr(Row(visitor=v, source=s, page_type=p, day=d, line_hash=hashlib.sha256(line.encode()).hexdigest()))
+        for v, s, p, d, line in [
+            ("1.2.3.4", "H5", "goods", day, lines[0]), ("1.2.3.4", "H5", "goods", day, lines[2]),
+            ("t", None, None, None, lines[3]),
+        ]
+    )
+    plan = C.click_fact(log, ranges)._jdf.queryExecution().executedPlan().toString()
+    keys = re.search(r"hashpartitioning\((.*?line_hash.*?)\)", plan).group(1)
+    assert not set(re.findall(r"(\w+)#", keys)) & {"visitor", "source", "page_type", "day"}
